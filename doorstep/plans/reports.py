@@ -14,9 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.operators import analytics as an
 from doorstep.operators import items_mart as im
 from doorstep.operators import orders_mart as om
 from doorstep.operators import quality
+from doorstep.operators.components import substitution_groups as _substitution_groups
 from doorstep.operators.normalize import Warehouse
 from doorstep.plans.load_plan import LoadPlan, plan_incremental_load, warehouse_after_load
 from doorstep.sources.feed import type_feed
@@ -24,20 +26,11 @@ from doorstep.sources.inputs import LoadInputs, read_inputs
 from doorstep.sources.landing import discover_new_files
 
 
-class LoadedWarehouse:
-    """The warehouse one load run produces, with its derived DataFrames built once."""
+class WarehouseViews:
+    """Derived DataFrames of one warehouse state, each planned once."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.inputs: LoadInputs = read_inputs(spark, source_dir)
-
-    @cached_property
-    def plan(self) -> LoadPlan:
-        return plan_incremental_load(self.inputs)
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        return warehouse_after_load(self.inputs, self.plan)
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.table(name)
@@ -74,6 +67,30 @@ class LoadedWarehouse:
             self.table("item_category"),
         )
 
+    def orders_mart(self, exact: bool = False, build_time=None) -> DataFrame:
+        return om.orders_mart(
+            self.orders_base(exact_cancel_time=exact), self.active_couriers, build_time, exact_ratios=exact
+        )
+
+    def items_mart(self) -> DataFrame:
+        return im.items_mart(self.enriched_lines)
+
+
+class LoadedWarehouse(WarehouseViews):
+    """The warehouse one planned load run produces from the input tables."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.inputs: LoadInputs = read_inputs(spark, source_dir)
+
+    @cached_property
+    def plan(self) -> LoadPlan:
+        return plan_incremental_load(self.inputs)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return warehouse_after_load(self.inputs, self.plan)
+
 
 # ---- load ------------------------------------------------------------------
 
@@ -158,14 +175,12 @@ def store_day_courier_measures(spark: SparkSession, source_dir: str) -> DataFram
 
 def orders_mart_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The store-day mart as a DataFrame, without publishing it."""
-    lw = LoadedWarehouse(spark, source_dir)
-    return om.orders_mart(lw.orders_base(), lw.active_couriers)
+    return LoadedWarehouse(spark, source_dir).orders_mart()
 
 
 def orders_mart_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The store-day mart with full-time cancellation checks and exact orders per buyer."""
-    lw = LoadedWarehouse(spark, source_dir)
-    return om.orders_mart(lw.orders_base(exact_cancel_time=True), lw.active_couriers, exact_ratios=True)
+    return LoadedWarehouse(spark, source_dir).orders_mart(exact=True)
 
 
 # ---- items mart --------------------------------------------------------------
@@ -247,3 +262,89 @@ def duplicate_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cancelled_exceeds_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.cancelled_exceeds_ordered(read_typed_feed(spark, source_dir))
+
+
+# ---- operations ----------------------------------------------------------------
+
+
+
+def courier_leg_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.courier_leg_durations(LoadedWarehouse(spark, source_dir).table("delivery"))
+
+
+def courier_day_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    lw = LoadedWarehouse(spark, source_dir)
+    return an.courier_day_workload(lw.table("delivery"), lw.table("orders"))
+
+
+def leg_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    lw = LoadedWarehouse(spark, source_dir)
+    return an.leg_duration_quantiles(an.courier_leg_durations(lw.table("delivery")), lw.table("orders"))
+
+
+def buyers_per_store_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.buyers_per_store_month_approx(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def store_month_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.store_month_rollup(LoadedWarehouse(spark, source_dir).orders_base())
+
+
+def top_items_per_store_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.top_items_per_store_day(LoadedWarehouse(spark, source_dir).enriched_lines)
+
+
+def cancellation_reasons_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.cancellation_reasons_breakdown(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.repeat_buyers(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def item_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    lw = LoadedWarehouse(spark, source_dir)
+    return an.item_price_changes(lw.plan.loaded_rows, lw.table("items"))
+
+
+def substitution_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _substitution_groups(LoadedWarehouse(spark, source_dir).table("order_to_item"))
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    lw = LoadedWarehouse(spark, source_dir)
+    labels = lw.warehouse.versioned["orders"].select("order_id", "payment_type")
+    return an.payment_type_mix(lw.orders_base().join(labels, "order_id"))
+
+
+def city_day_store_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.city_day_store_rank(om.store_day_financials(LoadedWarehouse(spark, source_dir).orders_base()))
+
+
+def buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.buyer_cohorts(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def delivery_city_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.delivery_city_variants(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    lw = LoadedWarehouse(spark, source_dir)
+    return an.mart_reconciliation(lw.orders_base(), lw.enriched_lines)
+
+
+def category_day_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.category_day_sales(LoadedWarehouse(spark, source_dir).enriched_lines)
+
+
+def late_arriving_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.late_arriving_rows(read_inputs(spark, source_dir).feed)
+
+
+def resent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.resent_orders(read_inputs(spark, source_dir).feed)
+
+
+def conflicting_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.conflicting_versions(LoadedWarehouse(spark, source_dir).plan.loaded_rows)
