@@ -22,7 +22,9 @@ from doorstep.sources.warehouse_store import WarehouseStore
 
 def _loaded_store(spark: SparkSession, source_dir: str, purpose: str, **kwargs):
     store = WarehouseStore(spark, work_dir(spark, purpose))
-    result = run_load(spark, read_inputs(spark, source_dir), store, **kwargs)
+    inputs = read_inputs(spark, source_dir)
+    ensure_warehouse(store, inputs)
+    result = run_load(spark, inputs, store, **kwargs)
     return store, result
 
 
@@ -73,6 +75,7 @@ def load_restart_after_stop(spark: SparkSession, source_dir: str, stop_after: in
     """
     inputs = read_inputs(spark, source_dir)
     store = WarehouseStore(spark, work_dir(spark, "restart"))
+    ensure_warehouse(store, inputs)
     written: list[str] = []
 
     def stop(name: str) -> None:

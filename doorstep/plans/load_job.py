@@ -105,7 +105,11 @@ def run_load(
     commit = store.next_commit()
     log = _append_log(spark, store, statuses, commit)
     if not loaded:
-        store.commit(commit, {LOAD_LOG: store.write_table(LOAD_LOG, log, commit)}, info={"kind": "load", "files": 0})
+        paths = {
+            LOAD_LOG: store.write_table(LOAD_LOG, log, commit),
+            RUN_REPORT: store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit),
+        }
+        store.commit(commit, paths, info={"kind": "load", "files": 0})
         return LoadResult(commit, statuses, stats)
 
     loaded_df = spark.createDataFrame([(f,) for f in loaded], "file_name string")
@@ -125,9 +129,7 @@ def run_load(
         paths[LEDGER] = store.write_table(LEDGER, ledger.unionByName(added), commit)
         if on_table_written:
             on_table_written(LEDGER)
-        paths[RUN_REPORT] = store.write_table(
-            RUN_REPORT, spark.createDataFrame(statuses, "file_name string, status string, feed_rows bigint"), commit
-        )
+        paths[RUN_REPORT] = store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit)
         paths[LOAD_LOG] = store.write_table(LOAD_LOG, log, commit)
         paths[RUN_STATS] = store.write_table(
             RUN_STATS, spark.createDataFrame([tuple(stats.values())], _STATS_SCHEMA), commit
@@ -178,9 +180,13 @@ def _stats(inputs: LoadInputs, ledger: DataFrame, statuses: list[tuple[str, str,
     }
 
 
+def run_report_rows(spark: SparkSession, statuses) -> DataFrame:
+    return spark.createDataFrame(statuses, "file_name string, status string, feed_rows bigint")
+
+
 def run_report(spark: SparkSession, result: LoadResult) -> DataFrame:
     """The per-file statuses of a run as a DataFrame."""
-    return spark.createDataFrame(result.statuses, "file_name string, status string, feed_rows bigint")
+    return run_report_rows(spark, result.statuses)
 
 
 def stats_report(spark: SparkSession, result: LoadResult) -> DataFrame:

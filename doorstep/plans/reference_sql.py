@@ -48,10 +48,33 @@ WAREHOUSE_TABLE_SQL = {
 }
 
 
+def feed_check_queries() -> dict[str, str]:
+    """The statements of feed_checks.sql, keyed by their '-- name:' lines."""
+    out: dict[str, str] = {}
+    name = None
+    for line in sql_text("feed_checks").splitlines():
+        if line.startswith("-- name:"):
+            name = line.split(":", 1)[1].strip()
+            out[name] = ""
+        elif name is not None:
+            out[name] += line + "\n"
+    return out
+
+
 def reference_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL giving the same rows."""
     out = {name: warehouse_select(sel) for name, sel in WAREHOUSE_TABLE_SQL.items()}
+    out.update(feed_check_queries())
     out["orders_mart"] = over_warehouse("store_day_measures", "orders_mart")
     out["orders_mart_exact"] = over_warehouse("store_day_measures", "orders_mart_exact")
     out["items_mart"] = over_warehouse("item_lines", "items_mart")
     return out
+
+
+# Reports whose rows carry the wall-clock build time, which no statement can predict.
+WALL_CLOCK = ("orders_mart", "orders_mart_exact")
+
+
+def oracle_queries() -> dict[str, str]:
+    """The reference statements of reports without wall-clock columns."""
+    return {k: v for k, v in reference_queries().items() if k not in WALL_CLOCK}

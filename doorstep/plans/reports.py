@@ -9,6 +9,7 @@ column a report does not need down to the Parquet scan.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,76 +21,68 @@ from doorstep.operators import orders_mart as om
 from doorstep.operators import quality
 from doorstep.operators.components import substitution_groups as _substitution_groups
 from doorstep.operators.normalize import Warehouse
-from doorstep.plans.load_plan import LoadPlan, plan_incremental_load, warehouse_after_load
+from doorstep.plans.load_job import RUN_REPORT, committed_warehouse, run_load, run_report
+from doorstep.plans.load_plan import LOADED, plan_incremental_load, rows_of_files
+from doorstep.plans.setup import ensure_warehouse
+from doorstep.plans.views import WarehouseViews
+from doorstep.session import work_dir
 from doorstep.sources.feed import type_feed
 from doorstep.sources.inputs import LoadInputs, read_inputs
 from doorstep.sources.landing import discover_new_files
+from doorstep.sources.warehouse_store import WarehouseStore
 
 
-class WarehouseViews:
-    """Derived DataFrames of one warehouse state, each planned once."""
+class LoadedWarehouse(WarehouseViews):
+    """The committed warehouse a load run of ``source_dir`` produced, and its derived views.
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    The load runs once per Spark application and source folder, into a
+    fresh folder under the shared checkpoint folder; every report then reads
+    the committed tables, as reports over a loaded warehouse would.
+    """
 
-    def table(self, name: str) -> DataFrame:
-        return self.warehouse.table(name)
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self.inputs: LoadInputs = read_inputs(spark, source_dir)
+        self.store = loaded_store(spark, source_dir, self.inputs)
 
     @cached_property
-    def line_amounts(self) -> DataFrame:
-        return om.order_line_amounts(self.table("order_to_item"), self.table("orders"), self.table("items"))
+    def warehouse(self) -> Warehouse:
+        return committed_warehouse(self.store)
 
     @cached_property
-    def order_money(self) -> DataFrame:
-        return om.order_money(self.line_amounts)
+    def statuses(self) -> DataFrame:
+        return self.store.read(RUN_REPORT)
 
     @cached_property
-    def delivery_summary(self) -> DataFrame:
-        return om.delivery_summary(self.table("delivery"))
+    def loaded_rows(self) -> DataFrame:
+        """Typed feed rows of the files the run loaded."""
+        loaded = self.statuses.where(F.col("status") == LOADED).select("file_name")
+        return type_feed(rows_of_files(self.inputs.feed, loaded))
 
-    @cached_property
-    def active_couriers(self) -> DataFrame:
-        return om.active_couriers(self.table("orders"), self.table("delivery"), self.table("store"))
 
-    def orders_base(self, exact_cancel_time: bool = False) -> DataFrame:
-        orders = self.warehouse.versioned["orders"]
-        return om.orders_base(
-            self.order_money, orders, self.delivery_summary, self.table("store"), exact_cancel_time
-        )
+_LOADED_STORES: dict[tuple[str, str], str] = {}
 
-    @cached_property
-    def enriched_lines(self) -> DataFrame:
-        return im.item_line_enrichment(
-            self.table("order_to_item"),
-            self.table("orders"),
-            self.table("store"),
-            self.table("items"),
-            self.table("item_category"),
-        )
 
-    def orders_mart(self, exact: bool = False, build_time=None) -> DataFrame:
-        return om.orders_mart(
-            self.orders_base(exact_cancel_time=exact), self.active_couriers, build_time, exact_ratios=exact
-        )
+def loaded_store(spark: SparkSession, source_dir: str, inputs: LoadInputs | None = None) -> WarehouseStore:
+    """The warehouse store holding one load run of ``source_dir`` in this application.
 
-    def items_mart(self) -> DataFrame:
-        return im.items_mart(self.enriched_lines)
-
-
-class LoadedWarehouse(WarehouseViews):
-    """The warehouse one planned load run produces from the input tables."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.inputs: LoadInputs = read_inputs(spark, source_dir)
-
-    @cached_property
-    def plan(self) -> LoadPlan:
-        return plan_incremental_load(self.inputs)
-
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        return warehouse_after_load(self.inputs, self.plan)
+    Committed folders are never rewritten, so the store is safely shared by
+    every report of the application.  A run that loads nothing still gets
+    the empty tables and the starting dimensions.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    if key in _LOADED_STORES:
+        return WarehouseStore(spark, _LOADED_STORES[key])
+    inputs = inputs or read_inputs(spark, source_dir)
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+    ensure_warehouse(store, inputs)
+    result = run_load(spark, inputs, store)
+    if store.read(RUN_REPORT) is None:
+        commit = store.next_commit()
+        store.commit(commit, {RUN_REPORT: store.write_table(RUN_REPORT, run_report(spark, result), commit)})
+    _LOADED_STORES[key] = store.root
+    return store
 
 
 # ---- load ------------------------------------------------------------------
@@ -110,7 +103,8 @@ def validate_feed_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def planned_file_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return LoadedWarehouse(spark, source_dir).plan.statuses
+    """Per-file statuses of a load run planned as one DataFrame (no writes)."""
+    return plan_incremental_load(read_inputs(spark, source_dir)).statuses
 
 
 def _table_report(name: str):
@@ -222,27 +216,6 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_not_null(read_typed_feed(spark, source_dir))
 
 
-def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and duplicate keys of the nine tables and the ledger after a load run."""
-    from doorstep.schemas import PROCESSED_FILES, WAREHOUSE_TABLES
-
-    lw = LoadedWarehouse(spark, source_dir)
-    tables = {t.name: lw.table(t.name) for t in WAREHOUSE_TABLES}
-    tables["processed_files"] = ledger_after_load(lw)
-    return quality.check_primary_key_specs(tables, WAREHOUSE_TABLES + (PROCESSED_FILES,))
-
-
-def ledger_after_load(lw: LoadedWarehouse, load_time=None) -> DataFrame:
-    """The ledger with each newly loaded file added once, stamped with the run time."""
-    load_time = F.localtimestamp() if load_time is None else load_time
-    loaded = lw.plan.statuses.where(F.col("status") == "loaded").select("file_name")
-    earlier = lw.inputs.ledger.select("file_name", F.col("processed_at").cast("timestamp_ntz"))
-    added = loaded.join(earlier.select("file_name"), "file_name", "left_anti").select(
-        "file_name", load_time.cast("timestamp_ntz").alias("processed_at")
-    )
-    return earlier.unionByName(added)
-
-
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = read_inputs(spark, source_dir)
     return quality.check_foreign_key(type_feed(inputs.feed), inputs.catalog, inputs.payment_types, inputs.categories)
@@ -304,7 +277,7 @@ def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     lw = LoadedWarehouse(spark, source_dir)
-    return an.item_price_changes(lw.plan.loaded_rows, lw.table("items"))
+    return an.item_price_changes(lw.loaded_rows, lw.table("items"))
 
 
 def substitution_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,4 +320,4 @@ def resent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conflicting_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.conflicting_versions(LoadedWarehouse(spark, source_dir).plan.loaded_rows)
+    return an.conflicting_versions(LoadedWarehouse(spark, source_dir).loaded_rows)

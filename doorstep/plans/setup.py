@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from doorstep.operators.normalize import catalog_versions
 from doorstep.operators.versioning import VERSION_FILE
-from doorstep.plans.mart_job import ensure_mart
 from doorstep.schemas import PROCESSED_FILES, TS, WAREHOUSE_TABLES, TableSpec
 from doorstep.sources.inputs import LoadInputs
 from doorstep.sources.warehouse_store import WarehouseStore
@@ -49,10 +48,11 @@ def ensure_warehouse(store: WarehouseStore, inputs: LoadInputs | None = None) ->
     missing.
     """
     spark = store.spark
-    manifest = store.manifest(refresh=True)
+    manifest = store.manifest()
     missing = [t for t in WAREHOUSE_TABLES + (PROCESSED_FILES,) if t.name not in manifest.tables]
+    marts = [m for m in ("orders_mart", "items_mart") if m not in manifest.partitions]
     created = []
-    if missing:
+    if missing or marts:
         commit = store.next_commit()
         paths = {}
         for spec in missing:
@@ -61,11 +61,8 @@ def ensure_warehouse(store: WarehouseStore, inputs: LoadInputs | None = None) ->
                 df = _seed(spec, inputs, df)
             paths[spec.name] = store.write_table(spec.name, df, commit)
             created.append(spec.name)
-        store.commit(commit, paths, info={"kind": "ensure"})
-    for mart in ("orders_mart", "items_mart"):
-        if mart not in store.manifest(refresh=True).partitions:
-            ensure_mart(store, mart)
-            created.append(mart)
+        store.commit(commit, paths, partitions={m: {} for m in marts}, info={"kind": "ensure"})
+        created.extend(marts)
     return created
 
 

@@ -12,7 +12,8 @@ earlier folder).  Readers only follow the latest complete manifest, so a job
 that stops half-way leaves no partly written table visible, and a table is
 never overwritten while being read.  Manifests are small JSON tables written
 with Spark, so the same code runs on a shared cluster filesystem.  One writer
-at a time is assumed.
+at a time is assumed: a store object reads the latest manifest once and then
+tracks its own commits.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ class WarehouseStore:
     def next_commit(self) -> int:
         """The number the next commit will take; folders written for it are unique to this attempt."""
         self._attempt = uuid.uuid4().hex[:8]
-        return self.manifest(refresh=True).commit + 1
+        return self.manifest().commit + 1
 
     def _version(self, commit: int) -> str:
         return f"{commit:0{COMMIT_WIDTH}d}-{self._attempt}"
@@ -91,7 +92,7 @@ class WarehouseStore:
 
         ``partitions`` maps a mart to its complete new month -> folder map.
         """
-        current = self.manifest(refresh=True)
+        current = self.manifest()
         if commit <= current.commit:
             raise RuntimeError(f"commit {commit} is not after the current commit {current.commit}")
         merged_parts = {k: dict(v) for k, v in current.partitions.items()}
