@@ -74,6 +74,36 @@ def order_money(line_amounts: DataFrame) -> DataFrame:
     )
 
 
+def order_money_from_lines(lines: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Turnover and revenue per order, summing lines before they meet the order header.
+
+    The order discount is the same for every line of an order, so
+    ``sum(line * (1 - D/100)) = (1 - D/100) * sum(line)`` exactly in decimal
+    arithmetic.  Lines (the largest table) are valued against item prices and
+    reduced to one row per order first; only that order-grain result is
+    joined with the orders.  Equal to ``order_money(order_line_amounts(...))``.
+    """
+    own = items.select(F.col("item_id"), F.col("item_price").alias("own_price"))
+    repl = items.select(F.col("item_id").alias("replacement"), F.col("item_price").alias("replacement_price"))
+    valued = (
+        lines.join(own, "item_id")
+        .withColumn("replacement", replacement_id("item_replaced_id"))
+        .join(repl, "replacement", "left")
+    )
+    unit_price = F.when(F.col("replacement").isNotNull(), F.col("replacement_price")).otherwise(F.col("own_price"))
+    before_order_discount = (
+        net_quantity("item_quantity", "item_canceled_quantity") * unit_price * percent_factor("item_discount")
+    )
+    per_order = valued.groupBy("order_id").agg(F.sum(before_order_discount).cast("decimal(30,9)").alias("pre"))
+    header = orders.select("order_id", "paid_at", "order_discount")
+    turnover = F.col("pre") * percent_factor("order_discount")
+    return per_order.join(header, "order_id").select(
+        "order_id",
+        exact_money(turnover).alias("turnover"),
+        exact_money(F.when(F.col("paid_at").isNotNull(), turnover).otherwise(F.lit(0))).alias("revenue"),
+    )
+
+
 def delivery_summary(delivery: DataFrame) -> DataFrame:
     """Latest finish time and distinct couriers per order, unfinished legs included.
 

@@ -94,7 +94,7 @@ def load_restart_after_stop(spark: SparkSession, source_dir: str, stop_after: in
 def table_row_counts(spark: SparkSession, store: WarehouseStore) -> DataFrame:
     parts = []
     for spec in WAREHOUSE_TABLES + (PROCESSED_FILES,):
-        df = store.read(spec.name)
+        df = public_table(store, spec.name)
         parts.append(df.agg(F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
     out = parts[0]
     for p in parts[1:]:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from doorstep.operators.normalize import Warehouse, initial_warehouse, upsert_warehouse
 from doorstep.operators.quality import validate_feed
 from doorstep.plans.load_plan import LOADED, batch_statuses, file_statuses, rows_of_files
+from doorstep.plans.setup import BLOCKED_TABLES, stored_schemas
 from doorstep.schemas import PROCESSED_FILES, WAREHOUSE_TABLES
 from doorstep.sources.feed import type_feed
 from doorstep.sources.inputs import LoadInputs
@@ -57,11 +58,21 @@ class LoadResult:
         return [f for f, s, _ in self.statuses if s == LOADED]
 
 
-def stored_warehouse(store: WarehouseStore, inputs: LoadInputs) -> tuple[Warehouse, DataFrame | None]:
-    """The warehouse as committed in ``store``, or the starting dimensions if none is."""
+def stored_warehouse(
+    store: WarehouseStore, inputs: LoadInputs, blocks: list[int] | None = None
+) -> tuple[Warehouse, DataFrame | None]:
+    """The committed warehouse (order-keyed tables only in ``blocks``), or the starting dimensions."""
     if not store.has("payment_type"):
         return initial_warehouse(inputs.payment_types, inputs.categories), inputs.catalog
-    versioned = {t.name: store.read(t.name) for t in WAREHOUSE_TABLES if store.has(t.name)}
+    schemas = stored_schemas()
+    versioned = {}
+    for t in WAREHOUSE_TABLES:
+        if not store.has(t.name):
+            continue
+        if t.name in BLOCKED_TABLES:
+            versioned[t.name] = store.read_blocks(t.name, blocks, schemas[t.name])
+        else:
+            versioned[t.name] = store.read(t.name, schemas[t.name])
     return Warehouse(versioned), None
 
 
@@ -115,11 +126,15 @@ def run_load(
     loaded_df = spark.createDataFrame([(f,) for f in loaded], "file_name string")
     batch = type_feed(rows_of_files(candidate_rows, loaded_df)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current, catalog = stored_warehouse(store, inputs)
+        touched = [int(r["b"]) for r in batch.select(store.block_of("order_id").alias("b")).distinct().collect()]
+        current, catalog = stored_warehouse(store, inputs, touched)
         updated = upsert_warehouse(current, batch, catalog)
-        paths = {}
+        paths, blocks = {}, {}
         for spec in WAREHOUSE_TABLES:
-            paths[spec.name] = store.write_table(spec.name, updated.versioned[spec.name], commit)
+            if spec.name in BLOCKED_TABLES:
+                blocks[spec.name] = store.write_blocks(spec.name, updated.versioned[spec.name], commit)
+            else:
+                paths[spec.name] = store.write_table(spec.name, updated.versioned[spec.name], commit)
             if on_table_written:
                 on_table_written(spec.name)
         stamp = F.lit(load_time).cast("timestamp_ntz")
@@ -134,7 +149,12 @@ def run_load(
         paths[RUN_STATS] = store.write_table(
             RUN_STATS, spark.createDataFrame([tuple(stats.values())], _STATS_SCHEMA), commit
         )
-        store.commit(commit, paths, info={"kind": "load", "files": len(loaded), "at": load_time.isoformat()})
+        store.commit(
+            commit,
+            paths,
+            info={"kind": "load", "files": len(loaded), "at": load_time.isoformat()},
+            blocks=blocks,
+        )
     finally:
         batch.unpersist()
     return LoadResult(commit, statuses, stats)
@@ -196,8 +216,9 @@ def stats_report(spark: SparkSession, result: LoadResult) -> DataFrame:
 def public_table(store: WarehouseStore, name: str) -> DataFrame:
     """A committed warehouse table with its declared columns only."""
     spec = {t.name: t for t in WAREHOUSE_TABLES + (PROCESSED_FILES,)}[name]
-    return store.read(name).select(*spec.columns)
+    return store.read(name, stored_schemas()[name]).select(*spec.columns)
 
 
 def committed_warehouse(store: WarehouseStore) -> Warehouse:
-    return Warehouse({t.name: store.read(t.name) for t in WAREHOUSE_TABLES})
+    schemas = stored_schemas()
+    return Warehouse({t.name: store.read(t.name, schemas[t.name]) for t in WAREHOUSE_TABLES})

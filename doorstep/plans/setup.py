@@ -11,6 +11,9 @@ from doorstep.schemas import PROCESSED_FILES, TS, WAREHOUSE_TABLES, TableSpec
 from doorstep.sources.inputs import LoadInputs
 from doorstep.sources.warehouse_store import WarehouseStore
 
+# Order-keyed tables, stored in blocks of order ids.
+BLOCKED_TABLES = ("orders", "order_to_item", "delivery")
+
 # Columns stored next to the public ones so later upserts can apply the version rule.
 HIDDEN_COLUMNS = {
     "orders": [StructField("payment_type", StringType()), StructField("canceled_at_full", TS)],
@@ -39,6 +42,10 @@ def _seed(spec: TableSpec, inputs: LoadInputs, empty):
     return empty
 
 
+def stored_schemas() -> dict[str, StructType]:
+    return {t.name: stored_schema(t) for t in WAREHOUSE_TABLES} | {PROCESSED_FILES.name: PROCESSED_FILES.schema}
+
+
 def ensure_warehouse(store: WarehouseStore, inputs: LoadInputs | None = None) -> list[str]:
     """Create every missing table empty; returns the names created.
 
@@ -55,13 +62,18 @@ def ensure_warehouse(store: WarehouseStore, inputs: LoadInputs | None = None) ->
     if missing or marts:
         commit = store.next_commit()
         paths = {}
+        blocks = {}
         for spec in missing:
+            if spec.name in BLOCKED_TABLES:
+                blocks[spec.name] = {}
+                created.append(spec.name)
+                continue
             df = spark.createDataFrame([], stored_schema(spec) if spec is not PROCESSED_FILES else spec.schema)
             if inputs is not None:
                 df = _seed(spec, inputs, df)
             paths[spec.name] = store.write_table(spec.name, df, commit)
             created.append(spec.name)
-        store.commit(commit, paths, partitions={m: {} for m in marts}, info={"kind": "ensure"})
+        store.commit(commit, paths, partitions={m: {} for m in marts}, info={"kind": "ensure"}, blocks=blocks)
         created.extend(marts)
     return created
 

@@ -26,7 +26,7 @@ class WarehouseViews:
 
     @cached_property
     def order_money(self) -> DataFrame:
-        return om.order_money(self.line_amounts)
+        return om.order_money_from_lines(self.table("order_to_item"), self.table("orders"), self.table("items"))
 
     @cached_property
     def delivery_summary(self) -> DataFrame:

@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     tables/<table>/<commit>-<attempt>/part-*.parquet  one folder per written version
+    tables/<fact>/<commit>-<attempt>/order_block=K/   order-keyed tables, in blocks of order ids
     marts/<mart>/<commit>-<attempt>/year=Y/month=M/part-*.parquet
     _commits/<commit>/part-*.json                     manifest: every visible path
 
@@ -10,7 +11,10 @@ A job writes each new table version into a fresh folder, then writes one
 manifest naming every table's current folder (unchanged tables keep their
 earlier folder).  Readers only follow the latest complete manifest, so a job
 that stops half-way leaves no partly written table visible, and a table is
-never overwritten while being read.  Manifests are small JSON tables written
+never overwritten while being read.  The order-keyed tables (orders, lines,
+courier legs) are kept in blocks of consecutive order ids, so a load reads
+and rewrites only the blocks its files touch; an order id never changes, so
+a key never moves between blocks.  Manifests are small JSON tables written
 with Spark, so the same code runs on a shared cluster filesystem.  One writer
 at a time is assumed: a store object reads the latest manifest once and then
 tracks its own commits.
@@ -29,6 +33,9 @@ from pyspark.sql.types import StructType
 COMMIT_WIDTH = 10
 
 
+DEFAULT_ORDER_BLOCK = 1 << 20
+
+
 @dataclass
 class Manifest:
     commit: int = 0
@@ -36,12 +43,16 @@ class Manifest:
     # mart name -> {"YYYY-MM": folder}
     partitions: dict[str, dict[str, str]] = field(default_factory=dict)
     info: dict = field(default_factory=dict)
+    # block-partitioned table name -> {block number: folder}
+    blocks: dict[str, dict[str, str]] = field(default_factory=dict)
+    order_block: int = DEFAULT_ORDER_BLOCK
 
 
 class WarehouseStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, order_block: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._order_block = order_block
         self._manifest: Manifest | None = None
         self._attempt = uuid.uuid4().hex[:8]
 
@@ -66,12 +77,19 @@ class WarehouseStore:
             latest = commits.orderBy(F.col("commit").desc()).limit(1).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return Manifest()
+                return Manifest(order_block=self._order_block or DEFAULT_ORDER_BLOCK)
             raise
         if not latest:
-            return Manifest()
+            return Manifest(order_block=self._order_block or DEFAULT_ORDER_BLOCK)
         body = json.loads(latest[0]["body"])
-        return Manifest(latest[0]["commit"], body["tables"], body.get("partitions", {}), body.get("info", {}))
+        return Manifest(
+            latest[0]["commit"],
+            body["tables"],
+            body.get("partitions", {}),
+            body.get("info", {}),
+            body.get("blocks", {}),
+            body.get("order_block", DEFAULT_ORDER_BLOCK),
+        )
 
     def next_commit(self) -> int:
         """The number the next commit will take; folders written for it are unique to this attempt."""
@@ -87,18 +105,33 @@ class WarehouseStore:
         tables: dict[str, str] | None = None,
         partitions: dict[str, dict[str, str]] | None = None,
         info: dict | None = None,
+        blocks: dict[str, dict[str, str]] | None = None,
     ) -> Manifest:
         """Publish new table folders on top of the current manifest, in one step.
 
-        ``partitions`` maps a mart to its complete new month -> folder map.
+        ``partitions`` maps a mart to its complete new month -> folder map;
+        ``blocks`` maps a block-partitioned table to its rewritten blocks only.
         """
         current = self.manifest()
         if commit <= current.commit:
             raise RuntimeError(f"commit {commit} is not after the current commit {current.commit}")
         merged_parts = {k: dict(v) for k, v in current.partitions.items()}
         merged_parts.update({mart: dict(parts) for mart, parts in (partitions or {}).items()})
-        new = Manifest(commit, {**current.tables, **(tables or {})}, merged_parts, info or {})
-        body = json.dumps({"tables": new.tables, "partitions": new.partitions, "info": new.info})
+        merged_blocks = {k: dict(v) for k, v in current.blocks.items()}
+        for name, written in (blocks or {}).items():
+            merged_blocks.setdefault(name, {}).update(written)
+        new = Manifest(
+            commit, {**current.tables, **(tables or {})}, merged_parts, info or {}, merged_blocks, current.order_block
+        )
+        body = json.dumps(
+            {
+                "tables": new.tables,
+                "partitions": new.partitions,
+                "info": new.info,
+                "blocks": new.blocks,
+                "order_block": new.order_block,
+            }
+        )
         self.spark.createDataFrame([(commit, body)], "commit long, body string").coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self.commits_dir}/{commit:0{COMMIT_WIDTH}d}")
@@ -117,10 +150,14 @@ class WarehouseStore:
         return path
 
     def has(self, name: str) -> bool:
-        return name in self.manifest().tables
+        m = self.manifest()
+        return name in m.tables or name in m.blocks
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        path = self.manifest().tables.get(name)
+        m = self.manifest()
+        if name in m.blocks:
+            return self.read_blocks(name, None, schema)
+        path = m.tables.get(name)
         if path is None:
             return None
         reader = self.spark.read
@@ -128,6 +165,52 @@ class WarehouseStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    # ---- tables stored in blocks of order ids -------------------------------
+
+    @property
+    def order_block(self) -> int:
+        return self.manifest().order_block
+
+    def block_of(self, order_id) -> F.Column:
+        """The storage block of an order id: ids [k*B, (k+1)*B) share block k."""
+        col = F.col(order_id) if isinstance(order_id, str) else order_id
+        return F.floor(col / F.lit(self.order_block)).cast("bigint")
+
+    def blocks_of(self, name: str) -> dict[str, str]:
+        return dict(self.manifest().blocks.get(name, {}))
+
+    def read_blocks(self, name: str, blocks: list[int] | None, schema: StructType | None) -> DataFrame | None:
+        """The rows of ``name`` in the given blocks (all blocks when None), in one scan."""
+        if name not in self.manifest().blocks:
+            return None
+        stored = self.blocks_of(name)
+        paths = [stored[b] for b in sorted(stored)] if blocks is None else [
+            stored[str(b)] for b in blocks if str(b) in stored
+        ]
+        if not paths:
+            if schema is None:
+                raise ValueError(f"an empty read of {name} needs its schema")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def write_blocks(self, name: str, df: DataFrame, commit: int, order_id: str = "order_id") -> dict[str, str]:
+        """Write ``df`` split into order-id blocks; returns {block: folder} of the blocks written."""
+        path = self.table_path(name, commit)
+        df.withColumn("order_block", self.block_of(order_id)).write.mode("errorifexists").partitionBy(
+            "order_block"
+        ).parquet(path)
+        listed = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(path)
+            .select(F.regexp_extract("path", r"/order_block=(-?\d+)/", 1).alias("b"))
+            .distinct()
+            .collect()
+        )
+        return {r["b"]: f"{path}/order_block={r['b']}" for r in listed if r["b"] != ""}
+
     # ---- marts partitioned by month -----------------------------------------
 
     def mart_path(self, name: str, commit: int) -> str:

@@ -12,7 +12,8 @@ from tests.feedrows import GOLDEN_LEGS, GOLDEN_LINES, GOLDEN_ORDERS, ITEMS, buil
 
 
 def _store(spark, scratch):
-    return WarehouseStore(spark, f"{scratch}/warehouse")
+    # blocks of two order ids, so the golden orders span several storage blocks
+    return WarehouseStore(spark, f"{scratch}/warehouse", order_block=2)
 
 
 def _store1(store, measure):
@@ -43,7 +44,11 @@ def test_resent_order_replaces_its_header(spark, scratch):
     user, store_id, created, _, canceled, reason, disc, cost, addr, pay = paid4[4]
     paid4 = {4: (user, store_id, created, t(7, 20, 30), canceled, reason, disc, cost, addr, pay)}
     b = feed_rows(paid4, GOLDEN_LINES, GOLDEN_LEGS, "b.parquet")
+    blocks_before = store.blocks_of("orders")
     run_load(spark, build_inputs(spark, golden_rows("a.parquet") + b), store)
+    blocks_after = store.blocks_of("orders")
+    # order 4 lives in block 2; every other block keeps the folder it had
+    assert {k for k in blocks_after if blocks_after[k] != blocks_before.get(k)} == {"2"}
     assert public_table(store, "orders").count() == 5
     assert _store1(store, "revenue") == D("515.00")
 
@@ -88,6 +93,7 @@ def test_bad_rows_fail_the_file_and_change_nothing(spark, scratch, breakage):
     store = _store(spark, scratch)
     run_load(spark, build_inputs(spark, golden_rows("a.parquet")), store)
     before = store.manifest(refresh=True).commit
+    blocks_before = store.blocks_of("orders")
     b = [list(r) for r in feed_rows({6: (9, 2, t(9, 10), None, None, None, 0.0, 0.0, "Kazan, Street 9", "card")},
                                     [(6, 12, 1.0, 0.0, 0.0, None)], [(6, 5, None, None)], "b.parquet")]
     # made-up broken values for the test
@@ -107,7 +113,7 @@ def test_bad_rows_fail_the_file_and_change_nothing(spark, scratch, breakage):
     assert _status(result) == {"b.parquet": "failed", "c.parquet": "skipped"}
     assert public_table(store, "orders").count() == 5
     assert [r["file_name"] for r in public_table(store, "processed_files").collect()] == ["a.parquet"]
-    assert store.manifest(refresh=True).tables["orders"] == store.manifest().tables["orders"]
+    assert store.manifest(refresh=True).blocks["orders"] == blocks_before
     assert store.manifest().commit == before + 1  # only the run log was published
 
 
