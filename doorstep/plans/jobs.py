@@ -1,8 +1,10 @@
 """Job entry points that write: each takes (spark, source_dir) and returns a DataFrame.
 
-Each call runs the job into a fresh warehouse folder under the session's
-shared checkpoint folder (``spark.checkpoint.dir``) and returns what the job
-left there, read back from the committed tables.
+The load of a source folder runs once per Spark application, into a fresh
+warehouse folder under the shared checkpoint folder (``spark.checkpoint.dir``);
+the load report, ledger, statistics, key checks and marts are read from or
+published into that warehouse.  Scenario jobs (all-or-nothing batch, restart
+drill, table setup) run their own load into their own folder.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from doorstep.operators import quality
 from doorstep.plans import load_job, mart_job
 from doorstep.plans.load_job import committed_warehouse, public_table, run_load
+from doorstep.plans.reports import loaded_store
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.schemas import PROCESSED_FILES, WAREHOUSE_TABLES
 from doorstep.session import work_dir
@@ -29,9 +32,8 @@ def _loaded_store(spark: SparkSession, source_dir: str, purpose: str, **kwargs):
 
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every new landing file, stopping at the first failing one; per-file statuses."""
-    store, result = _loaded_store(spark, source_dir, "incremental-load")
-    return load_job.run_report(spark, result)
+    """Per-file statuses of the load run of ``source_dir``: loaded, failed, or skipped after a failure."""
+    return loaded_store(spark, source_dir).read(load_job.RUN_REPORT)
 
 
 def batch_load_all_or_nothing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,23 +43,18 @@ def batch_load_all_or_nothing(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def record_processed_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ledger after a load run."""
-    store, _ = _loaded_store(spark, source_dir, "ledger")
-    ledger = store.read(PROCESSED_FILES.name)
-    if ledger is None:
-        return read_inputs(spark, source_dir).ledger.select("file_name", F.col("processed_at").cast("timestamp_ntz"))
-    return ledger
+    """The ledger after the load run."""
+    return public_table(loaded_store(spark, source_dir), PROCESSED_FILES.name)
 
 
 def load_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Files found, already processed, new and loaded, and feed rows loaded, for one run."""
-    _, result = _loaded_store(spark, source_dir, "load-stats")
-    return load_job.stats_report(spark, result)
+    """Files found, already processed, new and loaded, and feed rows loaded, for the load run."""
+    return loaded_store(spark, source_dir).read(load_job.RUN_STATS)
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and duplicate keys of every committed table and the ledger after a load."""
-    store, _ = _loaded_store(spark, source_dir, "key-check")
+    """Rows and duplicate keys of every committed table and the ledger after the load run."""
+    store = loaded_store(spark, source_dir)
     specs = WAREHOUSE_TABLES + (PROCESSED_FILES,)
     tables = {s.name: public_table(store, s.name) for s in specs}
     return quality.check_primary_key_specs(tables, specs)
@@ -114,20 +111,20 @@ def ensure_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load, then rebuild and publish the store-performance mart; the published mart."""
-    store, _ = _loaded_store(spark, source_dir, "orders-mart")
+    """Rebuild and publish the store-performance mart over the loaded warehouse; the published mart."""
+    store = loaded_store(spark, source_dir)
     return mart_job.build_orders_mart(store, committed_warehouse(store))
 
 
 def items_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load, then rebuild and publish the item-sales mart; the published mart."""
-    store, _ = _loaded_store(spark, source_dir, "items-mart")
+    """Rebuild and publish the item-sales mart over the loaded warehouse; the published mart."""
+    store = loaded_store(spark, source_dir)
     return mart_job.build_items_mart(store, committed_warehouse(store))
 
 
 def mart_month_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish both marts partitioned by year and month; rows per stored partition."""
-    store, _ = _loaded_store(spark, source_dir, "mart-partitions")
+    store = loaded_store(spark, source_dir)
     warehouse = committed_warehouse(store)
     mart_job.build_orders_mart(store, warehouse)
     mart_job.build_items_mart(store, warehouse)

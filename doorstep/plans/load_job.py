@@ -119,6 +119,7 @@ def run_load(
         paths = {
             LOAD_LOG: store.write_table(LOAD_LOG, log, commit),
             RUN_REPORT: store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit),
+            RUN_STATS: store.write_table(RUN_STATS, stats_rows(spark, stats), commit),
         }
         store.commit(commit, paths, info={"kind": "load", "files": 0})
         return LoadResult(commit, statuses, stats)
@@ -146,9 +147,7 @@ def run_load(
             on_table_written(LEDGER)
         paths[RUN_REPORT] = store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit)
         paths[LOAD_LOG] = store.write_table(LOAD_LOG, log, commit)
-        paths[RUN_STATS] = store.write_table(
-            RUN_STATS, spark.createDataFrame([tuple(stats.values())], _STATS_SCHEMA), commit
-        )
+        paths[RUN_STATS] = store.write_table(RUN_STATS, stats_rows(spark, stats), commit)
         store.commit(
             commit,
             paths,
@@ -209,8 +208,12 @@ def run_report(spark: SparkSession, result: LoadResult) -> DataFrame:
     return run_report_rows(spark, result.statuses)
 
 
+def stats_rows(spark: SparkSession, stats: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([tuple(stats.values())], _STATS_SCHEMA)
+
+
 def stats_report(spark: SparkSession, result: LoadResult) -> DataFrame:
-    return spark.createDataFrame([tuple(result.stats.values())], _STATS_SCHEMA)
+    return stats_rows(spark, result.stats)
 
 
 def public_table(store: WarehouseStore, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ from doorstep.operators import orders_mart as om
 from doorstep.operators import quality
 from doorstep.operators.components import substitution_groups as _substitution_groups
 from doorstep.operators.normalize import Warehouse
-from doorstep.plans.load_job import RUN_REPORT, committed_warehouse, run_load, run_report
+from doorstep.plans.load_job import RUN_REPORT, RUN_STATS, committed_warehouse, run_load, run_report, stats_report
 from doorstep.plans.load_plan import LOADED, plan_incremental_load, rows_of_files
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.plans.views import WarehouseViews
@@ -76,11 +76,18 @@ def loaded_store(spark: SparkSession, source_dir: str, inputs: LoadInputs | None
         return WarehouseStore(spark, _LOADED_STORES[key])
     inputs = inputs or read_inputs(spark, source_dir)
     store = WarehouseStore(spark, work_dir(spark, "warehouse"))
-    ensure_warehouse(store, inputs)
     result = run_load(spark, inputs, store)
+    if not store.has("orders"):
+        ensure_warehouse(store, inputs)
     if store.read(RUN_REPORT) is None:
         commit = store.next_commit()
-        store.commit(commit, {RUN_REPORT: store.write_table(RUN_REPORT, run_report(spark, result), commit)})
+        store.commit(
+            commit,
+            {
+                RUN_REPORT: store.write_table(RUN_REPORT, run_report(spark, result), commit),
+                RUN_STATS: store.write_table(RUN_STATS, stats_report(spark, result), commit),
+            },
+        )
     _LOADED_STORES[key] = store.root
     return store
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,28 +15,28 @@ def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List every file under ``landing_dir`` without reading its contents.
 
     Returns path (relative to the folder, '/' for subfolders), size_bytes and
-    modified_at, the same shape as a stored landing listing.
+    modified_at, the same shape as a stored landing listing.  Only file
+    metadata is selected, so the binary contents are never read.  Names
+    Spark treats as hidden ('.' or '_' first) are not listed; none of them
+    is a loadable export.
     """
-    root = landing_dir.rstrip("/") + "/"
+    parsed = urlparse(landing_dir)
+    folder = parsed.path if parsed.scheme else os.path.abspath(landing_dir)
+    prefix = folder.rstrip("/") + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("ignoreCorruptFiles", "true")
         .load(landing_dir)
         .select("path", "length", "modificationTime")
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _literal_pattern(root.split("://")[-1]), "")
-    return files.select(
-        rel.alias("path"),
+    start = F.locate(prefix, F.col("path")) + F.lit(len(prefix))
+    return files.withColumn("start", start).select(
+        F.expr("substring(path, start)").alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
 
 
-def _literal_pattern(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-
-
 def is_loadable_name(path) -> F.Column:
     """Top-level names ending exactly in '.parquet' (case-sensitive)."""
     path = F.col(path) if isinstance(path, str) else path
