@@ -132,10 +132,12 @@ def run_load(
         updated = upsert_warehouse(current, batch, catalog)
         paths, blocks = {}, {}
         for spec in WAREHOUSE_TABLES:
+            # sorted by key inside each file: tight Parquet min/max statistics for key lookups
+            table = updated.versioned[spec.name].sortWithinPartitions(*spec.key)
             if spec.name in BLOCKED_TABLES:
-                blocks[spec.name] = store.write_blocks(spec.name, updated.versioned[spec.name], commit)
+                blocks[spec.name] = store.write_blocks(spec.name, table, commit)
             else:
-                paths[spec.name] = store.write_table(spec.name, updated.versioned[spec.name], commit)
+                paths[spec.name] = store.write_table(spec.name, table, commit)
             if on_table_written:
                 on_table_written(spec.name)
         stamp = F.lit(load_time).cast("timestamp_ntz")
