@@ -185,49 +185,71 @@ FEED_REFERENCES = (
 )
 
 
+def _text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
 def check_foreign_key(
     typed_feed: DataFrame, catalog: DataFrame, payment_types: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Feed rows whose reference has no parent, for the nine warehouse references.
 
     Parents are the given tables plus every feed row.  A NULL child passes;
-    a replacement id of 0 is an orphan.  Each reference is resolved by its
-    own left join against the de-duplicated parent keys, then all counts are
-    taken in one aggregation.
+    a replacement id of 0 is an orphan.  One pass over the feed turns every
+    row into its (reference, parent, value) pairs, counted per distinct value;
+    another pass collects the distinct parent keys; one left join on
+    (parent, value) then finds the orphans.  Values are compared as text so
+    ids and labels share one join.
     """
-    parents = {
-        "users": typed_feed.select(F.col("user_id").alias("v")),
-        "store": typed_feed.select(F.col("store_id").alias("v")),
-        "driver": typed_feed.select(F.col("driver_id").alias("v")),
-        "orders": typed_feed.select(F.col("order_id").alias("v")),
-        "items": typed_feed.select(F.col("item_id").alias("v")).unionByName(
-            catalog.select(F.col("item_id").alias("v"))
-        ),
-        "payment_type": typed_feed.select(F.col("payment_type").alias("v")).unionByName(
-            payment_types.select(F.col("payment_type").alias("v"))
-        ),
-        "item_category": typed_feed.select(F.col("item_category").alias("v")).unionByName(
-            categories.select(F.col("item_category").alias("v"))
-        ),
-    }
-    parts = []
-    for ref, child, parent in FEED_REFERENCES:
-        keys = parents[parent].where(F.col("v").isNotNull()).distinct().withColumn("found", F.lit(True))
-        if child == "item_replaced_id":
-            keys = keys.where(F.col("v") != 0)
-        counted = (
-            typed_feed.select(F.col(child).alias("v"))
-            .where(F.col("v").isNotNull())
-            .groupBy("v")
-            .count()
-            .join(keys, "v", "left")
-            .agg(F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("count"))), F.lit(0)).alias("orphan_rows"))
+    children = (
+        typed_feed.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(ref).alias("reference"), F.lit(parent).alias("parent"), _text(child).alias("v"))
+                        for ref, child, parent in FEED_REFERENCES
+                    ]
+                )
+            ).alias("c")
         )
-        parts.append(counted.select(F.lit(ref).alias("reference"), F.col("orphan_rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .select("c.*")
+        .where(F.col("v").isNotNull())
+        .groupBy("reference", "parent", "v")
+        .count()
+    )
+    feed_parents = typed_feed.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("users").alias("parent"), _text("user_id").alias("v")),
+                F.struct(F.lit("store").alias("parent"), _text("store_id").alias("v")),
+                F.struct(F.lit("driver").alias("parent"), _text("driver_id").alias("v")),
+                F.struct(F.lit("orders").alias("parent"), _text("order_id").alias("v")),
+                F.struct(F.lit("items").alias("parent"), _text("item_id").alias("v")),
+                F.struct(F.lit("payment_type").alias("parent"), _text("payment_type").alias("v")),
+                F.struct(F.lit("item_category").alias("parent"), _text("item_category").alias("v")),
+            )
+        ).alias("p")
+    ).select("p.*")
+    given = (
+        catalog.select(F.lit("items").alias("parent"), _text("item_id").alias("v"))
+        .unionByName(payment_types.select(F.lit("payment_type").alias("parent"), _text("payment_type").alias("v")))
+        .unionByName(categories.select(F.lit("item_category").alias("parent"), _text("item_category").alias("v")))
+    )
+    parents = (
+        feed_parents.unionByName(given)
+        .where(F.col("v").isNotNull() & ~((F.col("parent") == "items") & (F.col("v") == "0")))
+        .distinct()
+        .withColumn("found", F.lit(True))
+    )
+    orphans = (
+        children.join(parents, ["parent", "v"], "left")
+        .groupBy("reference")
+        .agg(F.sum(F.when(F.col("found").isNull(), F.col("count")).otherwise(0)).cast("bigint").alias("orphan_rows"))
+    )
+    names = typed_feed.sparkSession.createDataFrame([(r,) for r, _, _ in FEED_REFERENCES], "reference string")
+    return names.join(orphans, "reference", "left").select(
+        "reference", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows")
+    )
 
 
 def nan_amounts(feed: DataFrame) -> DataFrame:

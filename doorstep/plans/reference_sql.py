@@ -76,5 +76,5 @@ WALL_CLOCK = ("orders_mart", "orders_mart_exact")
 
 
 def oracle_queries() -> dict[str, str]:
-    """The reference statements of reports without wall-clock columns."""
+    """The DuckDB statements of reports without wall-clock columns."""
     return {k: v for k, v in reference_queries().items() if k not in WALL_CLOCK}

@@ -144,3 +144,38 @@ SELECT t AS table_name, c AS column_name, (count(*) FILTER (WHERE v))::BIGINT AS
     ], recursive := true)
     FROM order_feed
 ) GROUP BY t, c
+-- name: check_foreign_key
+WITH f AS (
+    SELECT TRY_CAST(user_id AS INTEGER) AS user_id, TRY_CAST(store_id AS INTEGER) AS store_id,
+           TRY_CAST(driver_id AS INTEGER) AS driver_id, TRY_CAST(order_id AS INTEGER) AS order_id,
+           TRY_CAST(item_id AS INTEGER) AS item_id, TRY_CAST(item_replaced_id AS INTEGER) AS item_replaced_id,
+           payment_type, item_category
+    FROM order_feed
+),
+item_keys AS (
+    SELECT item_id FROM f WHERE item_id IS NOT NULL
+    UNION SELECT CAST(item_id AS INTEGER) FROM item_catalog
+),
+orphans AS (
+    SELECT 'orders.user_id' AS reference, count(*) AS n FROM f
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM f WHERE user_id IS NOT NULL)
+    UNION ALL SELECT 'orders.store_id', count(*) FROM f
+    WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM f WHERE store_id IS NOT NULL)
+    UNION ALL SELECT 'orders.payment_type_id', count(*) FROM f
+    WHERE payment_type IS NOT NULL AND payment_type NOT IN (
+        SELECT payment_type FROM f WHERE payment_type IS NOT NULL UNION SELECT payment_type FROM payment_type_dim)
+    UNION ALL SELECT 'items.item_category_id', count(*) FROM f
+    WHERE item_category IS NOT NULL AND item_category NOT IN (
+        SELECT item_category FROM f WHERE item_category IS NOT NULL UNION SELECT item_category FROM item_category_dim)
+    UNION ALL SELECT 'order_to_item.order_id', count(*) FROM f
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM f WHERE order_id IS NOT NULL)
+    UNION ALL SELECT 'order_to_item.item_id', count(*) FROM f
+    WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM item_keys)
+    UNION ALL SELECT 'order_to_item.item_replaced_id', count(*) FROM f
+    WHERE item_replaced_id IS NOT NULL AND (item_replaced_id = 0 OR item_replaced_id NOT IN (SELECT item_id FROM item_keys))
+    UNION ALL SELECT 'delivery.driver_id', count(*) FROM f
+    WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT driver_id FROM f WHERE driver_id IS NOT NULL)
+    UNION ALL SELECT 'delivery.order_id', count(*) FROM f
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM f WHERE order_id IS NOT NULL)
+)
+SELECT reference, CAST(n AS BIGINT) AS orphan_rows FROM orphans

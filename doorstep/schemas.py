@@ -1,4 +1,4 @@
-"""Table contracts: schemas, keys, required columns and references.
+"""Table definitions: schemas, keys, required columns and references.
 
 Each warehouse table is declared once here.  Loaders, checks and sinks read
 these declarations instead of repeating column lists.
