@@ -48,23 +48,38 @@ WAREHOUSE_TABLE_SQL = {
 }
 
 
-def feed_check_queries() -> dict[str, str]:
-    """The statements of feed_checks.sql, keyed by their '-- name:' lines."""
-    out: dict[str, str] = {}
+def named_sections(file: str) -> dict[str, tuple[list[str], str]]:
+    """Statements of a .sql file keyed by their '-- name:' lines, with their '-- uses:' blocks."""
+    out: dict[str, tuple[list[str], str]] = {}
     name = None
-    for line in sql_text("feed_checks").splitlines():
+    for line in sql_text(file).splitlines():
         if line.startswith("-- name:"):
             name = line.split(":", 1)[1].strip()
-            out[name] = ""
+            out[name] = ([], "")
+        elif name is not None and line.startswith("-- uses:"):
+            out[name] = ([u.strip() for u in line.split(":", 1)[1].split(",")], out[name][1])
         elif name is not None:
-            out[name] += line + "\n"
+            out[name] = (out[name][0], out[name][1] + line + "\n")
     return out
 
 
+def feed_check_queries() -> dict[str, str]:
+    """The statements of feed_checks.sql, over the raw input tables."""
+    return {name: body for name, (_, body) in named_sections("feed_checks").items()}
+
+
+def warehouse_report_queries() -> dict[str, str]:
+    """The statements of warehouse_reports.sql, each after the CTE blocks it uses."""
+    return {
+        name: over_warehouse(*uses) + "\n" + body for name, (uses, body) in named_sections("warehouse_reports").items()
+    }
+
+
 def reference_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL giving the same rows."""
     out = {name: warehouse_select(sel) for name, sel in WAREHOUSE_TABLE_SQL.items()}
     out.update(feed_check_queries())
+    out.update(warehouse_report_queries())
     out["orders_mart"] = over_warehouse("store_day_measures", "orders_mart")
     out["orders_mart_exact"] = over_warehouse("store_day_measures", "orders_mart_exact")
     out["items_mart"] = over_warehouse("item_lines", "items_mart")
