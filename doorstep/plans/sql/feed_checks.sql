@@ -179,3 +179,24 @@ orphans AS (
     WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM f WHERE order_id IS NOT NULL)
 )
 SELECT reference, CAST(n AS BIGINT) AS orphan_rows FROM orphans
+-- name: read_typed_feed
+SELECT TRY_CAST(user_id AS INTEGER) AS user_id, user_phone, TRY_CAST(driver_id AS INTEGER) AS driver_id, driver_phone,
+       TRY_CAST(store_id AS INTEGER) AS store_id, store_address, payment_type, TRY_CAST(order_id AS INTEGER) AS order_id,
+       CAST(created_at AS TIMESTAMP) AS created_at, CAST(paid_at AS TIMESTAMP) AS paid_at,
+       CAST(canceled_at AS TIMESTAMP) AS canceled_at,
+       CASE WHEN isnan(order_discount) THEN NULL ELSE TRY_CAST(order_discount AS DECIMAL(5,2)) END AS order_discount,
+       order_cancellation_reason,
+       CASE WHEN isnan(delivery_cost) THEN NULL ELSE TRY_CAST(delivery_cost AS DECIMAL(10,2)) END AS delivery_cost,
+       address_text, TRY_CAST(item_id AS INTEGER) AS item_id, item_title, item_category,
+       CASE WHEN isnan(item_price) THEN NULL ELSE TRY_CAST(item_price AS DECIMAL(10,2)) END AS item_price,
+       CASE WHEN isnan(item_quantity) THEN NULL ELSE TRY_CAST(item_quantity AS DECIMAL(9,3)) END AS item_quantity,
+       CASE WHEN isnan(item_canceled_quantity) THEN NULL
+            ELSE TRY_CAST(item_canceled_quantity AS DECIMAL(9,3)) END AS item_canceled_quantity,
+       TRY_CAST(item_replaced_id AS INTEGER) AS item_replaced_id,
+       CASE WHEN isnan(item_discount) THEN NULL ELSE TRY_CAST(item_discount AS DECIMAL(5,2)) END AS item_discount,
+       CASE WHEN regexp_full_match(delivery_started_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+            THEN TRY_CAST(replace(delivery_started_at, 'T', ' ') AS TIMESTAMP) END AS delivery_started_at,
+       CASE WHEN regexp_full_match(delivered_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+            THEN TRY_CAST(replace(delivered_at, 'T', ' ') AS TIMESTAMP) END AS delivered_at,
+       source_file
+FROM order_feed

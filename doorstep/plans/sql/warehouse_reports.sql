@@ -253,3 +253,43 @@ UNION ALL SELECT 'order_to_item', count(*) FROM w_order_to_item
 UNION ALL SELECT 'delivery', count(*) FROM w_delivery
 UNION ALL SELECT 'processed_files', count(*) FROM (
     SELECT file_name FROM file_ledger UNION SELECT file_name FROM file_status WHERE status = 'loaded')
+-- name: mart_month_partitions
+-- uses: store_day_measures, item_lines
+SELECT 'orders_mart' AS mart, CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS rows
+FROM store_day_cents GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'items_mart', CAST(year(created_date) AS INTEGER), CAST(month(created_date) AS INTEGER), CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT created_date, city, store_id, store_name, store_address, item_category, item_id, item_title
+      FROM enriched_u)
+GROUP BY 1, 2, 3
+-- name: conflicting_versions
+, versions AS (
+    SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS k, source_file,
+           CAST(row(user_phone) AS VARCHAR) AS v FROM lrows
+    UNION ALL SELECT 'driver', CAST(driver_id AS VARCHAR), source_file, CAST(row(driver_phone) AS VARCHAR) FROM lrows
+    UNION ALL SELECT 'store', CAST(store_id AS VARCHAR), source_file, CAST(row(store_address) AS VARCHAR) FROM lrows
+    UNION ALL SELECT 'orders', CAST(order_id AS VARCHAR), source_file,
+           CAST(row(created_at, paid_at, canceled_at, order_discount, order_cancellation_reason, delivery_cost,
+                    address_text, user_id, store_id, payment_type) AS VARCHAR) FROM lrows
+    UNION ALL SELECT 'items', CAST(item_id AS VARCHAR), source_file,
+           CAST(row(item_title, item_price, item_category) AS VARCHAR) FROM lrows
+    UNION ALL SELECT 'order_to_item', CAST(row(order_id, item_id) AS VARCHAR), source_file,
+           CAST(row(item_quantity, item_canceled_quantity, item_replaced_id, item_discount) AS VARCHAR) FROM lrows
+    UNION ALL SELECT 'delivery', CAST(row(order_id, driver_id) AS VARCHAR), source_file,
+           CAST(row(delivery_started_at, delivered_at) AS VARCHAR) FROM lrows
+),
+per_key AS (
+    SELECT table_name, k, count(DISTINCT v) AS n FROM versions GROUP BY 1, 2
+),
+per_file AS (
+    SELECT table_name, k, max(n) AS m FROM (
+        SELECT table_name, k, source_file, count(DISTINCT v) AS n FROM versions GROUP BY 1, 2, 3) GROUP BY 1, 2
+)
+SELECT names.table_name, CAST(count(t.k) AS BIGINT) AS keys,
+       CAST(count(t.k) FILTER (WHERE t.n > 1) AS BIGINT) AS conflicting_keys,
+       CAST(count(t.k) FILTER (WHERE f.m > 1) AS BIGINT) AS conflicting_in_one_file
+FROM (VALUES ('users'), ('driver'), ('store'), ('orders'), ('items'), ('order_to_item'), ('delivery')) names(table_name)
+LEFT JOIN per_key t ON t.table_name = names.table_name
+LEFT JOIN per_file f ON f.table_name = t.table_name AND f.k = t.k
+GROUP BY names.table_name
