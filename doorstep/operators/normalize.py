@@ -23,19 +23,7 @@ from doorstep.operators.versioning import (
     first_seen_labels,
     latest_per_key,
 )
-from doorstep.schemas import (
-    DELIVERY,
-    DRIVER,
-    ITEM_CATEGORY,
-    ITEMS,
-    ORDER_TO_ITEM,
-    ORDERS,
-    PAYMENT_TYPE,
-    STORE,
-    USERS,
-    WAREHOUSE_TABLES,
-    TableSpec,
-)
+from doorstep.schemas import ORDERS, WAREHOUSE_TABLES, TableSpec
 
 # Version columns per table, in comparison order.  Orders compare their
 # times after cutting them to midnight and their payment type by label; the
@@ -240,19 +228,3 @@ def build_warehouse(
 ) -> Warehouse:
     """The nine tables after loading ``loaded`` rows into the starting warehouse."""
     return upsert_warehouse(initial_warehouse(payment_types, categories), loaded, catalog)
-
-
-__all__ = [
-    "Warehouse",
-    "build_warehouse",
-    "initial_warehouse",
-    "upsert_warehouse",
-    "DELIVERY",
-    "DRIVER",
-    "ITEM_CATEGORY",
-    "ITEMS",
-    "ORDER_TO_ITEM",
-    "PAYMENT_TYPE",
-    "STORE",
-    "USERS",
-]
