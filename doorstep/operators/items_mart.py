@@ -152,9 +152,32 @@ def item_day_revenue_waterfall(enriched: DataFrame) -> DataFrame:
     )
 
 
-def items_mart(enriched: DataFrame) -> DataFrame:
-    """One row per (day, delivery city, store, item) group with the eight measures."""
-    agg = item_day_measures(enriched, keys=ITEMS_MART_KEY)
+def items_mart(
+    enriched: DataFrame,
+    store: DataFrame | None = None,
+    items: DataFrame | None = None,
+    categories: DataFrame | None = None,
+) -> DataFrame:
+    """One row per (day, delivery city, store, item) group with the eight measures.
+
+    Store name and address depend only on the store id, and item title and
+    category only on the item id (all NULL for an unknown item), so grouping
+    by the four ids forms exactly the groups of the eight descriptive keys.
+    With the store, item and category tables given, lines are aggregated on
+    the narrow id keys and the long text columns are attached afterwards, to
+    the much smaller aggregate.
+    """
+    if store is None or items is None or categories is None:
+        agg = item_day_measures(enriched, keys=ITEMS_MART_KEY)
+    else:
+        described_items = items.select("item_id", "item_title", "item_category_id").join(
+            categories.select("item_category_id", "item_category"), "item_category_id", "left"
+        )
+        agg = (
+            item_day_measures(enriched, keys=ITEM_DAY)
+            .join(store.select("store_id", "store_name", "store_address"), "store_id", "left")
+            .join(described_items.select("item_id", "item_title", "item_category"), "item_id", "left")
+        )
     cols = {
         **{c: F.col(c) for c in agg.columns},
         **calendar_parts("created_date"),

@@ -209,7 +209,7 @@ def item_day_revenue_waterfall(spark: SparkSession, source_dir: str) -> DataFram
 
 def items_mart_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The item-day mart as a DataFrame, without publishing it."""
-    return im.items_mart(LoadedWarehouse(spark, source_dir).enriched_lines)
+    return LoadedWarehouse(spark, source_dir).items_mart()
 
 
 def week_in_month_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,4 +58,6 @@ class WarehouseViews:
         )
 
     def items_mart(self) -> DataFrame:
-        return im.items_mart(self.enriched_lines)
+        return im.items_mart(
+            self.enriched_lines, self.table("store"), self.table("items"), self.table("item_category")
+        )
