@@ -2,9 +2,11 @@
 
 ``source_dir`` holds the six input tables of a load run (order_feed,
 landing_files, file_ledger, payment_type_dim, item_category_dim,
-item_catalog) as ``<name>.parquet``.  Reports over the warehouse plan the
-load and the warehouse in the same DataFrame plan, so Catalyst prunes every
-column a report does not need down to the Parquet scan.
+item_catalog) as ``<name>.parquet``.  Feed-level reports read the feed
+directly.  Reports over the warehouse read the tables one load run of
+``source_dir`` committed (the load runs once per application), so each
+report's plan starts from narrow, column-pruned Parquet scans of keyed
+tables rather than from the raw feed.
 """
 
 from __future__ import annotations
