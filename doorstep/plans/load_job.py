@@ -178,6 +178,14 @@ def _append_log(spark: SparkSession, store: WarehouseStore, statuses, commit: in
     return new if previous is None else previous.unionByName(new)
 
 
+def append_statuses(spark: SparkSession, store: WarehouseStore, statuses) -> int:
+    """Publish per-file statuses decided outside a load run (e.g. files a stopped stream never read)."""
+    commit = store.next_commit()
+    log = _append_log(spark, store, statuses, commit)
+    store.commit(commit, {LOAD_LOG: store.write_table(LOAD_LOG, log, commit)}, info={"kind": "log"})
+    return commit
+
+
 def latest_statuses(store: WarehouseStore) -> DataFrame:
     """Each file's status in the latest run that considered it."""
     log = store.read(LOAD_LOG)
