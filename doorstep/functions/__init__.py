@@ -24,6 +24,7 @@ from doorstep.functions.columns import (
     to_midnight,
     typed_decimal,
     typed_id,
+    wall_clock,
     week_in_month,
     zero_if_null,
 )
@@ -48,6 +49,7 @@ __all__ = [
     "to_midnight",
     "typed_decimal",
     "typed_id",
+    "wall_clock",
     "week_in_month",
     "zero_if_null",
 ]

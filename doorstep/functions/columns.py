@@ -71,8 +71,17 @@ def delivery_city(address_text: Column | str) -> Column:
 
 
 def to_midnight(ts: Column | str) -> Column:
-    """Cut a timestamp to midnight of its own date, keeping TIMESTAMP_NTZ."""
-    return F.date_trunc("day", _col(ts)).cast("timestamp_ntz")
+    """Cut a timestamp to midnight of its own date, keeping TIMESTAMP_NTZ.
+
+    Going through the date keeps the computation on the wall clock, free of
+    the session time zone.
+    """
+    return F.to_date(_col(ts)).cast("timestamp_ntz")
+
+
+def wall_clock(moment) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal with the same wall-clock reading."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def to_day(ts: Column | str) -> Column:

@@ -17,11 +17,13 @@ from doorstep.schemas import MART_MONEY, MONEY
 
 
 def courier_leg_durations(delivery: DataFrame) -> DataFrame:
-    """Whole seconds from start to delivery of every finished leg (negative kept)."""
+    """Whole seconds from start to delivery of every finished leg, rounded down (negative kept).
+
+    Times are wall-clock (TIMESTAMP_NTZ), so the difference is taken on the
+    wall clock, independent of the session time zone and its clock changes.
+    """
     done = delivery.where(F.col("delivery_started_at").isNotNull() & F.col("delivered_at").isNotNull())
-    micros = F.unix_micros(F.col("delivered_at").cast("timestamp")) - F.unix_micros(
-        F.col("delivery_started_at").cast("timestamp")
-    )
+    micros = F.timestamp_diff("MICROSECOND", F.col("delivery_started_at"), F.col("delivered_at"))
     return done.select(
         "order_id",
         "driver_id",
@@ -300,14 +302,17 @@ def late_arriving_rows(feed: DataFrame) -> DataFrame:
     A row arrives at the window end its file is named for
     (``orders_YYYYMMDD_HH_...``); rows of other names are left out.
     """
-    stamp = F.concat(
-        F.regexp_extract("source_file", ARRIVAL_PATTERN, 1), F.regexp_extract("source_file", ARRIVAL_PATTERN, 2)
+    day = F.regexp_extract("source_file", ARRIVAL_PATTERN, 1)
+    hour = F.regexp_extract("source_file", ARRIVAL_PATTERN, 2)
+    text = F.concat_ws(
+        "", F.substring(day, 1, 4), F.lit("-"), F.substring(day, 5, 2), F.lit("-"), F.substring(day, 7, 2),
+        F.lit(" "), hour, F.lit(":00:00"),
     )
-    arrival = F.try_to_timestamp(F.when(F.col("source_file").rlike(ARRIVAL_PATTERN), stamp), F.lit("yyyyMMddHH"))
+    arrival = F.when(F.col("source_file").rlike(ARRIVAL_PATTERN), text.try_cast("timestamp_ntz"))
     rows = feed.select(
-        "created_at", arrival.cast("timestamp_ntz").alias("arrival")
+        "created_at", arrival.alias("arrival")
     ).where(F.col("created_at").isNotNull() & F.col("arrival").isNotNull())
-    lateness = F.unix_micros(F.col("arrival").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    lateness = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("arrival"))
     return rows.groupBy(to_day("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("feed_rows"),
         F.count_if(lateness > F.lit(24 * 3600 * 1_000_000)).alias("late_rows"),

@@ -127,10 +127,6 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
-    @property
-    def names(self) -> list[str]:
-        return [t.name for t in WAREHOUSE_TABLES]
-
 
 _SPECS: dict[str, TableSpec] = {t.name: t for t in WAREHOUSE_TABLES}
 

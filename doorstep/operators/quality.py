@@ -16,9 +16,6 @@ from doorstep.functions import address_part, delivery_city, parse_event_time
 from doorstep.functions.columns import INT32_MAX, INT32_MIN
 from doorstep.schemas import ID_COLUMNS, NUMERIC_COLUMNS, REQUIRED_FEED_COLUMNS, TableSpec
 
-VIOLATION_KEY = ("source_file", "order_id", "item_id", "driver_id", "rule")
-
-
 def _missing(name: str) -> Column:
     c = F.col(name)
     if name in NUMERIC_COLUMNS:

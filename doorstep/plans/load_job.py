@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions import wall_clock
 from doorstep.operators.normalize import Warehouse, initial_warehouse, upsert_warehouse
 from doorstep.operators.quality import validate_feed
 from doorstep.plans.load_plan import LOADED, batch_statuses, file_statuses, rows_of_files
@@ -140,7 +141,7 @@ def run_load(
                 paths[spec.name] = store.write_table(spec.name, table, commit)
             if on_table_written:
                 on_table_written(spec.name)
-        stamp = F.lit(load_time).cast("timestamp_ntz")
+        stamp = wall_clock(load_time)
         added = loaded_df.join(ledger.select("file_name"), "file_name", "left_anti").select(
             "file_name", stamp.alias("processed_at")
         )

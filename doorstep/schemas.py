@@ -140,10 +140,6 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def value_columns(self) -> list[str]:
-        return [c for c in self.columns if c not in self.key]
-
 
 USERS = TableSpec(
     "users", schema(("user_id", INT), ("user_phone", TEXT)), ("user_id",), ("user_id", "user_phone")
@@ -262,7 +258,6 @@ WAREHOUSE_TABLES = (
     ORDER_TO_ITEM,
     DELIVERY,
 )
-TABLES_BY_NAME = {t.name: t for t in WAREHOUSE_TABLES + (PROCESSED_FILES,)}
 
 ORDERS_MART = schema(
     ("dt", DATE),
