@@ -109,3 +109,19 @@ def test_to_midnight_keeps_timestamp_ntz(spark):
     out = df.select(to_midnight("t").alias("m"))
     assert out.schema["m"].dataType.typeName() == "timestamp_ntz"
     assert [r["m"] for r in out.collect()] == [dt.datetime(2025, 1, 7), None]
+
+
+def test_durations_and_midnights_ignore_the_session_time_zone(spark):
+    from doorstep.operators.analytics import courier_leg_durations
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        legs = spark.createDataFrame(
+            [(1, 2, dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 3, 30, 0, 500000))],
+            "order_id int, driver_id int, delivery_started_at timestamp_ntz, delivered_at timestamp_ntz",
+        )
+        assert courier_leg_durations(legs).collect()[0]["duration_seconds"] == 7200
+        stamps = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30),)], "t timestamp_ntz")
+        assert stamps.select(to_midnight("t")).collect()[0][0] == dt.datetime(2025, 3, 9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
