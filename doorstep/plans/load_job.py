@@ -27,7 +27,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,39 +125,38 @@ def run_load(
         return LoadResult(commit, statuses, stats)
 
     loaded_df = spark.createDataFrame([(f,) for f in loaded], "file_name string")
-    batch = type_feed(rows_of_files(candidate_rows, loaded_df)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [int(r["b"]) for r in batch.select(store.block_of("order_id").alias("b")).distinct().collect()]
-        current, catalog = stored_warehouse(store, inputs, touched)
-        updated = upsert_warehouse(current, batch, catalog)
-        paths, blocks = {}, {}
-        for spec in WAREHOUSE_TABLES:
-            # sorted by key inside each file: tight Parquet min/max statistics for key lookups
-            table = updated.versioned[spec.name].sortWithinPartitions(*spec.key)
-            if spec.name in BLOCKED_TABLES:
-                blocks[spec.name] = store.write_blocks(spec.name, table, commit)
-            else:
-                paths[spec.name] = store.write_table(spec.name, table, commit)
-            if on_table_written:
-                on_table_written(spec.name)
-        stamp = wall_clock(load_time)
-        added = loaded_df.join(ledger.select("file_name"), "file_name", "left_anti").select(
-            "file_name", stamp.alias("processed_at")
-        )
-        paths[LEDGER] = store.write_table(LEDGER, ledger.unionByName(added), commit)
+    # Not cached: each table's upsert scans only its own columns of the Parquet
+    # feed, which at scale costs less than holding every column of the batch.
+    batch = type_feed(rows_of_files(candidate_rows, loaded_df))
+    touched = [int(r["b"]) for r in batch.select(store.block_of("order_id").alias("b")).distinct().collect()]
+    current, catalog = stored_warehouse(store, inputs, touched)
+    updated = upsert_warehouse(current, batch, catalog)
+    paths, blocks = {}, {}
+    for spec in WAREHOUSE_TABLES:
+        # sorted by key inside each file: tight Parquet min/max statistics for key lookups
+        table = updated.versioned[spec.name].sortWithinPartitions(*spec.key)
+        if spec.name in BLOCKED_TABLES:
+            blocks[spec.name] = store.write_blocks(spec.name, table, commit)
+        else:
+            paths[spec.name] = store.write_table(spec.name, table, commit)
         if on_table_written:
-            on_table_written(LEDGER)
-        paths[RUN_REPORT] = store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit)
-        paths[LOAD_LOG] = store.write_table(LOAD_LOG, log, commit)
-        paths[RUN_STATS] = store.write_table(RUN_STATS, stats_rows(spark, stats), commit)
-        store.commit(
-            commit,
-            paths,
-            info={"kind": "load", "files": len(loaded), "at": load_time.isoformat()},
-            blocks=blocks,
-        )
-    finally:
-        batch.unpersist()
+            on_table_written(spec.name)
+    stamp = wall_clock(load_time)
+    added = loaded_df.join(ledger.select("file_name"), "file_name", "left_anti").select(
+        "file_name", stamp.alias("processed_at")
+    )
+    paths[LEDGER] = store.write_table(LEDGER, ledger.unionByName(added), commit)
+    if on_table_written:
+        on_table_written(LEDGER)
+    paths[RUN_REPORT] = store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit)
+    paths[LOAD_LOG] = store.write_table(LOAD_LOG, log, commit)
+    paths[RUN_STATS] = store.write_table(RUN_STATS, stats_rows(spark, stats), commit)
+    store.commit(
+        commit,
+        paths,
+        info={"kind": "load", "files": len(loaded), "at": load_time.isoformat()},
+        blocks=blocks,
+    )
     return LoadResult(commit, statuses, stats)
 
 
