@@ -176,6 +176,21 @@ class WarehouseStore:
         col = F.col(order_id) if isinstance(order_id, str) else order_id
         return F.floor(col / F.lit(self.order_block)).cast("bigint")
 
+    def in_blocks(self, blocks: list[int], order_id: str = "order_id") -> F.Column:
+        """``order_id`` lies in one of ``blocks``, as id ranges a Parquet scan can push down.
+
+        Table files are sorted by key, so the ranges skip whole row groups.
+        """
+        col = F.col(order_id)
+        if not blocks:
+            return F.lit(False)
+        width = self.order_block
+        ranges = [(col >= F.lit(b * width)) & (col < F.lit((b + 1) * width)) for b in sorted(set(blocks))]
+        out = ranges[0]
+        for r in ranges[1:]:
+            out = out | r
+        return out
+
     def blocks_of(self, name: str) -> dict[str, str]:
         return dict(self.manifest().blocks.get(name, {}))
 

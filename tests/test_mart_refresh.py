@@ -34,3 +34,13 @@ def test_refresh_rewrites_only_changed_months_and_equals_a_rebuild(spark, scratc
     assert _rows(refreshed) == _rows(rebuilt)
     revenue = {r["store_id"]: r["revenue"] for r in refreshed.where("month = 1").collect()}
     assert str(revenue[1]) == "515.00"
+
+
+def test_block_ranges_reach_the_parquet_scan(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/wh", order_block=4)
+    df = spark.createDataFrame([(i,) for i in range(20)], "order_id int")
+    df.write.parquet(f"{scratch}/ids")
+    scan = spark.read.parquet(f"{scratch}/ids").where(store.in_blocks([1, 3]))
+    assert sorted(r[0] for r in scan.collect()) == [4, 5, 6, 7, 12, 13, 14, 15]
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_id,4),LessThan(order_id,8))" in plan
