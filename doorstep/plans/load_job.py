@@ -198,10 +198,17 @@ _STATS_SCHEMA = (
 
 
 def _stats(inputs: LoadInputs, ledger: DataFrame, statuses: list[tuple[str, str, int]]) -> dict[str, int]:
-    counts = inputs.landing.agg(F.count_if(is_loadable_name("path")).alias("found")).collect()[0]
+    """Run counters; the listing and the ledger are counted by one aggregate."""
+    found = inputs.landing.select(
+        is_loadable_name("path").cast("long").alias("found"), F.lit(0).cast("long").alias("ledger")
+    )
+    recorded = ledger.select(F.lit(0).cast("long").alias("found"), F.lit(1).cast("long").alias("ledger"))
+    counts = found.unionByName(recorded).agg(
+        F.coalesce(F.sum("found"), F.lit(0)).alias("found"), F.coalesce(F.sum("ledger"), F.lit(0)).alias("ledger")
+    ).collect()[0]
     return {
         "files_found": int(counts["found"]),
-        "files_processed_before": int(ledger.count()),
+        "files_processed_before": int(counts["ledger"]),
         "files_new": len(statuses),
         "files_loaded": sum(1 for _, s, _ in statuses if s == LOADED),
         "feed_rows_loaded": sum(n for _, s, n in statuses if s == LOADED),
