@@ -1,12 +1,11 @@
-"""Connected components of the item substitution graph.
-
-Items are linked when a line's item was replaced by another item.  Groups
-are found by iterated minimum-label propagation with pointer jumping: each
-round every item takes the smallest label among itself and its neighbours,
-then the label of that label.  A round is a few joins and aggregates over
-edges and labels, distributed like any other; the number of rounds grows
-with the logarithm of the longest chain, and each round's labels are
-checkpointed so lineage stays short however many rounds run.
+"""Connected components, and the groups of items that replace each other.
+
+Components come from alternating two steps on the edges until nothing changes:
+every node first hands its larger neighbours to the smallest node it knows, then
+its smaller ones.  Long chains fold together quickly, in whatever order their
+nodes are numbered, and in the end every edge leads to its component's smallest
+node.  A step is one aggregate and one join over the edges, and each round is
+checkpointed, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -26,42 +25,34 @@ def substitution_edges(lines: DataFrame) -> DataFrame:
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node id of the node's component."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = checkpointed(both)
-    labels = checkpointed(
-        both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed(
-            "src", "node"
-        )
-    )
-    for _ in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("label"))
-            .withColumnRenamed("dst", "node")
-        )
-        merged = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(F.col("m.node").alias("node"), F.least("m.label", F.coalesce("p.label", "m.label")).alias("label"))
-        )
-        jumped = checkpointed(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"substitution groups did not converge in {max_rounds} rounds")
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    larger = both.where("b > a").join(smallest, "a")
+    return larger.select(F.col("low").alias("a"), "b").distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these neighbours."""
+    smallest = edges.groupBy("b").agg(F.min("a").alias("low"))
+    others = edges.join(smallest, "b").where("a != low").select(F.col("low").alias("a"), F.col("a").alias("b"))
+    return others.unionByName(smallest.select(F.col("low").alias("a"), "b")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of the edges ``a < b``; label is its component's smallest node."""
+
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    edges = checkpointed(edges.select("a", "b").distinct())
+    before, now = None, state(edges)
+    while now != before:
+        edges = checkpointed(_link_smaller(_link_larger(edges)))
+        before, now = now, state(edges)
+    nodes = edges.select(F.col("b").alias("node"), F.col("a").alias("label"))
+    return nodes.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct())
 
 
 def substitution_groups(lines: DataFrame) -> DataFrame:
