@@ -20,12 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-#: Words, pieces and fragments that a worker remembers of each; it starts afresh beyond that.
-CACHE_ENTRIES = 300_000
+#: Words, pieces and fragments that a worker remembers of each, and again as many that it used before.
+CACHE_ENTRIES = 120_000
 
 #: Words of printable ASCII and Western European letters, whose lower case and split are known without the tokenizer.
 PLAIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -36,16 +36,23 @@ BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0
 
 
 class Remembered(dict):
-    """A dictionary that computes missing entries and never holds more than a set number."""
+    """A dictionary that computes missing entries and forgets those that were not used for long.
+
+    It holds at most ``limit`` recent entries; as many older ones wait aside and return when used.
+    """
 
     def __init__(self, compute: Callable, limit: int = CACHE_ENTRIES):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value
 
 
@@ -102,7 +109,11 @@ class BoundaryEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The text's token ids."""
-        return b"".join(map(self.words.__getitem__, (text or "").encode().split()))
+        return self.encode_bytes((text or "").encode())
+
+    def encode_bytes(self, text: bytes) -> bytes:
+        """The token ids of a text in UTF-8."""
+        return b"".join(map(self.words.__getitem__, text.split()))
 
     def decode(self, ids: bytes) -> bytes:
         """The decoded text in UTF-8: the vocabulary's tokens, separated by spaces."""
@@ -121,19 +132,6 @@ def shared_definition(spark: SparkSession, tokenizer_file: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoded(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """The text's token ids as an array of int."""
-    definition = shared_definition(spark, tokenizer_file)
-
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(definition.value)
-        for texts in batches:
-            yield pd.Series([np.frombuffer(own.encode(t), dtype="<i4") for t in texts], dtype=object)
-
-    return ids(text)
-
-
 def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """All rows of ``docs`` with a struct ``bpe``: ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 

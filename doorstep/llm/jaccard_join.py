@@ -8,10 +8,12 @@ only one of them enters the join.
 1. Grams are counted in a table of fixed size, which gives the order.
 2. Each document gets its set's size and fingerprint, its group and its prefix.
    The prefixes are listed gram by gram, three numbers for each group.
-3. Within a gram, each group is compared with the first one, not with all
-   others.  Links that hold are joined into components.
+3. Within a gram, each group is compared with one of them, not with all others:
+   the one with the fewest rarer grams, which is closest to what copies share.
+   Links that hold are joined into components.
 4. Groups that share a gram but are still in different components are compared
-   pair by pair, unless sizes or positions rule a link out.  With that every pair
+   pair by pair, unless sizes or positions rule a link out; of grams that list the
+   same groups the rarest one will do.  With that every pair
    that could link has either been compared or is connected already.
 5. Candidate groups are expanded into their distinct sets.  Two sets share at most
    what their histograms share, which settles most pairs; the others are compared
@@ -38,9 +40,9 @@ from doorstep.operators.components import connected_components
 from doorstep.session import checkpointed, written
 
 #: Counters of the table that orders grams; a task returns at most this many.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 #: Counters that travel in one row.
-SLICE = 1 << 12
+SLICE = 1 << 14
 #: Parts of a set's histogram, of one byte each.
 PARTS = 256
 #: Groups that a task remembers to have listed.
@@ -105,7 +107,7 @@ def signatures(docs: DataFrame, counts: np.ndarray, size: int, percent: int) ->
 
     A task gives the prefix of a group once; later rows of the group have an empty one.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(counts, 1)).astype(np.int8))
+    levels = docs.sparkSession.sparkContext.broadcast((2 * np.log2(np.maximum(counts, 1))).astype(np.int8))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed: set[int] = set()
@@ -150,10 +152,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _could_link(percent: int) -> Column:
-    """Whether sizes, and the places of a shared gram in both orders, leave room for a link."""
-    after = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
-    shared = F.least("x.place", "y.place") + after
-    return (100 + percent) * shared >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    """Whether enough grams are left from a shared gram on, in both orders, for a link.
+
+    Every pair that links passes at the first gram that it shares.
+    """
+    left = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    return (100 + percent) * left >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -216,14 +220,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # Size and place share a column, which makes the corpus's largest shuffle a fifth smaller.
     postings = signed.select("group_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-    postings = postings.select("gram", "group_id", (F.shiftleft("n_shingles", 32) + F.col("place")).alias("spot"))
-    in_gram = Window.partitionBy("gram").orderBy("group_id", "spot")
+    postings = postings.select("gram", "group_id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("n_shingles")).alias("spot"))
+    in_gram = Window.partitionBy("gram").orderBy("spot", "group_id")
     first = [F.first(c).over(in_gram).alias(f"first_{c}") for c in ("group_id", "spot")]
     listed = postings.select("*", *first, F.lead("group_id").over(in_gram).alias("next"))
     spot = lambda name, prefix: F.struct(
         F.col(f"{prefix}group_id").alias("group_id"),
-        F.shiftright(f"{prefix}spot", 32).alias("n_shingles"),
-        F.col(f"{prefix}spot").bitwiseAND(0xFFFFFFFF).alias("place"),
+        F.col(f"{prefix}spot").bitwiseAND(0xFFFFFFFF).alias("n_shingles"),
+        F.shiftright(f"{prefix}spot", 32).alias("place"),
     ).alias(name)
     met = (F.col("group_id") != F.col("first_group_id")) | (F.col("next") != F.col("group_id"))
     shared = written(listed.where(met).select("gram", spot("x", ""), spot("y", "first_")), "postings")
@@ -238,7 +242,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # Grams whose groups are in one component by now have nothing left to compare.
     members = _labelled(sets, links).select("set_id", "group_id", "label")
     open_ = shared.select("gram", "x.*").join(members, "group_id")
-    split = open_.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    print_of = F.sum(F.xxhash64("set_id").cast("decimal(38,0)"))
+    split = open_.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"), print_of.alias("listed"), F.sum("place").alias("places"))
+    split = split.where("low < high").groupBy("low", "high", "listed").agg(F.min_by("gram", "places").alias("gram"))
     open_ = checkpointed(open_.join(split.select("gram"), "gram", "left_semi"))
     rest = open_.alias("x").join(open_.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.label") < F.col("y.label")))
     rest = rest.where(_could_link(percent)).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from doorstep.session import checkpointed
 
-#: Words of the table that goes to all tasks, and the length in bytes up to which they qualify: 4 MB at most.
-FREQUENT_WORDS, FREQUENT_BYTES = 65_536, 64
+#: A word goes to all tasks if it makes up this share of all tokens, so there are at most 400,000, and has at most so many bytes.
+FREQUENT_SHARE, FREQUENT_BYTES = 1 / 400_000, 64
 #: Distinct words that a task counts before it passes them on.
 COUNT_ENTRIES = 500_000
 #: How much the vocabulary's own scores weigh, in occurrences over all pieces.
@@ -149,7 +149,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs, pa.float64())], names=["word", "count", "model"])
 
     lexicon = checkpointed(words.mapInArrow(score, "word string, count long, model double"))
-    short = lexicon.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    short = lexicon.where((F.octet_length("word") <= FREQUENT_BYTES) & (F.col("count") > FREQUENT_SHARE * train_tokens)).collect()
     frequent = docs.sparkSession.sparkContext.broadcast({r.word.encode(): (base(r["count"]), r.model, r["count"] > 0) for r in short})
     end = (base(texts), path_sum(texts, shared.value.end), int(texts > 0))
 

@@ -10,6 +10,7 @@ that needs a few documents reads only their pages.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -18,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm.bpe import encoded
+from doorstep.llm.bpe import encoder, shared_definition
 from doorstep.llm.ordered_files import read_ordered, with_earlier_total
+from doorstep.llm.word_hashes import chunks
 
 #: Version 2 gives delta encoding beside dictionaries; sizes are in bytes.
 FILE_OPTIONS = {
@@ -38,11 +40,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     Every document ends with ``end_id``, so a null or empty text has one token.
     Documents without an id come first; repeated ones are all written.
     """
-    tokens = encoded(docs.sparkSession, F.col("text"), tokenizer_file)
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.select("doc_id", F.array_append(tokens, F.lit(end_id)).alias("tokens")).select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens"
-    ).write.options(**FILE_OPTIONS).parquet(path)
+    definition = shared_definition(docs.sparkSession, tokenizer_file)
+    end = struct.pack("<I", end_id)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(definition.value)
+        for batch in batches:
+            for first, part in chunks(batch.column(1).to_pylist()):
+                ids = [own.encode_bytes(text) + end for text in part]
+                sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(sizes), lists], names=["doc_id", "n_tokens", "tokens"])
+
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(encode, "doc_id long, n_tokens long, tokens array<int>").write.options(**FILE_OPTIONS).parquet(path)
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
