@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .withColumn("set_id", F.coalesce("any_id", -F.abs(F.shiftright("print_a", 1)) - 1))
     )
     sets = written(sets, "sets")
-    leads = sets.groupBy("group_id").agg(F.min("set_id").alias("lead"))
+    leads = sets.groupBy("group_id").agg(F.min("set_id").alias("lead"), (F.count(F.lit(1)) > 1).alias("mixed"))
 
     # Size and place share a column, which makes the corpus's largest shuffle a fifth smaller.
     postings = signed.select("group_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
@@ -236,12 +236,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = stars.select(F.col("x.group_id").alias("x"), F.col("y.group_id").alias("y")).distinct()
     stars = stars.join(leads.select(F.col("group_id").alias("x"), F.col("lead").alias("a")), "x")
     stars = stars.join(leads.select(F.col("group_id").alias("y"), F.col("lead").alias("b")), "y")
-    stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    # The sets of one group meet through the group itself, which stands for the grams that they share.
+    mixed = sets.join(leads.where("mixed"), "group_id").select("group_id", "n_shingles", "set_id", "lead")
+    inside = mixed.where("set_id != lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
+    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(inside)
+    stars = checkpointed(stars.distinct())
     links = checkpointed(_links(stars, sets, docs, size, percent))
 
     # Grams whose groups are in one component by now have nothing left to compare.
     members = _labelled(sets, links).select("set_id", "group_id", "label")
-    open_ = shared.select("gram", "x.*").join(members, "group_id")
+    groups = mixed.select(F.col("group_id").alias("gram"), "group_id", "n_shingles", F.lit(0).cast("long").alias("place")).distinct()
+    open_ = shared.select("gram", "x.*").unionByName(groups).join(members, "group_id")
     print_of = F.sum(F.xxhash64("set_id").cast("decimal(38,0)"))
     split = open_.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"), print_of.alias("listed"), F.sum("place").alias("places"))
     split = split.where("low < high").groupBy("low", "high", "listed").agg(F.min_by("gram", "places").alias("gram"))
