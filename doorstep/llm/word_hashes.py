@@ -98,7 +98,7 @@ def windows(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
     rolled = np.zeros(hashes.size, dtype=np.uint64)
     for k in range(size):
         shifted = np.zeros_like(rolled)
-        shifted[: hashes.size - k] = hashes[k:]
+        shifted[: max(0, hashes.size - k)] = hashes[k:]
         inside = place + k < counts[texts]
         rolled = rolled * _BASE + np.where(inside, shifted, np.uint64(0))
     return mix(rolled[keep]), texts[keep], place[keep]
