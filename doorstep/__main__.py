@@ -18,23 +18,29 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from doorstep.plans.load_job import committed_warehouse, run_load
+from doorstep.plans.load_job import KNOWN_ITEMS, committed_warehouse, run_load, stored_ledger
 from doorstep.plans.mart_job import build_items_mart, build_orders_mart, load_then_refresh
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.sources.feed import read_feed_files
 from doorstep.sources.inputs import LoadInputs, read_inputs
-from doorstep.sources.landing import is_loadable_name, list_landing_folder
+from doorstep.sources.landing import discover_new_files, is_loadable_name, list_landing_folder
 from doorstep.sources.warehouse_store import WarehouseStore
 from doorstep.streaming.stream_load import run_stream_load
 
 
-def _inputs(spark: SparkSession, args) -> LoadInputs:
+def _inputs(spark: SparkSession, args, store: WarehouseStore) -> LoadInputs:
+    """The input tables, with the landing folder's files as the feed; once items are on record, only new files."""
     inputs = read_inputs(spark, args.input)
     if not getattr(args, "landing", None):
         return inputs
     listing = list_landing_folder(spark, args.landing)
-    names = [r["path"] for r in listing.where(is_loadable_name("path")).select("path").collect()]
+    files = listing.where(is_loadable_name("path"))
+    if store.has(KNOWN_ITEMS):
+        new = discover_new_files(listing, stored_ledger(store, inputs)).select(F.col("file_name").alias("path"))
+        files = files.join(new, "path", "left_semi")
+    names = [r["path"] for r in files.select("path").collect()]
     paths = [f"{args.landing.rstrip('/')}/{n}" for n in names]
     feed = read_feed_files(spark, paths) if paths else inputs.feed.limit(0)
     return LoadInputs(feed, listing, inputs.ledger, inputs.payment_types, inputs.categories, inputs.catalog)
@@ -61,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"doorstep-{args.job}").getOrCreate()
     store = WarehouseStore(spark, args.warehouse)
     if args.job == "load":
-        inputs = _inputs(spark, args)
+        inputs = _inputs(spark, args, store)
         ensure_warehouse(store, inputs)
         result = run_load(spark, inputs, store, all_or_nothing=args.all_or_nothing)
         print(json.dumps({"commit": result.commit, "stats": result.stats, "statuses": result.statuses}))
@@ -71,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
         items = build_items_mart(store, warehouse).count()
         print(json.dumps({"orders_mart_rows": orders, "items_mart_rows": items}))
     elif args.job == "refresh":
-        rows = load_then_refresh(spark, _inputs(spark, args), store).count()
+        rows = load_then_refresh(spark, _inputs(spark, args, store), store).count()
         print(json.dumps({"orders_mart_rows": rows}))
     else:
         state = run_stream_load(

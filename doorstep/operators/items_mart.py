@@ -54,8 +54,9 @@ def item_line_enrichment(
 ) -> DataFrame:
     """Every line of a known order with day, city, store, item, category and value steps."""
     named = (
-        lines.select("order_id", replacement_id("item_replaced_id").alias("item_id"))
-        .where(F.col("item_id").isNotNull())
+        lines.select("order_id", F.col("item_id").alias("own_item_id"), replacement_id("item_replaced_id").alias("item_id"))
+        .where(F.col("item_id").isNotNull() & (F.col("item_id") != F.col("own_item_id")))
+        .select("order_id", "item_id")
         .distinct()
         .withColumn("named_as_replacement", F.lit(True))
     )

@@ -42,14 +42,15 @@ def known_items(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def validate_feed(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+def validate_feed(feed: DataFrame, catalog: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every raw feed row that breaks a warehouse constraint, with the rule.
 
     Rules: ``not_null:<column>`` for a required column that is NULL (NaN
     counts as NULL); ``store_city_missing`` when the store address has no
     ', '; ``replacement_unknown`` when the replacement id is 0 or names no
     item of the catalog or of a feed file sorting at or before the row's
-    file; ``id_out_of_range`` when an id does not fit 32 bits.  One row per
+    file (``known`` gives these where ``feed`` lacks earlier files);
+    ``id_out_of_range`` when an id does not fit 32 bits.  One row per
     distinct (source_file, order_id, item_id, driver_id, rule).
     """
     per_row = [F.when(_missing(c), F.lit(f"not_null:{c}")) for c in REQUIRED_FEED_COLUMNS]
@@ -65,7 +66,7 @@ def validate_feed(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     replaced = feed.where(F.col("item_replaced_id").isNotNull()).select(
         "source_file", *ids, F.col("item_replaced_id").cast("bigint").alias("item_replaced_id")
     )
-    known = known_items(feed, catalog).withColumnRenamed("item_id", "item_replaced_id")
+    known = (known_items(feed, catalog) if known is None else known).withColumnRenamed("item_id", "item_replaced_id")
     unknown = (
         replaced.join(known, "item_replaced_id", "left")
         .where(

@@ -9,6 +9,8 @@ drill, table setup) run their own load into their own folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,14 +102,14 @@ def table_row_counts(spark: SparkSession, store: WarehouseStore) -> DataFrame:
 
 
 def ensure_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the nine tables, the ledger and both marts empty (marts and ledger only if missing)."""
+    """Create the nine tables, the ledger and both marts empty (marts and ledger only if missing); rows of each."""
     store = WarehouseStore(spark, work_dir(spark, "ensure"))
-    ensure_warehouse(store, read_inputs(spark, source_dir))
-    return table_row_counts(spark, store).unionByName(
-        mart_job.mart_partition_counts(store).groupBy(F.col("mart").alias("table_name")).agg(
-            F.sum("rows").alias("rows")
-        )
-    )
+    ensure_warehouse(store)
+    marts = [
+        store.read_mart(name, schema).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+        for name, schema in mart_job.MARTS.items()
+    ]
+    return reduce(DataFrame.unionByName, marts, table_row_counts(spark, store))
 
 
 def orders_mart(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,32 +1,33 @@
--- Enriched order lines over the loaded warehouse (appended to
--- loaded_warehouse.sql).  Values are integers in units of 1e-13 (before:
--- quantity in thousandths x price in cents, scaled by 1e8; after each
--- discount: times the factor in ten-thousandths, scaled back by 1e4).
-, named AS (
-    SELECT DISTINCT order_id, item_replaced_id AS item_id
-    FROM w_order_to_item WHERE coalesce(item_replaced_id, 0) <> 0
-),
-enriched AS (
-    SELECT l.order_id, CAST(o.created_at AS DATE) AS created_date, coalesce(o.delivery_city, '') AS city,
-           o.store_id, s.store_name, s.store_address, c.item_category, i.item_id, i.item_title,
-           CASE WHEN n.item_id IS NOT NULL THEN 0 ELSE coalesce(l.item_quantity, 0) END AS gross_quantity,
-           coalesce(l.item_canceled_quantity, 0) AS canceled_quantity,
-           greatest(coalesce(l.item_quantity, 0) - coalesce(l.item_canceled_quantity, 0), 0) AS net_quantity,
-           coalesce(l.item_canceled_quantity, 0) > 0 AS has_cancellation,
-           CAST(greatest(coalesce(l.item_quantity, 0) - coalesce(l.item_canceled_quantity, 0), 0) * 1000 AS HUGEINT)
-             * CAST(coalesce(i.item_price, 0) * 100 AS HUGEINT) AS before_u5,
-           CAST((100 - coalesce(l.item_discount, 0)) * 100 AS HUGEINT) AS fd,
-           CAST((100 - coalesce(o.order_discount, 0)) * 100 AS HUGEINT) AS fo
-    FROM w_order_to_item l
-    JOIN w_orders o ON o.order_id = l.order_id
-    LEFT JOIN named n ON n.order_id = l.order_id AND n.item_id = l.item_id
-    LEFT JOIN w_store s ON s.store_id = o.store_id
-    LEFT JOIN w_items i ON i.item_id = l.item_id
-    LEFT JOIN w_item_category c ON c.item_category_id = i.item_category_id
+-- One row per order line with what the item reports need (appended to
+-- loaded_warehouse.sql).  Amounts are whole numbers of 1e-13: thousandths of a
+-- quantity, times cents, times two discount factors in ten-thousandths.
+, line_steps AS (
+    SELECT order_id, item_id,
+           coalesce(item_quantity, 0) AS ordered,
+           coalesce(item_canceled_quantity, 0) AS canceled,
+           CAST(10000 - 100 * coalesce(item_discount, 0) AS HUGEINT) AS line_factor,
+           EXISTS (
+               FROM w_order_to_item AS other
+               WHERE other.order_id = line.order_id
+                 AND other.item_replaced_id = line.item_id
+                 AND other.item_id <> line.item_id
+           ) AS replaces_another
+    FROM w_order_to_item AS line
 ),
 enriched_u AS (
-    SELECT *, before_u5 * CAST(100000000 AS HUGEINT) AS before_u,
-           before_u5 * fd * CAST(10000 AS HUGEINT) AS after_item_u,
-           before_u5 * fd * fo AS after_order_u
-    FROM enriched
+    SELECT order_id, CAST(created_at AS DATE) AS created_date, ifnull(delivery_city, '') AS city,
+           store_id, store_name, store_address, item_category, w_items.item_id, item_title,
+           if(replaces_another, 0, ordered) AS gross_quantity,
+           canceled AS canceled_quantity,
+           if(ordered > canceled, ordered - canceled, 0) AS net_quantity,
+           canceled > 0 AS has_cancellation,
+           CAST(1000 * net_quantity AS HUGEINT) * CAST(100 * ifnull(item_price, 0) AS HUGEINT) AS full_value,
+           full_value * 100000000 AS before_u,
+           full_value * line_factor * 10000 AS after_item_u,
+           full_value * line_factor * CAST(10000 - 100 * ifnull(order_discount, 0) AS HUGEINT) AS after_order_u
+    FROM line_steps
+    JOIN w_orders USING (order_id)
+    LEFT JOIN w_store USING (store_id)
+    LEFT JOIN w_items USING (item_id)
+    LEFT JOIN w_item_category USING (item_category_id)
 )

@@ -46,6 +46,8 @@ class Manifest:
     # block-partitioned table name -> {block number: folder}
     blocks: dict[str, dict[str, str]] = field(default_factory=dict)
     order_block: int = DEFAULT_ORDER_BLOCK
+    # "load" -> the last commit that loaded files; mart name -> the load that the mart reflects
+    marks: dict[str, int] = field(default_factory=dict)
 
 
 class WarehouseStore:
@@ -89,6 +91,7 @@ class WarehouseStore:
             body.get("info", {}),
             body.get("blocks", {}),
             body.get("order_block", DEFAULT_ORDER_BLOCK),
+            body.get("marks", {}),
         )
 
     def next_commit(self) -> int:
@@ -106,6 +109,7 @@ class WarehouseStore:
         partitions: dict[str, dict[str, str]] | None = None,
         info: dict | None = None,
         blocks: dict[str, dict[str, str]] | None = None,
+        marks: dict[str, int] | None = None,
     ) -> Manifest:
         """Publish new table folders on top of the current manifest, in one step.
 
@@ -121,7 +125,13 @@ class WarehouseStore:
         for name, written in (blocks or {}).items():
             merged_blocks.setdefault(name, {}).update(written)
         new = Manifest(
-            commit, {**current.tables, **(tables or {})}, merged_parts, info or {}, merged_blocks, current.order_block
+            commit,
+            {**current.tables, **(tables or {})},
+            merged_parts,
+            info or {},
+            merged_blocks,
+            current.order_block,
+            {**current.marks, **(marks or {})},
         )
         body = json.dumps(
             {
@@ -130,6 +140,7 @@ class WarehouseStore:
                 "info": new.info,
                 "blocks": new.blocks,
                 "order_block": new.order_block,
+                "marks": new.marks,
             }
         )
         self.spark.createDataFrame([(commit, body)], "commit long, body string").coalesce(1).write.mode(
