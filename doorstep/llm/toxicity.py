@@ -171,11 +171,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     tuning = np.arange(len(data)) % 5 == 4
     network = _train([t for t, out in zip(data, tuning) if not out], toxic[~tuning])
     names = sorted(rows["lang"].dropna().unique()) or [""]
-    words, counts = features(data)
-    spoken = np.repeat(rows["lang"].map({n: i for i, n in enumerate(names)}).fillna(-1).to_numpy(int), counts)
-    table = np.stack([np.bincount(words[spoken == i, 0], minlength=BUCKETS) + 0.5 for i in range(len(names))], axis=1)
+    spoken = rows["lang"].map({n: i for i, n in enumerate(names)}).fillna(-1).to_numpy(int)
+    table = np.full((BUCKETS, len(names)), 0.5)
+    parts = [(first, *features(part)) for first, part in chunks(rows["text"].tolist())]
+    for first, words, counts in parts:
+        own = np.repeat(spoken[first : first + len(counts)], counts)
+        for i in range(len(names)):
+            table[:, i] += np.bincount(words[own == i, 0], minlength=BUCKETS)
     model = ToxicityModel(network, np.log(table / table.sum(axis=0)), np.zeros(len(names)))
-    logits, guessed = network.logits(words, counts), model.language(words, counts)
+    logits = np.concatenate([network.logits(words, counts) for _, words, counts in parts])
+    guessed = np.concatenate([model.language(words, counts) for _, words, counts in parts])
     for i in range(len(names)):
         own = guessed == i
         fresh = own & tuning

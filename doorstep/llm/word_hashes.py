@@ -31,7 +31,7 @@ _tables: dict[str, np.ndarray] = {}
 
 
 def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    if _tables.get("up", _SPACES).size < count:
+    if not _tables or _tables["up"].size < count:
         size = max(count, CHUNK_BYTES + 1)
         _tables["up"], _tables["down"] = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
     return _tables["up"], _tables["down"]
