@@ -56,7 +56,7 @@ def ensure_warehouse(store: WarehouseStore, inputs: LoadInputs | None = None) ->
     """
     spark = store.spark
     manifest = store.manifest()
-    missing = [t for t in WAREHOUSE_TABLES + (PROCESSED_FILES,) if t.name not in manifest.tables]
+    missing = [t for t in WAREHOUSE_TABLES + (PROCESSED_FILES,) if t.name not in manifest.tables and t.name not in manifest.blocks]
     marts = [m for m in ("orders_mart", "items_mart") if m not in manifest.partitions]
     created = []
     if missing or marts:
