@@ -17,6 +17,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -73,8 +74,11 @@ class BoundaryEncoder:
         for token in model["vocab"]:
             body = token.removesuffix(self.end_mark) if self.end_mark else token
             self.joined.update(body[i : i + 2] for i in range(len(body) - 1))
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        self.last = self.tokenizer.model
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.packed = [struct.pack("<I", i) for i in range(size)]
         self.tokens = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
         self.words = Remembered(self._word)
         self.pieces = Remembered(self._piece)
@@ -82,21 +86,23 @@ class BoundaryEncoder:
 
     def _fragment(self, key: tuple[str, bool]) -> bytes:
         text, ends_word = key
-        ids = [t.id for t in (self.tokenizer.model if ends_word else self.inner).tokenize(text)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        tokens = (self.last if ends_word else self.inner).tokenize(text)
+        return b"".join([self.packed[t.id] for t in tokens])
 
     def _piece(self, piece: str) -> bytes:
+        if self.joined.issuperset(map(add, piece, piece[1:])):
+            return self._fragment((piece, True))
         out, start, joined = [], 0, self.joined
         for cut in range(1, len(piece)):
             if piece[cut - 1 : cut + 1] not in joined:
                 out.append(self.fragments[piece[start:cut], False])
                 start = cut
-        out.append(self._fragment((piece[start:], True)) if start == 0 else self.fragments[piece[start:], True])
+        out.append(self.fragments[piece[start:], True])
         return b"".join(out)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if any(s in text for s in self.special):
+        if self.special.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         if PLAIN_WORD.fullmatch(text):
@@ -105,7 +111,8 @@ class BoundaryEncoder:
                 pieces = [p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in pieces]
         else:
             pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        # The word itself will be remembered, so a piece that is all of it need not be.
+        return self._piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str | None) -> bytes:
         """The text's token ids."""
