@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.key_filter import KeyFilter
-from doorstep.llm.word_hashes import Words, chunks, windows, word_hashes
+from doorstep.llm.word_hashes import Words, chunks, texts_of, windows, word_hashes
 from doorstep.session import checkpointed
 
 #: Words in a window, and how many of them have to be plain words.
@@ -90,7 +90,7 @@ def template_windows(rows: DataFrame, known: KeyFilter | None = None) -> DataFra
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in chunks(batch.column(1).to_pylist()):
+            for first, part in chunks(texts_of(batch.column(1))):
                 words, slots, counts = templates(part)
                 hashes, owners, places = windows(words, counts, WINDOW)
                 starts = (np.cumsum(counts) - counts)[owners] + places

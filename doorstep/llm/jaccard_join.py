@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.key_filter import KeyFilter
-from doorstep.llm.word_hashes import chunks, mix, windows, word_hashes
+from doorstep.llm.word_hashes import chunks, mix, texts_of, windows, word_hashes
 from doorstep.operators.components import connected_components
 from doorstep.session import checkpointed, written
 
@@ -65,8 +65,8 @@ def gram_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for _, part in chunks(batch.column(0).to_pylist()):
-                total += np.bincount(_counter(_grams(part, size)[0]), minlength=COUNTERS)
+            for _, part in chunks(texts_of(batch.column(0))):
+                np.add.at(total, _counter(_grams(part, size)[0]), 1)
         yield packed(total)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +112,7 @@ def signatures(docs: DataFrame, counts: np.ndarray, size: int, percent: int) ->
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed: set[int] = set()
         for batch in batches:
-            for first, part in chunks(batch.column(2).to_pylist()):
+            for first, part in chunks(texts_of(batch.column(2))):
                 grams, owners = _distinct(*_grams(part, size), levels.value)
                 sizes = np.bincount(owners, minlength=len(part))
                 starts = np.cumsum(sizes) - sizes

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.bpe import encoder, shared_definition
 from doorstep.llm.ordered_files import read_ordered, with_earlier_total
-from doorstep.llm.word_hashes import chunks
+from doorstep.llm.word_hashes import chunks, texts_of
 
 #: Version 2 gives delta encoding beside dictionaries; sizes are in bytes.
 FILE_OPTIONS = {
@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition.value)
         for batch in batches:
-            for first, part in chunks(batch.column(1).to_pylist()):
+            for first, part in chunks(texts_of(batch.column(1))):
                 ids = [own.encode_bytes(text) + end for text in part]
                 sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))

@@ -7,12 +7,15 @@ cost per character does not depend on the number of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
-#: Bytes of text hashed at once; bounds the arrays below to about 100 MB.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text hashed at once; bounds the arrays below to about 25 MB.
+CHUNK_BYTES = 1 << 18
+#: Texts taken out of an Arrow column at once.
+TEXTS_AT_ONCE = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -44,7 +47,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: Sequence[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def texts_of(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column, few of them in memory at a time."""
+    for i in range(0, len(column), TEXTS_AT_ONCE):
+        yield from column.slice(i, TEXTS_AT_ONCE).to_pylist()
+
+
+def chunks(texts: Iterable[str | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Slices of ``texts`` as UTF-8 of about ``limit`` bytes, with the index of their first text.
 
     A text is never cut: one longer than the limit forms a slice of its own.
