@@ -102,16 +102,14 @@ def repeat_buyers(orders: DataFrame) -> DataFrame:
 def buyer_cohorts(orders: DataFrame) -> DataFrame:
     """Buyers and orders by month of first order (cohort) and month of activity.
 
-    The cohort is one row per buyer, joined back to the orders: a buyer with
-    very many orders is a skewed join key, which adaptive execution splits,
-    rather than a window partition that would gather the buyer in one task.
+    Orders are first reduced to one row per buyer and month, so the window over
+    a buyer holds no more rows than there are months.
     """
-    monthly = orders.select("user_id", first_of_month(to_day("created_at")).alias("activity_month"))
-    cohort = monthly.groupBy("user_id").agg(F.min("activity_month").alias("cohort_month"))
     per_buyer = (
-        monthly.join(cohort, "user_id")
-        .groupBy("cohort_month", "activity_month", "user_id")
+        orders.where("user_id is not null")
+        .groupBy("user_id", first_of_month(to_day("created_at")).alias("activity_month"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("user_id")))
     )
     counts = per_buyer.groupBy("cohort_month", "activity_month").agg(
         F.count(F.lit(1)).alias("buyers"), F.sum("n").cast("bigint").alias("orders")
@@ -372,27 +370,23 @@ def conflicting_versions(loaded: DataFrame) -> DataFrame:
     """Per table: keys, keys with two or more versions, and keys with two versions in one file.
 
     A version is a distinct tuple of the table's non-key columns; exact
-    repeats are one version.  Versions per key and per (key, file) are
-    counted by two exact aggregates joined on the key.
+    repeats are one version.  A key has several where its least and greatest
+    differ, so one aggregate per file and one over the files will do.
     """
     parts = []
     for name, key, values in TABLE_VERSIONS:
-        rows = loaded.select(*key, "source_file", *values)
-        per_key = rows.select(*key, *values).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))
-        per_file = (
-            rows.distinct()
-            .groupBy(*key, "source_file")
-            .agg(F.count(F.lit(1)).alias("in_file"))
-            .groupBy(*key)
-            .agg(F.max("in_file").alias("max_in_file"))
+        version = F.struct(*values)
+        per_file = loaded.groupBy(*key, "source_file").agg(F.min(version).alias("low"), F.max(version).alias("high"))
+        per_key = per_file.where(" and ".join(f"{k} is not null" for k in key)).groupBy(*key).agg(
+            (F.min("low") != F.max("high")).alias("conflicting"),
+            F.max(F.col("low") != F.col("high")).alias("in_one_file"),
         )
-        joined = per_key.join(per_file, list(key))
         parts.append(
-            joined.agg(
+            per_key.agg(
                 F.lit(name).alias("table_name"),
                 F.count(F.lit(1)).alias("keys"),
-                F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
-                F.count_if(F.col("max_in_file") > 1).alias("conflicting_in_one_file"),
+                F.count_if("conflicting").alias("conflicting_keys"),
+                F.count_if("in_one_file").alias("conflicting_in_one_file"),
             )
         )
     out = parts[0]

@@ -169,84 +169,38 @@ def check_primary_key_specs(tables: dict[str, DataFrame], specs: Iterable[TableS
     return check_primary_key(tables, {s.name: s.key for s in specs})
 
 
-# Feed references as (reference name, child column, parent set).
-FEED_REFERENCES = (
-    ("orders.user_id", "user_id", "users"),
-    ("orders.store_id", "store_id", "store"),
-    ("orders.payment_type_id", "payment_type", "payment_type"),
-    ("items.item_category_id", "item_category", "item_category"),
-    ("order_to_item.order_id", "order_id", "orders"),
-    ("order_to_item.item_id", "item_id", "items"),
-    ("order_to_item.item_replaced_id", "item_replaced_id", "items"),
-    ("delivery.driver_id", "driver_id", "driver"),
-    ("delivery.order_id", "order_id", "orders"),
+#: References that every feed row meets itself, because it carries the parent's key too.
+MET_BY_THE_ROW = (
+    "orders.user_id",
+    "orders.store_id",
+    "orders.payment_type_id",
+    "items.item_category_id",
+    "order_to_item.order_id",
+    "delivery.driver_id",
+    "delivery.order_id",
 )
 
 
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")
-
-
-def check_foreign_key(
-    typed_feed: DataFrame, catalog: DataFrame, payment_types: DataFrame, categories: DataFrame
-) -> DataFrame:
+def check_foreign_key(typed_feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Feed rows whose reference has no parent, for the nine warehouse references.
 
-    Parents are the given tables plus every feed row.  A NULL child passes;
-    a replacement id of 0 is an orphan.  One pass over the feed turns every
-    row into its (reference, parent, value) pairs, counted per distinct value;
-    another pass collects the distinct parent keys; one left join on
-    (parent, value) then finds the orphans.  Values are compared as text so
-    ids and labels share one join.
+    Parents are the given tables plus every feed row, so only the two item
+    references can fail: item 0 is no parent, and a replacement can name an item
+    that neither the catalog nor any row carries.  A NULL child passes.
     """
-    children = (
-        typed_feed.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(ref).alias("reference"), F.lit(parent).alias("parent"), _text(child).alias("v"))
-                        for ref, child, parent in FEED_REFERENCES
-                    ]
-                )
-            ).alias("c")
-        )
-        .select("c.*")
-        .where(F.col("v").isNotNull())
-        .groupBy("reference", "parent", "v")
-        .count()
-    )
-    feed_parents = typed_feed.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("users").alias("parent"), _text("user_id").alias("v")),
-                F.struct(F.lit("store").alias("parent"), _text("store_id").alias("v")),
-                F.struct(F.lit("driver").alias("parent"), _text("driver_id").alias("v")),
-                F.struct(F.lit("orders").alias("parent"), _text("order_id").alias("v")),
-                F.struct(F.lit("items").alias("parent"), _text("item_id").alias("v")),
-                F.struct(F.lit("payment_type").alias("parent"), _text("payment_type").alias("v")),
-                F.struct(F.lit("item_category").alias("parent"), _text("item_category").alias("v")),
-            )
-        ).alias("p")
-    ).select("p.*")
-    given = (
-        catalog.select(F.lit("items").alias("parent"), _text("item_id").alias("v"))
-        .unionByName(payment_types.select(F.lit("payment_type").alias("parent"), _text("payment_type").alias("v")))
-        .unionByName(categories.select(F.lit("item_category").alias("parent"), _text("item_category").alias("v")))
-    )
-    parents = (
-        feed_parents.unionByName(given)
-        .where(F.col("v").isNotNull() & ~((F.col("parent") == "items") & (F.col("v") == "0")))
-        .distinct()
-        .withColumn("found", F.lit(True))
-    )
-    orphans = (
-        children.join(parents, ["parent", "v"], "left")
-        .groupBy("reference")
-        .agg(F.sum(F.when(F.col("found").isNull(), F.col("count")).otherwise(0)).cast("bigint").alias("orphan_rows"))
-    )
-    names = typed_feed.sparkSession.createDataFrame([(r,) for r, _, _ in FEED_REFERENCES], "reference string")
-    return names.join(orphans, "reference", "left").select(
-        "reference", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows")
+    feed_items = typed_feed.groupBy(F.col("item_id").cast("long").alias("item_id")).count()
+    items = feed_items.select("item_id").unionByName(catalog.select(F.col("item_id").cast("long").alias("item_id")))
+    replaced = typed_feed.groupBy(F.col("item_replaced_id").cast("long").alias("item_id")).count()
+    lost = replaced.where("item_id is not null").join(items.where("item_id != 0").distinct(), "item_id", "left_anti")
+
+    def orphans(reference: str, rows: DataFrame) -> DataFrame:
+        total = F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")
+        return rows.agg(total.alias("orphan_rows")).select(F.lit(reference).alias("reference"), "orphan_rows")
+
+    met = typed_feed.sparkSession.createDataFrame([(r, 0) for r in MET_BY_THE_ROW], "reference string, orphan_rows bigint")
+    return (
+        met.unionByName(orphans("order_to_item.item_id", feed_items.where("item_id = 0")))
+        .unionByName(orphans("order_to_item.item_replaced_id", lost))
     )
 
 

@@ -227,7 +227,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = read_inputs(spark, source_dir)
-    return quality.check_foreign_key(type_feed(inputs.feed), inputs.catalog, inputs.payment_types, inputs.categories)
+    return quality.check_foreign_key(type_feed(inputs.feed), inputs.catalog)
 
 
 def nan_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
