@@ -3,7 +3,8 @@
 Patterns alone report assignments, access key ids and long hex strings.  Runs of
 base64 or hex are also decoded, and reported only when the bytes parse: a DER
 private key whose nested lengths fit exactly, an OpenSSH private key with its
-length-prefixed fields, or a signed token whose header names an algorithm.
+length-prefixed fields, or a signed token whose header names an algorithm.  A key
+ends by its own length, whatever text follows it.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 of either alphabet, also wrapped over lines; 40 characters hold the shortest key worth parsing.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Characters of the shortest key worth parsing.
+SHORTEST = 40
+#: Base64 of either alphabet, also wrapped over lines, up to a boundary line of PEM.
+BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={{0,2}}")
 ANY_HEX = re.compile(r"[0-9a-fA-F]{64,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 
@@ -63,16 +66,24 @@ def is_der_private_key(data: bytes) -> bool:
     return version_fits and (tags == [0x02] * 9 or tags[1:3] in ([0x30, 0x04], [0x04, 0xA0], [0x04, 0xA1]))
 
 
-def is_openssh_private_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH private key: its magic, then fields whose lengths fit."""
+def openssh_key_size(data: bytes) -> int:
+    """Size of the OpenSSH private key that the bytes begin with: its magic, then fields whose lengths fit; 0 if there is none."""
     at = len(b"openssh-key-v1\0")
     if data[:at] != b"openssh-key-v1\0":
-        return False
+        return 0
     for _ in range(3):
         if at + 4 > len(data):
-            return False
+            return 0
         at += 4 + int.from_bytes(data[at : at + 4])
-    return at + 4 <= len(data)
+    if at + 4 > len(data):
+        return 0
+    keys, at = int.from_bytes(data[at : at + 4]), at + 4
+    # The public keys, and one field with all private ones; a key that was cut off takes all bytes.
+    for _ in range(keys + 1):
+        if at + 4 > len(data):
+            return len(data)
+        at += 4 + int.from_bytes(data[at : at + 4])
+    return min(at, len(data))
 
 
 def _from_base64(text: str) -> bytes:
@@ -96,16 +107,48 @@ def pattern_spans(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _key_at(symbols: str, at: int) -> tuple[str, int] | None:
+    """Kind and end of the private key whose base64 begins at ``at``."""
+    if len(symbols) - at < SHORTEST:
+        return None
+    kind, size = "der_key", 0
+    if symbols[at] == "M":  # the tag of a DER sequence
+        outer = _der_item(_from_base64(symbols[at : at + 8]), 0, 1 << 33)
+        if outer and is_der_private_key(_from_base64(symbols[at : at - (-outer[2] * 4 // 3)])[: outer[2]]):
+            size = outer[2]
+    elif symbols.startswith("b3BlbnNzaC1rZXktdjEA", at):
+        kind, size = "ssh_key", openssh_key_size(_from_base64(symbols[at:]))
+    if not size:
+        return None
+    end = at - (-size * 4 // 3)
+    return kind, len(symbols) if not symbols[end:].strip("=") else end
+
+
+def _base64_keys(text: str) -> Iterator[Span]:
+    """Private keys in base64; lines of other text may stand before and after them."""
+    for run in BASE64.finditer(text):
+        lines, count = [], 0
+        for line in re.finditer(r"\S+", run[0]):
+            lines.append((count, run.start() + line.start()))
+            count += len(line[0])
+        symbols, done = "".join(run[0].split()), 0
+        for at, start in lines:
+            if at >= done and (key := _key_at(symbols, at)):
+                kind, done = key
+                yield kind, start, max(begin + done - first for first, begin in lines if first < done)
+
+
 def structured_spans(text: str) -> list[Span]:
     """Encoded private keys and signed tokens that parse."""
     spans = [("signed_token", *m.span()) for m in SIGNED.finditer(text) if _is_signed_token(m[1])]
-    decoded = [(m, _from_base64(m[0])) for m in BASE64.finditer(text)]
-    decoded += [(m, bytes.fromhex(m[0][: len(m[0]) // 2 * 2])) for m in ANY_HEX.finditer(text)]
-    for match, data in decoded:
-        if is_der_private_key(data):
-            spans.append(("der_key", *match.span()))
-        elif is_openssh_private_key(data):
-            spans.append(("ssh_key", *match.span()))
+    spans += _base64_keys(text)
+    for match in ANY_HEX.finditer(text):
+        data = bytes.fromhex(match[0][: len(match[0]) // 2 * 2])
+        outer = _der_item(data, 0, len(data))
+        if outer and is_der_private_key(data[: outer[2]]):
+            spans.append(("der_key", match.start(), match.start() + 2 * outer[2]))
+        elif size := openssh_key_size(data):
+            spans.append(("ssh_key", match.start(), match.start() + 2 * size))
     return spans
 
 

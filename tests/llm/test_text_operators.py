@@ -96,6 +96,26 @@ def test_structure_confirms_encoded_secrets():
     assert secrets.pattern_spans("password: token: ABCDEFGHIJKLMNOP") == []
 
 
+# Made-up keys: frames of the right structure around repeated bytes; their base64 needs no padding.
+ED25519 = b"\x30\x2e\x02\x01\x00\x30\x05\x06\x03\x2b\x65\x70\x04\x22\x04\x20" + b"\x07" * 32
+P256 = b"\x30\x81\x87\x02\x01\x00\x30\x13" + b"\x06" * 19 + b"\x04\x6d" + b"\x09" * 109
+OPENSSH = b"openssh-key-v1\0" + b"\0\0\0\x04none" * 2 + b"\0\0\0\0" + b"\0\0\0\x01" + b"\0\0\0\x20" + b"k" * 32 + b"\0\0\0\x29" + b"s" * 41
+
+
+@pytest.mark.parametrize(("kind", "key"), [("der_key", ED25519), ("der_key", P256), ("ssh_key", OPENSSH)])
+def test_unpadded_keys_end_by_their_own_length(kind, key):
+    encoded = base64.b64encode(key).decode()
+    assert not encoded.endswith("=")
+    wrapped = "\n".join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+    begin, end = "-----BEGIN PRIVATE KEY-----\n", "\n-----END PRIVATE KEY-----"
+    for before, after in ((begin, end), ("", "\nThen text"), ("", ""), ("a" * 50 + "\n", "\nword")):
+        spans = secrets.structured_spans(before + wrapped + after)
+        assert spans == [(kind, len(before), len(before) + len(wrapped))]
+    assert secrets.redact(begin + wrapped + end) == f"{begin}[secret]{end}"
+    assert len(secrets.structured_spans(f"{wrapped}\n{wrapped}")) == 2
+    assert secrets.structured_spans(key.hex() + "ab") == [(kind, 0, 2 * len(key))]
+
+
 def test_scan_covers_every_row(docs):
     rows = secrets.scan_secrets(docs).select("doc_id", "secrets.*").collect()
     assert len(rows) == len(TEXTS) + 2
