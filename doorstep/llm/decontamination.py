@@ -7,14 +7,16 @@ of the item must stand for one value of the document throughout; a different
 but consistent value marks a re-parameterised question.  Short quotes stay
 below the coverage that makes a leak.
 
-Null and empty texts match nothing, and neither do items with fewer words than a
-window or with mostly placeholders.  Rows without an id are left out; rows that
+Items with fewer words than a window, or with mostly placeholders, are found as a
+whole, with the values they have.
+
+Null and empty texts match nothing.  Rows without an id are left out; rows that
 repeat an id count as one document, and repeated items as one item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.key_filter import KeyFilter
-from doorstep.llm.word_hashes import Words, chunks, texts_of, windows, word_hashes
+from doorstep.llm.word_hashes import Words, chunks, run_hashes, texts_of, windows, word_hashes
 from doorstep.session import checkpointed
 
 #: Words in a window, and how many of them have to be plain words.
@@ -82,29 +84,60 @@ def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.select([number, unit, name], [NUMBER, UNIT, NAME], hashes), np.where(slot, hashes, np.uint64(0)), words.counts
 
 
-SCHEMA = "id long, window long, place long, slots array<long>"
+#: ``size`` is the number of words; ``slots`` is null for a whole text with its own values.
+SCHEMA = pa.schema({"id": pa.int64(), "window": pa.int64(), "place": pa.int64(), "size": pa.int64(), "slots": pa.list_(pa.int64())})
+
 
+def template_windows(rows: DataFrame, known: KeyFilter | None = None, sizes: Sequence[int] = ()) -> DataFrame:
+    """Every window of the template of each text (columns ``id``, ``text``), and the whole text where it has none.
 
-def template_windows(rows: DataFrame, known: KeyFilter | None = None) -> DataFrame:
-    """Every window of the template of each text (columns ``id``, ``text``), or those that ``known`` may hold."""
+    With ``known``, only windows that it may hold, and instead of whole texts the
+    first of each equal runs of ``sizes`` words.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in chunks(texts_of(batch.column(1))):
                 words, slots, counts = templates(part)
+                ids, texts_end = batch.column(0).slice(first, len(part)), np.cumsum(counts)
+
+                def found(owners: np.ndarray, hashes: np.ndarray, places: np.ndarray, size: np.ndarray, lists: pa.Array) -> pa.RecordBatch:
+                    columns = [ids.take(pa.array(owners)), *(pa.array(c.astype(np.int64, copy=False)) for c in (hashes.view(np.int64), places, size)), lists]
+                    return pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
+
                 hashes, owners, places = windows(words, counts, WINDOW)
-                starts = (np.cumsum(counts) - counts)[owners] + places
+                starts = (texts_end - counts)[owners] + places
                 filled = np.concatenate(([0], np.cumsum(slots > 0)))
                 ends = np.minimum(starts + WINDOW, words.size)
                 keep = (counts[owners] >= WINDOW) & (filled[ends] - filled[starts] <= WINDOW - PLAIN_WORDS)
+                usable = np.bincount(owners[keep], minlength=len(part)) > 0
                 if known is not None:
                     keep &= known.may_hold(hashes)
                 values = slots[starts[keep][:, None] + np.arange(WINDOW)].view(np.int64) if keep.any() else np.zeros((0, WINDOW), np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * WINDOW, pa.int32()), pa.array(values.ravel()))
-                ids = batch.column(0).slice(first, len(part)).take(pa.array(owners[keep]))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes[keep].view(np.int64)), pa.array(places[keep]), lists], names=["id", "window", "place", "slots"])
-
-    return rows.where(F.col("id").isNotNull()).mapInArrow(find, SCHEMA)
+                yield found(owners[keep], hashes[keep], places[keep], np.full(len(values), WINDOW), lists)
+
+                own = np.where(slots > 0, slots, words)
+                if known is None:
+                    whole = np.flatnonzero(~usable & (counts > 0))
+                    hashes = run_hashes(own, (texts_end - counts)[whole], texts_end[whole])
+                    yield found(whole, hashes, np.zeros(whole.size), counts[whole], pa.nulls(whole.size, SCHEMA.field("slots").type))
+                owners = np.repeat(np.arange(len(part)), counts)
+                for size in sizes:
+                    starts = np.flatnonzero(np.arange(own.size) + size <= texts_end[owners])
+                    hashes = run_hashes(own, starts, starts + size)
+                    held = known.may_hold(hashes)
+                    starts, hashes = starts[held], hashes[held]
+                    # Sorted by text, hash and place, the first of equals leads.
+                    order = np.lexsort((starts, hashes, owners[starts]))
+                    starts, hashes = starts[order], hashes[order]
+                    leads = np.ones(starts.size, dtype=bool)
+                    leads[1:] = (hashes[1:] != hashes[:-1]) | (owners[starts[1:]] != owners[starts[:-1]])
+                    starts, hashes = starts[leads], hashes[leads]
+                    places = starts - (texts_end - counts)[owners[starts]]
+                    yield found(owners[starts], hashes, places, np.full(starts.size, size), pa.nulls(starts.size, SCHEMA.field("slots").type))
+
+    return rows.where(F.col("id").isNotNull()).mapInArrow(find, "id long, window long, place long, size long, slots array<long>")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -115,9 +148,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     they begin in the document, and ``reparameterised`` tells whether a value differs.
     """
     items = checkpointed(template_windows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text")).distinct())
-    found = template_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), KeyFilter(items, "window"))
-    met = found.alias("d").join(items.alias("i"), F.col("d.window") == F.col("i.window"))
-    pairs = F.filter(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")), lambda p: p["item"] != 0)
+    sizes = sorted(r["size"] for r in items.where("slots is null").select("size").distinct().collect())
+    found = template_windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), KeyFilter(items, "window"), sizes)
+    met = found.alias("d").join(items.alias("i"), (F.col("d.window") == F.col("i.window")) & (F.col("d.size") == F.col("i.size")))
+    none = F.array().cast("array<long>")
+    slots = [F.coalesce(F.col(f"{side}.slots"), none) for side in "id"]
+    pairs = F.filter(F.arrays_zip(slots[0].alias("item"), slots[1].alias("doc")), lambda p: p["item"] != 0)
     runs = (
         met.select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.place").alias("at"), F.col("i.place").alias("place"), pairs.alias("values"))
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))

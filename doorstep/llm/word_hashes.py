@@ -111,3 +111,11 @@ def windows(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
         inside = place + k < counts[texts]
         rolled = rolled * _BASE + np.where(inside, shifted, np.uint64(0))
     return mix(rolled[keep]), texts[keep], place[keep]
+
+
+def run_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run of words; the cost does not depend on how long the runs are."""
+    up, down = _power_tables(hashes.size + 1)
+    sums = np.zeros(hashes.size + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: hashes.size], out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * down[begins])

@@ -65,6 +65,19 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert decontamination.benchmark_leaks(spark.createDataFrame(docs, SCHEMA), benchmark.limit(0)).count() == 0
 
 
+def test_items_without_a_window_are_found_as_a_whole(spark):
+    items = {1: "What is the capital of France?", 2: "Add 12, 30, 42, 7, 8, 15, 9 and 10.", 3: "Anna Bert Carl Dora Emil Fred Gina Hans Ida"}
+    docs = [(i, f"He asked: {text} Then {text} And more.") for i, text in items.items()]
+    docs += [(4, "What is the capital of Spain?"), (5, items[2].replace("42", "43")), (6, "France?"), (7, items[1])]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.coverage, r.first_word, r.reparameterised) for r in found.collect()} == {
+        (1, 1, 1.0, 2, False),
+        (2, 2, 1.0, 2, False),
+        (3, 3, 1.0, 2, False),
+        (7, 1, 1.0, 0, False),
+    }
+
+
 def test_document_probability(spark):
     texts = [(i, " ".join(random.Random(i).choices(["the", "cat", "Sat", "on", "mats", "über"], k=30))) for i in range(40)]
     texts += [(40, None), (41, "the unseenword ☃"), (42, "the unseenword ☃")]
