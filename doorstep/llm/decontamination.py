@@ -1,8 +1,9 @@
 """Benchmark questions inside documents, also when numbers, names or units were replaced.
 
 Words are reduced to a template first: numbers, units after a number, and
-capitalised words inside a sentence become typed placeholders.  Windows of the
-template are joined by hash.  Where a document runs along an item, every value
+capitalised words become typed placeholders.  A capitalised word that opens a
+sentence may be a name or not, so windows with one are taken both ways.  Windows
+of the template are joined by hash.  Where a document runs along an item, every value
 of the item must stand for one value of the document throughout; a different
 but consistent value marks a re-parameterised question.  Short quotes stay
 below the coverage that makes a leak.
@@ -52,15 +53,15 @@ DIGITS, NUMERIC, UPPER = _bytes("0123456789"), _bytes("0123456789.,:/+-"), _byte
 EDGES, STOPS, CLOSING = _bytes("\"'`.,;:!?()[]{}<>|*#&$%-"), _bytes(".!?:"), _bytes("\"')]")
 
 
-def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hashes of all words, slot values (0 for plain words), and the number of words of each text.
+def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hashes of all words, slot values (0 for plain words), which plain words may be names, and the number of words of each text.
 
     Punctuation around a word doesn't count.  Only ASCII capitals mark names.
     """
     words = Words(texts)
     data, begins, ends = words.data, words.begins, words.ends
     if not begins.size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words.counts
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), words.counts
     inner = np.flatnonzero(~EDGES[data])
     first = inner[np.minimum(np.searchsorted(inner, begins), inner.size - 1)]
     last = inner[np.searchsorted(inner, ends) - 1] + 1
@@ -79,9 +80,10 @@ def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = (inside(NUMERIC) == last - first) & (inside(DIGITS) > 0)
     unit = np.concatenate(([False], number[:-1])) & ~opens
     unit[unit] = np.isin(hashes[unit], word_hashes([UNITS.encode()])[0])
-    name = UPPER[data[first]] & (inside(UPPER) == 1) & (last - first > 1) & ~opens & ~number & ~unit
+    capitalised = UPPER[data[first]] & (inside(UPPER) == 1) & (last - first > 1) & ~number & ~unit
+    name = capitalised & ~opens
     slot = number | unit | name
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], hashes), np.where(slot, hashes, np.uint64(0)), words.counts
+    return np.select([number, unit, name], [NUMBER, UNIT, NAME], hashes), np.where(slot, hashes, np.uint64(0)), capitalised & opens, words.counts
 
 
 #: ``size`` is the number of words; ``slots`` is null for a whole text with its own values.
@@ -98,26 +100,33 @@ def template_windows(rows: DataFrame, known: KeyFilter | None = None, sizes: Seq
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in chunks(texts_of(batch.column(1))):
-                words, slots, counts = templates(part)
+                words, slots, openers, counts = templates(part)
                 ids, texts_end = batch.column(0).slice(first, len(part)), np.cumsum(counts)
 
                 def found(owners: np.ndarray, hashes: np.ndarray, places: np.ndarray, size: np.ndarray, lists: pa.Array) -> pa.RecordBatch:
                     columns = [ids.take(pa.array(owners)), *(pa.array(c.astype(np.int64, copy=False)) for c in (hashes.view(np.int64), places, size)), lists]
                     return pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
 
-                hashes, owners, places = windows(words, counts, WINDOW)
-                starts = (texts_end - counts)[owners] + places
-                filled = np.concatenate(([0], np.cumsum(slots > 0)))
-                ends = np.minimum(starts + WINDOW, words.size)
-                keep = (counts[owners] >= WINDOW) & (filled[ends] - filled[starts] <= WINDOW - PLAIN_WORDS)
-                usable = np.bincount(owners[keep], minlength=len(part)) > 0
-                if known is not None:
-                    keep &= known.may_hold(hashes)
-                values = slots[starts[keep][:, None] + np.arange(WINDOW)].view(np.int64) if keep.any() else np.zeros((0, WINDOW), np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * WINDOW, pa.int32()), pa.array(values.ravel()))
-                yield found(owners[keep], hashes[keep], places[keep], np.full(len(values), WINDOW), lists)
-
                 own = np.where(slots > 0, slots, words)
+                opened = np.concatenate(([0], np.cumsum(openers)))
+                usable = np.zeros(len(part), dtype=bool)
+                for as_names in (False, True):
+                    if as_names:
+                        words, slots = np.where(openers, NAME, words), np.where(openers, own, slots)
+                    hashes, owners, places = windows(words, counts, WINDOW)
+                    starts = (texts_end - counts)[owners] + places
+                    filled = np.concatenate(([0], np.cumsum(slots > 0)))
+                    ends = np.minimum(starts + WINDOW, words.size)
+                    keep = (counts[owners] >= WINDOW) & (filled[ends] - filled[starts] <= WINDOW - PLAIN_WORDS)
+                    if as_names:
+                        keep &= opened[ends] > opened[starts]
+                    usable[owners[keep]] = True
+                    if known is not None:
+                        keep &= known.may_hold(hashes)
+                    values = slots[starts[keep][:, None] + np.arange(WINDOW)].view(np.int64) if keep.any() else np.zeros((0, WINDOW), np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * WINDOW, pa.int32()), pa.array(values.ravel()))
+                    yield found(owners[keep], hashes[keep], places[keep], np.full(len(values), WINDOW), lists)
+
                 if known is None:
                     whole = np.flatnonzero(~usable & (counts > 0))
                     hashes = run_hashes(own, (texts_end - counts)[whole], texts_end[whole])

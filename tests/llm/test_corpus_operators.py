@@ -78,6 +78,13 @@ def test_items_without_a_window_are_found_as_a_whole(spark):
     }
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "Maria has 12 apples. Maria gives 5 to Tom. How many does Maria keep?"
+    docs = [(1, item.replace("Maria", "Anna")), (2, item), (3, "how many does " + item[0].lower() + item[1:])]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.reparameterised) for r in found.collect()} == {(1, True), (2, False), (3, False)}
+
+
 def test_document_probability(spark):
     texts = [(i, " ".join(random.Random(i).choices(["the", "cat", "Sat", "on", "mats", "über"], k=30))) for i in range(40)]
     texts += [(40, None), (41, "the unseenword ☃"), (42, "the unseenword ☃")]
