@@ -3,9 +3,9 @@
 Words are reduced to a template first: numbers, units after a number, and
 capitalised words become typed placeholders.  A capitalised word that opens a
 sentence may be a name or not, so windows with one are taken both ways.  Windows
-of the template are joined by hash.  Where a document runs along an item, every value
-of the item must stand for one value of the document throughout; a different
-but consistent value marks a re-parameterised question.  Short quotes stay
+of the template are joined by hash.  Windows with the item's own values always
+count.  Others count if each of their item values stands for one value of the
+document wherever it runs along the item; they mark a re-parameterised question.  Short quotes stay
 below the coverage that makes a leak.
 
 Items with fewer words than a window, or with mostly placeholders, are found as a
@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.key_filter import KeyFilter
@@ -149,6 +149,11 @@ def template_windows(rows: DataFrame, known: KeyFilter | None = None, sizes: Seq
     return rows.where(F.col("id").isNotNull()).mapInArrow(find, "id long, window long, place long, size long, slots array<long>")
 
 
+def _changed(values: Column) -> Column:
+    """Whether a document's value differs from the item's."""
+    return F.exists(values, lambda p: p["item"] != p["doc"])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
@@ -166,18 +171,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     runs = (
         met.select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.place").alias("at"), F.col("i.place").alias("place"), pairs.alias("values"))
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
-        .agg(F.collect_set("place").alias("places"), F.min("at").alias("first_word"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
+        .agg(F.collect_set(F.struct("place", "values")).alias("windows"))
+        .withColumn("stands_for", F.array_sort(F.transform(F.array_distinct(F.flatten("windows.values")), lambda p: p["item"])))
+        .withColumn("unsteady", F.filter("stands_for", lambda v, i: (i > 0) & (v == F.get("stands_for", i - 1))))
+        .withColumn("windows", F.filter("windows", lambda w: ~_changed(w["values"]) | ~F.arrays_overlap(F.transform(w["values"], lambda p: p["item"]), "unsteady")))
+        .where(F.size("windows") > 0)
+        .select("doc_id", "item_id", "shift", F.col("windows.place").alias("places"), F.exists("windows", lambda w: _changed(w["values"])).alias("changed"))
     )
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["item"])))
-    changed = F.exists("values", lambda p: p["item"] != p["doc"])
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("item_windows"))
     held = (
-        runs.where(consistent)
-        .groupBy("doc_id", "item_id")
+        runs.groupBy("doc_id", "item_id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("windows"),
-            F.min("first_word").alias("first_word"),
-            F.max(changed).alias("reparameterised"),
+            F.min(F.array_min("places") + F.col("shift")).alias("first_word"),
+            F.max("changed").alias("reparameterised"),
         )
         .join(sizes, "item_id")
         .withColumn("coverage", F.col("windows") / F.col("item_windows"))

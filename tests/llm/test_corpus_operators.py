@@ -85,6 +85,16 @@ def test_names_that_open_sentences_may_change(spark):
     assert {(r.doc_id, r.reparameterised) for r in found.collect()} == {(1, True), (2, False), (3, False)}
 
 
+def test_one_differing_value_costs_only_its_own_windows(spark):
+    words = "some plain words about rivers and bridges that follow each other quietly through the long afternoon"
+    item = f"There were 120 boats. Later {words} until 120 people came and {words} again."
+    docs = [(1, item.replace("120 people", "121 people")), (2, item.replace("120", "77"))]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert (rows[1].reparameterised, rows[2].reparameterised) == (False, True)
+    assert rows[1].windows == rows[2].windows - 8 and rows[2].coverage == 1
+
+
 def test_document_probability(spark):
     texts = [(i, " ".join(random.Random(i).choices(["the", "cat", "Sat", "on", "mats", "über"], k=30))) for i in range(40)]
     texts += [(40, None), (41, "the unseenword ☃"), (42, "the unseenword ☃")]
