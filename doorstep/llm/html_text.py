@@ -1,7 +1,9 @@
 """The visible text of web pages, laid out as a reader sees it.
 
 Tags build the page's tree with the end tags that HTML leaves out: a block ends
-an open paragraph, an item ends the item before it, a cell ends its neighbour.
+an open paragraph, an item ends the item before it, a cell ends its neighbour,
+and whatever can't stand in the page's head ends it.  Text between the cells of a
+table comes before the table.
 Parts that a browser doesn't show are skipped: scripts, styles, the page's head,
 and elements hidden by an attribute, an inline style or a simple rule of the
 page's own style sheet.  Paragraphs keep their distance, lists their markers and
@@ -28,6 +30,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style title template iframe noembed noframes datalist object audio video canvas svg".split())
+#: Start tags that leave the page's head open.
+HEAD_PARTS = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | frozenset(
     "html body address article aside details div dd dt fieldset figcaption footer form header li main nav section summary tr "
@@ -95,6 +100,7 @@ class Element:
     verbatim: bool
     flow: Flow
     count: int = 0
+    loose: bool = False
     rows: list[list[list[str]]] = field(default_factory=list)
 
 
@@ -161,9 +167,16 @@ class Page:
         self._text(html[at:])
 
     def _text(self, text: str) -> None:
+        if self.stack[-1].tag == "head" and text.strip():
+            self._close()
         top = self.stack[-1]
-        if text and not top.hidden and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-            top.flow.text(unescape(text), top.verbatim)
+        if not text or top.hidden:
+            return
+        if top.tag in TABLE_PARTS:
+            if not text.strip():
+                return
+            next((e for e in reversed(self.stack) if e.tag == "table"), top).loose = True
+        top.flow.text(unescape(text), top.verbatim)
 
     def _is_hidden(self, tag: str, attributes: str) -> bool:
         if tag in UNSEEN:
@@ -175,6 +188,8 @@ class Page:
         return "hidden" in values or bool(CONCEALED.search(values.get("style", ""))) or not names.isdisjoint(self.concealed)
 
     def _start(self, tag: str, attributes: str) -> None:
+        if self.stack[-1].tag == "head" and tag not in HEAD_PARTS:
+            self._close()
         ended, shields = IMPLIED.get(tag, (frozenset(), frozenset()))
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag in ended:
@@ -223,6 +238,7 @@ class Page:
                 table.rows[-1].append(element.flow.lines)
         elif element.tag == "table":
             if lines := _table(element.rows):
+                parent.flow.gap |= element.loose
                 parent.flow.add(lines)
         elif element.flow is not parent.flow and element.flow.lines:
             mark = "  "

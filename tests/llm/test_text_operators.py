@@ -129,6 +129,10 @@ PAGES = {
     "<style>.off{display:none}</style><div class='x off'>no</div><i hidden>no</i><i style='display: none'>no</i>yes": "yes",
     "<script>var t='</p>';</script>5 < 6 &amp; <a title='a > b'>link</a>": "5 < 6 & link",
     "<pre>a\n  b</pre>": "a\n  b",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<html><head><meta charset=utf-8><style>p{}</style>\nHello <b>you</b>": "Hello you",
+    "<head><noscript><img src=x>no</noscript><title>T</title></head><body>Hello": "Hello",
+    "<p>a<table>total <b>of</b> all<tr><td>1</td><td>2</td></tr><tr>more<td>3</table>b": "a\n\ntotal of all\nmore\n\n1  2\n3\n\nb",
     "": "",
     None: "",
     "<div>" * 5000 + "deep": "deep",
