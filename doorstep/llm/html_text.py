@@ -25,6 +25,11 @@ LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 CONCEALING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.IGNORECASE)
+CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+MEDIA_BLOCK = re.compile(r"@media\b([^{};]*)\{", re.IGNORECASE)
+BRACE = re.compile(r"[{}]")
+#: Media queries that hold on every screen.
+ANY_SCREEN = frozenset({"", "all", "screen", "only all", "only screen"})
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
@@ -251,8 +256,31 @@ class Page:
             parent.flow.gap = True
 
 
+def _on_any_screen(media: str) -> bool:
+    return any(" ".join(m.split()).lower() in ANY_SCREEN for m in media.split(","))
+
+
+def _unconditional(sheet: str) -> str:
+    """The style sheet without comments and without rules for print or for some screens only."""
+    sheet, kept, at = CSS_COMMENT.sub(" ", sheet), [], 0
+    while block := MEDIA_BLOCK.search(sheet, at):
+        kept.append(sheet[at : block.start()])
+        at, depth = block.end(), 0 if _on_any_screen(block[1]) else 1
+        while depth:
+            brace = BRACE.search(sheet, at)
+            at = brace.end() if brace else len(sheet)
+            depth = depth + (1 if brace[0] == "{" else -1) if brace else 0
+    return "".join(kept) + sheet[at:]
+
+
 def _style_sheets(html: str) -> str:
-    return "\n".join(re.findall(r"<style[^>]*>([^<]*)", html, re.IGNORECASE))
+    """The rules of the page's own style sheets that apply on any screen."""
+    sheets = []
+    for attributes, sheet in re.findall(r"<style([^>]*)>([^<]*)", html, re.IGNORECASE):
+        values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
+        if _on_any_screen(values.get("media", "")):
+            sheets.append(_unconditional(sheet))
+    return "\n".join(sheets)
 
 
 def visible_text(html: str | None) -> str:

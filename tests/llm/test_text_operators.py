@@ -133,6 +133,9 @@ PAGES = {
     "<html><head><meta charset=utf-8><style>p{}</style>\nHello <b>you</b>": "Hello you",
     "<head><noscript><img src=x>no</noscript><title>T</title></head><body>Hello": "Hello",
     "<p>a<table>total <b>of</b> all<tr><td>1</td><td>2</td></tr><tr>more<td>3</table>b": "a\n\ntotal of all\nmore\n\n1  2\n3\n\nb",
+    "<style>@media print{.a{color:red}.m{display:none}}.n{display:none}</style><p class=m>menu<p class=n>no": "menu",
+    "<style>@media (max-width:9em){.m{display:none}}@media screen{.n{display:none}}</style><p class=m>menu<p class=n>no": "menu",
+    "<style media=print>.m{display:none}</style><p class=m>menu": "menu",
     "": "",
     None: "",
     "<div>" * 5000 + "deep": "deep",
