@@ -7,6 +7,7 @@ each decides.  Training uses numpy on a bounded sample of labelled rows.
 
 Languages differ in how high harmless texts score.  The model therefore learns
 to tell languages apart by their words, and moves each one's threshold to 0.5.
+Both come from all labelled rows.
 A score depends on the text alone.
 
 Null and empty texts have no response and get the score of a text without any
@@ -20,10 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.word_hashes import Words, chunks, mix
+from doorstep.llm.word_hashes import Words, chunks, mix, texts_of
 
 #: Labelled rows of each kind that training uses at most, and the longest text among them, in characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
@@ -32,6 +34,8 @@ BUCKETS, DIMENSIONS, WIDTHS, FILTERS = 1 << 15, 8, (1, 2, 3), 8
 #: Lengths of the word beginnings that have vectors of their own, in bytes.
 BEGINNINGS = (4, 5)
 EPOCHS, BATCH, RATE = 6, 64, 0.02
+#: Steps of the score histograms in each unit of the network's output.
+STEPS = 64
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,46 +162,84 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) whose ids ``labels`` (``doc_id``, ``toxic``) marks.
 
-    Up to `SAMPLE_ROWS` rows of each kind take part, chosen by a hash of the id.
+    The network learns from up to `SAMPLE_ROWS` rows of each kind, chosen by a hash
+    of the id.  Languages and their thresholds come from all labelled rows, and
+    thresholds from those that the network didn't learn from, if they have both kinds.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     chosen = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for kind in (0, 1)]
-    texts = docs.select("doc_id", "text", "lang").where(F.length("text").between(1, SAMPLE_CHARS))
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    texts = docs.select("doc_id", "text", "lang")
+    rows = texts.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
     if rows["toxic"].nunique() < 2:
         return ToxicityModel(None, np.zeros((BUCKETS, 1)), np.zeros(1))
     data, toxic = [t.encode() for t in rows["text"]], rows["toxic"].to_numpy()
     # One text in five sets thresholds instead of weights.
     tuning = np.arange(len(data)) % 5 == 4
     network = _train([t for t, out in zip(data, tuning) if not out], toxic[~tuning])
-    names = sorted(rows["lang"].dropna().unique()) or [""]
-    spoken = rows["lang"].map({n: i for i, n in enumerate(names)}).fillna(-1).to_numpy(int)
-    table = np.full((BUCKETS, len(names)), 0.5)
-    parts = [(first, *features(part)) for first, part in chunks(rows["text"].tolist())]
-    for first, words, counts in parts:
-        own = np.repeat(spoken[first : first + len(counts)], counts)
-        for i in range(len(names)):
-            table[:, i] += np.bincount(words[own == i, 0], minlength=BUCKETS)
-    model = ToxicityModel(network, np.log(table / table.sum(axis=0)), np.zeros(len(names)))
-    logits = np.concatenate([network.logits(words, counts) for _, words, counts in parts])
-    guessed = np.concatenate([model.language(words, counts) for _, words, counts in parts])
-    for i in range(len(names)):
-        own = guessed == i
-        fresh = own & tuning
-        use = fresh if len(set(toxic[fresh])) == 2 else own
-        model.thresholds[i] = _threshold(logits[use], toxic[use])
+    known = texts.join(marked, "doc_id")
+    model = ToxicityModel(network, *_languages(known))
+    model.thresholds = _thresholds(known, model, rows["doc_id"][~tuning].unique())
     return model
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the widest gap among the cuts with the fewest errors; 0 without both kinds."""
-    if len(set(toxic)) < 2:
-        return 0.0
-    order = np.argsort(logits, kind="stable")
-    logits, toxic = logits[order], toxic[order]
-    errors = np.cumsum(toxic)[:-1] + (toxic == 0).sum() - np.cumsum(toxic == 0)[:-1]
-    gaps = np.where(errors == errors.min(), np.diff(logits), -1)
-    return float(logits[gaps.argmax() : gaps.argmax() + 2].mean())
+def _languages(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log share of every word hash in each language of ``known``, and a threshold of 0 for each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for first, part in chunks(texts_of(batch.column(1))):
+                words, counts = features(part)
+                codes, names = pd.factorize(np.array(batch.column(0).slice(first, len(part)).to_pylist(), dtype=object))
+                spoken = np.repeat(codes, counts)
+                for i, name in enumerate(names):
+                    totals[name] = totals.get(name, 0) + np.bincount(words[spoken == i, 0], minlength=BUCKETS)
+        for name, total in totals.items():
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * used.size, pa.string()), pa.array(used), pa.array(total[used])], names=["lang", "word", "uses"])
+
+    uses = known.select("lang", "text").mapInArrow(count, "lang string, word long, uses long").groupBy("lang", "word").agg(F.sum("uses").alias("uses")).toArrow().to_pandas()
+    names = sorted(uses["lang"].unique()) or [""]
+    table = np.full((BUCKETS, len(names)), 0.5)
+    table[uses["word"], uses["lang"].map({n: i for i, n in enumerate(names)}).to_numpy(int)] += uses["uses"]
+    return np.log(table / table.sum(axis=0)), np.zeros(len(names))
+
+
+def _thresholds(known: DataFrame, model: ToxicityModel, learned: np.ndarray) -> np.ndarray:
+    """Each language's threshold by the scores of all rows of ``known``; ``learned`` are the ids that the network has seen.
+
+    A language without labels of both kinds gets the threshold of all languages together.
+    """
+    shared = known.sparkSession.sparkContext.broadcast((model, learned))
+
+    @F.pandas_udf("language long, step long, fresh boolean")
+    def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        model, learned = shared.value
+        for ids, texts in batches:
+            parts = [features(part) for _, part in chunks(texts.tolist())]
+            language = np.concatenate([model.language(*p) for p in parts] or [np.zeros(0, int)])
+            steps = np.concatenate([np.floor(model.network.logits(*p) * STEPS) for p in parts] or [np.zeros(0)])
+            yield pd.DataFrame({"language": language, "step": steps.astype(np.int64), "fresh": ~np.isin(ids, learned)})
+
+    scored = known.select(judged("doc_id", "text").alias("judged"), "toxic")
+    rows = scored.groupBy("judged.language", "judged.step", "judged.fresh", "toxic").count().toArrow().to_pandas()
+
+    def first_of_both_kinds(*choices: pd.DataFrame) -> pd.DataFrame:
+        return next(c for c in choices if c["toxic"].nunique() == 2)
+
+    own = [rows[rows["language"] == i] for i in range(len(model.thresholds))]
+    return np.array([_threshold(first_of_both_kinds(o[o["fresh"]], o, rows[rows["fresh"]], rows)) for o in own])
+
+
+def _threshold(rows: pd.DataFrame) -> float:
+    """The middle of the widest gap among the cuts with the fewest errors, by the number of rows at each step."""
+    kinds = rows.pivot_table(index="step", columns="toxic", values="count", aggfunc="sum", fill_value=0).sort_index()
+    middles = (kinds.index.to_numpy() + 0.5) / STEPS
+    if len(kinds) == 1:
+        return float(middles[0])
+    errors = (kinds[1].cumsum() + kinds[0].sum() - kinds[0].cumsum()).to_numpy()[:-1]
+    gaps = np.where(errors == errors.min(), np.diff(middles), -1)
+    return float(middles[gaps.argmax() : gaps.argmax() + 2].mean())
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:

@@ -149,3 +149,19 @@ def test_toxicity_learns_words_and_their_beginnings(spark):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in known) >= 0.95 * len(known)
     none = toxicity.train_toxicity(table.drop("toxic"), labels.limit(0))
     assert {r[0] for r in table.select(toxicity.toxicity(table, none)).collect()} == {0.0}
+
+
+def test_languages_outside_the_sample_get_their_own_threshold(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 1000)
+    rng, rows = random.Random(4), []
+    for i in range(600):
+        rare = i % 6 == 5
+        words = rng.choices([f"{a}{b}" for a in (("qua", "xil", "zor") if rare else ("ta", "mo", "ri")) for b in ("len", "kat", "dor", "wim")], k=300 if rare else 40)
+        if i % 4 == 0 or i % 12 == 5:
+            words.insert(rng.randrange(40), "nasty")  # made-up insult
+        rows.append((i, " ".join(words), "rare" if rare else "en", int("nasty" in words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_toxicity(table.drop("toxic"), table.where("doc_id < 400").select("doc_id", "toxic"))
+    assert len(model.thresholds) == 2 and model.thresholds[0] != model.thresholds[1]
+    scored = table.where("doc_id >= 400 and lang = 'rare'").select("toxic", toxicity.toxicity(table, model).alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
