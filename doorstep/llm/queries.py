@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import (
     bpe,
+    byte_bpe,
     decontamination,
     html_text,
     jaccard_join,
@@ -94,3 +95,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Component of near duplicates of every document."""
     return jaccard_join.near_duplicates(_read(spark, source_dir, "documents"))
+
+
+def document_byte_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    docs = _read(spark, source_dir, "documents")
+    return byte_bpe.byte_round_trip(docs, _tokenizer("byte_bpe_multi_50k.tiktoken")).select("doc_id", "bytes_bpe.*")
