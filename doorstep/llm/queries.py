@@ -14,6 +14,7 @@ from doorstep.llm import (
     html_text,
     jaccard_join,
     lattice_lm,
+    lexical_ranking,
     quality_rules,
     secrets,
     shard_tree,
@@ -101,3 +102,8 @@ def document_byte_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the bytes decoded from them."""
     docs = _read(spark, source_dir, "documents")
     return byte_bpe.byte_round_trip(docs, _tokenizer("byte_bpe_multi_50k.tiktoken")).select("doc_id", "bytes_bpe.*")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_ranking.rank_documents(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
