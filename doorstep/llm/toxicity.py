@@ -6,8 +6,8 @@ Filters of several widths slide over the whole text, and the largest response of
 each decides.  Training uses numpy on a bounded sample of labelled rows.
 
 Languages differ in how high harmless texts score.  The model therefore learns
-to tell languages apart by their words, and moves each one's threshold to 0.5.
-Both come from all labelled rows.
+to tell languages apart by the words of all texts, and moves each one's threshold
+to 0.5, which all labelled rows decide.
 A score depends on the text alone.
 
 Null and empty texts have no response and get the score of a text without any
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.llm.key_filter import KeyFilter
 from doorstep.llm.word_hashes import Words, chunks, mix, texts_of
 
 #: Labelled rows of each kind that training uses at most, and the longest text among them, in characters.
@@ -117,15 +118,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def _train(texts: list[bytes], labels: np.ndarray) -> Network:
-    """Adam over shuffled batches."""
+def _train(rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, chosen: np.ndarray) -> Network:
+    """Adam over shuffled batches of the ``chosen`` texts; the first two arguments are the `features` of all."""
     network, rng = Network.fresh(), np.random.default_rng(1)
-    rows, counts = features(texts)
     limits = np.concatenate(([0], np.cumsum(counts)))
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in network.parameters()]
     step = 0
     for _ in range(EPOCHS):
-        order = rng.permutation(len(texts))
+        order = chosen[rng.permutation(len(chosen))]
         for batch in (order[i : i + BATCH] for i in range(0, len(order), BATCH)):
             step += 1
             part = np.concatenate([rows[limits[i] : limits[i + 1]] for i in batch])
@@ -163,27 +163,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) whose ids ``labels`` (``doc_id``, ``toxic``) marks.
 
     The network learns from up to `SAMPLE_ROWS` rows of each kind, chosen by a hash
-    of the id.  Languages and their thresholds come from all labelled rows, and
-    thresholds from those that the network didn't learn from, if they have both kinds.
+    of the id.  Languages come from all of ``docs``.  Their thresholds come from all
+    labelled rows that the network didn't learn from, if these have both kinds.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     chosen = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS) for kind in (0, 1)]
-    texts = docs.select("doc_id", "text", "lang")
-    rows = texts.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    if rows["toxic"].nunique() < 2:
+    short = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS))
+    rows = short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    toxic = rows["toxic"].to_numpy()
+    if np.unique(toxic).size < 2:
         return ToxicityModel(None, np.zeros((BUCKETS, 1)), np.zeros(1))
-    data, toxic = [t.encode() for t in rows["text"]], rows["toxic"].to_numpy()
+    words, counts = map(np.concatenate, zip(*(features(part) for _, part in chunks(texts_of(rows["text"])))))
     # One text in five sets thresholds instead of weights.
-    tuning = np.arange(len(data)) % 5 == 4
-    network = _train([t for t, out in zip(data, tuning) if not out], toxic[~tuning])
-    known = texts.join(marked, "doc_id")
-    model = ToxicityModel(network, *_languages(known))
-    model.thresholds = _thresholds(known, model, rows["doc_id"][~tuning].unique())
+    learned = np.flatnonzero(np.arange(len(toxic)) % 5 != 4)
+    model = ToxicityModel(_train(words, counts, toxic, learned), *_languages(docs))
+    model.thresholds = _thresholds(docs, marked, model, np.unique(rows["doc_id"].to_numpy()[learned]))
     return model
 
 
-def _languages(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log share of every word hash in each language of ``known``, and a threshold of 0 for each."""
+def _languages(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log share of every word hash in each language of ``docs``, and a threshold of 0 for each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -198,30 +197,36 @@ def _languages(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * used.size, pa.string()), pa.array(used), pa.array(total[used])], names=["lang", "word", "uses"])
 
-    uses = known.select("lang", "text").mapInArrow(count, "lang string, word long, uses long").groupBy("lang", "word").agg(F.sum("uses").alias("uses")).toArrow().to_pandas()
+    uses = docs.select("lang", "text").mapInArrow(count, "lang string, word long, uses long").groupBy("lang", "word").agg(F.sum("uses").alias("uses")).toArrow().to_pandas()
     names = sorted(uses["lang"].unique()) or [""]
     table = np.full((BUCKETS, len(names)), 0.5)
     table[uses["word"], uses["lang"].map({n: i for i, n in enumerate(names)}).to_numpy(int)] += uses["uses"]
     return np.log(table / table.sum(axis=0)), np.zeros(len(names))
 
 
-def _thresholds(known: DataFrame, model: ToxicityModel, learned: np.ndarray) -> np.ndarray:
-    """Each language's threshold by the scores of all rows of ``known``; ``learned`` are the ids that the network has seen.
+def _thresholds(docs: DataFrame, marked: DataFrame, model: ToxicityModel, learned: np.ndarray) -> np.ndarray:
+    """Each language's threshold by the scores of all rows that ``marked`` labels; ``learned`` are the ids that the network has seen.
 
-    A language without labels of both kinds gets the threshold of all languages together.
+    A language without labels of both kinds gets the threshold of all languages
+    together.  Texts are scored where they are; only scores meet the labels.
     """
-    shared = known.sparkSession.sparkContext.broadcast((model, learned))
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    shared = docs.sparkSession.sparkContext.broadcast((model, learned, KeyFilter(marked.select(key.alias("key")), "key")))
+
+    @F.pandas_udf("boolean")
+    def may_be_marked(keys: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[2].may_hold(keys.to_numpy(np.int64).view(np.uint64)))
 
     @F.pandas_udf("language long, step long, fresh boolean")
     def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        model, learned = shared.value
+        model, learned, _ = shared.value
         for ids, texts in batches:
             parts = [features(part) for _, part in chunks(texts.tolist())]
             language = np.concatenate([model.language(*p) for p in parts] or [np.zeros(0, int)])
             steps = np.concatenate([np.floor(model.network.logits(*p) * STEPS) for p in parts] or [np.zeros(0)])
             yield pd.DataFrame({"language": language, "step": steps.astype(np.int64), "fresh": ~np.isin(ids, learned)})
 
-    scored = known.select(judged("doc_id", "text").alias("judged"), "toxic")
+    scored = docs.where("doc_id is not null").where(may_be_marked(key)).select("doc_id", judged("doc_id", "text").alias("judged")).join(marked, "doc_id")
     rows = scored.groupBy("judged.language", "judged.step", "judged.fresh", "toxic").count().toArrow().to_pandas()
 
     def first_of_both_kinds(*choices: pd.DataFrame) -> pd.DataFrame:
