@@ -18,29 +18,24 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from doorstep.plans.load_job import KNOWN_ITEMS, committed_warehouse, run_load, stored_ledger
+from doorstep.plans.load_job import committed_warehouse, run_load, stored_ledger
 from doorstep.plans.mart_job import build_items_mart, build_orders_mart, load_then_refresh
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.sources.feed import read_feed_files
 from doorstep.sources.inputs import LoadInputs, read_inputs
-from doorstep.sources.landing import discover_new_files, is_loadable_name, list_landing_folder
+from doorstep.sources.landing import discover_new_files, list_landing_folder
 from doorstep.sources.warehouse_store import WarehouseStore
 from doorstep.streaming.stream_load import run_stream_load
 
 
 def _inputs(spark: SparkSession, args, store: WarehouseStore) -> LoadInputs:
-    """The input tables, with the landing folder's files as the feed; once items are on record, only new files."""
+    """The input tables, with the landing folder's new files as the feed."""
     inputs = read_inputs(spark, args.input)
     if not getattr(args, "landing", None):
         return inputs
     listing = list_landing_folder(spark, args.landing)
-    files = listing.where(is_loadable_name("path"))
-    if store.has(KNOWN_ITEMS):
-        new = discover_new_files(listing, stored_ledger(store, inputs)).select(F.col("file_name").alias("path"))
-        files = files.join(new, "path", "left_semi")
-    names = [r["path"] for r in files.select("path").collect()]
+    names = [r["file_name"] for r in discover_new_files(listing, stored_ledger(store, inputs)).collect()]
     paths = [f"{args.landing.rstrip('/')}/{n}" for n in names]
     feed = read_feed_files(spark, paths) if paths else inputs.feed.limit(0)
     return LoadInputs(feed, listing, inputs.ledger, inputs.payment_types, inputs.categories, inputs.catalog)

@@ -7,7 +7,7 @@ reduced to the distinct grain so the final aggregate uses plain counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions import SERVICE_SIDE_REASONS, first_of_month, round_half_up, safe_money_ratio, to_day
@@ -77,13 +77,17 @@ def leg_duration_quantiles(durations: DataFrame, orders: DataFrame, accuracy: in
 # ---- buyers --------------------------------------------------------------------
 
 
-def buyers_per_store_month_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact orders and HyperLogLog-estimated distinct buyers per store and month."""
+def buyers_per_store_month_approx(orders: DataFrame, bits: int = 14) -> DataFrame:
+    """Exact orders and estimated distinct buyers per store and month.
+
+    A sketch of 2^``bits`` registers starts as a list of distinct values, so
+    small stores are counted exactly; large ones are off by about 1 %.
+    """
     return orders.groupBy(
         "store_id", F.year("created_at").alias("year"), F.month("created_at").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("double").alias("buyers_estimate"),
     )
 
 
@@ -294,21 +298,25 @@ def mart_reconciliation(base: DataFrame, enriched: DataFrame) -> DataFrame:
 ARRIVAL_PATTERN = r"^orders_(\d{8})_(\d{2})_"
 
 
-def late_arriving_rows(feed: DataFrame) -> DataFrame:
-    """Per order day: rows, rows arriving over 24 h after creation, and the largest delay in hours.
-
-    A row arrives at the window end its file is named for
-    (``orders_YYYYMMDD_HH_...``); rows of other names are left out.
-    """
-    day = F.regexp_extract("source_file", ARRIVAL_PATTERN, 1)
-    hour = F.regexp_extract("source_file", ARRIVAL_PATTERN, 2)
+def arrival_time(file: str) -> Column:
+    """The window end a landing file is named for (``orders_YYYYMMDD_HH_...``); NULL for other names."""
+    day = F.regexp_extract(file, ARRIVAL_PATTERN, 1)
+    hour = F.regexp_extract(file, ARRIVAL_PATTERN, 2)
     text = F.concat_ws(
         "", F.substring(day, 1, 4), F.lit("-"), F.substring(day, 5, 2), F.lit("-"), F.substring(day, 7, 2),
         F.lit(" "), hour, F.lit(":00:00"),
     )
-    arrival = F.when(F.col("source_file").rlike(ARRIVAL_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(F.col(file).rlike(ARRIVAL_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def late_arriving_rows(feed: DataFrame) -> DataFrame:
+    """Per order day: rows, rows arriving over 24 h after creation, and the largest delay in hours.
+
+    A row arrives at the window end its file is named for; rows of other names
+    are left out.
+    """
     rows = feed.select(
-        "created_at", arrival.alias("arrival")
+        "created_at", arrival_time("source_file").alias("arrival")
     ).where(F.col("created_at").isNotNull() & F.col("arrival").isNotNull())
     lateness = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("arrival"))
     return rows.groupBy(to_day("created_at").alias("created_date")).agg(

@@ -42,16 +42,18 @@ def known_items(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def validate_feed(feed: DataFrame, catalog: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def validate_feed(feed: DataFrame, catalog: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Every raw feed row that breaks a warehouse constraint, with the rule.
 
     Rules: ``not_null:<column>`` for a required column that is NULL (NaN
     counts as NULL); ``store_city_missing`` when the store address has no
     ', '; ``replacement_unknown`` when the replacement id is 0 or names no
-    item of the catalog or of a feed file sorting at or before the row's
-    file (``known`` gives these where ``feed`` lacks earlier files);
-    ``id_out_of_range`` when an id does not fit 32 bits.  One row per
-    distinct (source_file, order_id, item_id, driver_id, rule).
+    item of the catalog, of the row's own file or of an earlier file that a
+    load would take; ``id_out_of_range`` when an id does not fit 32 bits.  One
+    row per distinct (source_file, order_id, item_id, driver_id, rule).
+
+    ``listed`` names the files that a load would take (``file_name``); without
+    it these are all files of ``feed``.
     """
     per_row = [F.when(_missing(c), F.lit(f"not_null:{c}")) for c in REQUIRED_FEED_COLUMNS]
     per_row.append(F.when(~F.col("store_address").contains(", "), F.lit("store_city_missing")))
@@ -66,16 +68,18 @@ def validate_feed(feed: DataFrame, catalog: DataFrame, known: DataFrame | None =
     replaced = feed.where(F.col("item_replaced_id").isNotNull()).select(
         "source_file", *ids, F.col("item_replaced_id").cast("bigint").alias("item_replaced_id")
     )
-    known = (known_items(feed, catalog) if known is None else known).withColumnRenamed("item_id", "item_replaced_id")
-    unknown = (
-        replaced.join(known, "item_replaced_id", "left")
-        .where(
-            (F.col("item_replaced_id") == 0)
-            | F.col("known_from").isNull()
-            | (F.col("known_from") > F.col("source_file"))
-        )
-        .select("source_file", "order_id", "item_id", "driver_id", F.lit("replacement_unknown").alias("rule"))
+    taken = feed
+    if listed is not None:
+        taken = feed.join(listed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    known = known_items(taken, catalog).withColumnRenamed("item_id", "item_replaced_id")
+    unknown = replaced.join(known, "item_replaced_id", "left").where(
+        (F.col("item_replaced_id") == 0) | F.col("known_from").isNull() | (F.col("known_from") > F.col("source_file"))
     )
+    if listed is not None:
+        # A file that no load takes still knows its own items.
+        own = feed.select("source_file", F.col("item_id").alias("item_replaced_id")).where("item_replaced_id != 0")
+        unknown = unknown.join(own, ["source_file", "item_replaced_id"], "left_anti")
+    unknown = unknown.select("source_file", "order_id", "item_id", "driver_id", F.lit("replacement_unknown").alias("rule"))
     return row_rules.unionByName(unknown).distinct()
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators import quality
-from doorstep.plans import load_job, mart_job
-from doorstep.plans.load_job import committed_warehouse, public_table, run_load
+from doorstep.plans import load_job, mart_job, withdraw_job
+from doorstep.plans.load_job import committed_warehouse, latest_statuses, public_table, run_load
+from doorstep.plans.load_plan import LOADED
 from doorstep.plans.reports import loaded_store
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.schemas import PROCESSED_FILES, WAREHOUSE_TABLES
@@ -131,3 +132,13 @@ def mart_month_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     mart_job.build_orders_mart(store, warehouse)
     mart_job.build_items_mart(store, warehouse)
     return mart_job.mart_partition_counts(store)
+
+
+def withdraw_loaded_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the largest loaded file back out of a branch of the loaded warehouse; the changes of each table."""
+    store = loaded_store(spark, source_dir).branch(work_dir(spark, "withdraw"))
+    if store.has(load_job.LOAD_LOG):
+        loaded = latest_statuses(store).where(F.col("status") == LOADED).orderBy(F.desc("feed_rows"), "file_name").first()
+        if loaded:
+            return withdraw_job.withdraw_file(store, read_inputs(spark, source_dir), loaded["file_name"])
+    return withdraw_job.unchanged(store)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions import wall_clock
 from doorstep.operators.normalize import Warehouse, initial_warehouse, upsert_warehouse
-from doorstep.operators.quality import known_items, validate_feed
+from doorstep.operators.quality import validate_feed
 from doorstep.plans.load_plan import LOADED, batch_statuses, file_statuses, rows_of_files
 from doorstep.plans.setup import BLOCKED_TABLES, stored_schemas
 from doorstep.schemas import PROCESSED_FILES, WAREHOUSE_TABLES
@@ -42,7 +42,6 @@ from doorstep.sources.landing import discover_new_files, is_loadable_name
 from doorstep.sources.warehouse_store import WarehouseStore
 
 # Items with the first file that carried them, so that a check needs no earlier file again.
-KNOWN_ITEMS = "known_items"
 LEDGER = PROCESSED_FILES.name
 RUN_REPORT = "load_run"
 RUN_STATS = "load_stats"
@@ -103,10 +102,8 @@ def run_load(
     ledger = stored_ledger(store, inputs)
     candidates = discover_new_files(inputs.landing, ledger)
     commit = store.next_commit()
-    known_path = store.write_table(KNOWN_ITEMS, items_known_by_file(store, inputs), commit)
-    known = spark.read.parquet(known_path)
     candidate_rows = rows_of_files(inputs.feed, candidates)
-    violations = validate_feed(candidate_rows, inputs.catalog, known)
+    violations = validate_feed(candidate_rows, known_catalog(store, inputs))
     decide = batch_statuses if all_or_nothing else file_statuses
     statuses = [
         (r["file_name"], r["status"], int(r["feed_rows"]))
@@ -115,14 +112,10 @@ def run_load(
     stats = _stats(inputs, ledger, statuses)
     loaded = [f for f, s, _ in statuses if s == LOADED]
     if not statuses:
-        # Files recorded earlier may still be the first to carry an item that later files name.
-        if known.count() > (store.read(KNOWN_ITEMS).count() if store.has(KNOWN_ITEMS) else 0):
-            store.commit(commit, {KNOWN_ITEMS: known_path}, info={"kind": "items"})
         return LoadResult(None, statuses, stats)
     log = _append_log(spark, store, statuses, commit)
     if not loaded:
         paths = {
-            KNOWN_ITEMS: known_path,
             LOAD_LOG: store.write_table(LOAD_LOG, log, commit),
             RUN_REPORT: store.write_table(RUN_REPORT, run_report_rows(spark, statuses), commit),
             RUN_STATS: store.write_table(RUN_STATS, stats_rows(spark, stats), commit),
@@ -137,7 +130,7 @@ def run_load(
     touched = [int(r["b"]) for r in batch.select(store.block_of("order_id").alias("b")).distinct().collect()]
     current, catalog = stored_warehouse(store, inputs, touched)
     updated = upsert_warehouse(current, batch, catalog)
-    paths, blocks = {KNOWN_ITEMS: known_path}, {}
+    paths, blocks = {}, {}
     for spec in WAREHOUSE_TABLES:
         # sorted by key inside each file: tight Parquet min/max statistics for key lookups
         table = updated.versioned[spec.name].sortWithinPartitions(*spec.key)
@@ -167,20 +160,11 @@ def run_load(
     return LoadResult(commit, statuses, stats)
 
 
-def items_known_by_file(store: WarehouseStore, inputs: LoadInputs) -> DataFrame:
-    """(item_id, known_from) over every file seen so far, recorded and failed ones included."""
-    known = known_items(inputs.feed, known_catalog(store, inputs))
-    stored = store.read(KNOWN_ITEMS)
-    if stored is None:
-        return known
-    return known.unionByName(stored).groupBy("item_id").agg(F.min("known_from").alias("known_from"))
-
-
 def known_catalog(store: WarehouseStore, inputs: LoadInputs) -> DataFrame:
     """Items that exist before the run: the given catalog and every item already loaded."""
     items = store.read("items")
     if items is None:
-        return inputs.catalog
+        return inputs.catalog.select("item_id")
     return inputs.catalog.select("item_id").unionByName(items.select("item_id"))
 
 

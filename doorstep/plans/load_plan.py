@@ -80,9 +80,7 @@ def rows_of_files(feed: DataFrame, files: DataFrame) -> DataFrame:
 def plan_incremental_load(inputs: LoadInputs) -> LoadPlan:
     candidates = discover_new_files(inputs.landing, inputs.ledger)
     candidate_rows = rows_of_files(inputs.feed, candidates)
-    violations = validate_feed(inputs.feed, inputs.catalog).join(
-        candidates.select(F.col("file_name").alias("source_file")), "source_file", "left_semi"
-    )
+    violations = validate_feed(candidate_rows, inputs.catalog)
     statuses = file_statuses(candidates, violations, candidate_rows)
     loaded_files = statuses.where(F.col("status") == LOADED)
     loaded_rows = type_feed(rows_of_files(candidate_rows, loaded_files))

@@ -21,7 +21,10 @@ from doorstep.operators import analytics as an
 from doorstep.operators import items_mart as im
 from doorstep.operators import orders_mart as om
 from doorstep.operators import quality
+from doorstep.operators.baskets import items_bought_together as _items_bought_together
+from doorstep.operators.buyer_identity import buyer_identities as _buyer_identities
 from doorstep.operators.components import substitution_groups as _substitution_groups
+from doorstep.operators import courier_time, price_history, store_demand
 from doorstep.operators.normalize import Warehouse
 from doorstep.plans.load_job import RUN_REPORT, RUN_STATS, committed_warehouse, run_load, run_report, stats_report
 from doorstep.plans.load_plan import LOADED, plan_incremental_load, rows_of_files
@@ -29,7 +32,7 @@ from doorstep.plans.setup import ensure_warehouse
 from doorstep.plans.views import WarehouseViews
 from doorstep.session import work_dir
 from doorstep.sources.feed import type_feed
-from doorstep.sources.inputs import LoadInputs, read_inputs
+from doorstep.sources.inputs import LoadInputs, read_inputs, read_table
 from doorstep.sources.landing import discover_new_files
 from doorstep.sources.warehouse_store import WarehouseStore
 
@@ -108,7 +111,7 @@ def discover_new_files_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def validate_feed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = read_inputs(spark, source_dir)
-    return quality.validate_feed(inputs.feed, inputs.catalog)
+    return quality.validate_feed(inputs.feed, inputs.catalog, discover_new_files(inputs.landing, inputs.ledger))
 
 
 def planned_file_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,3 +333,55 @@ def resent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conflicting_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.conflicting_versions(LoadedWarehouse(spark, source_dir).loaded_rows)
+
+
+# ---- planning ------------------------------------------------------------------
+
+
+def fleet_hour_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Couriers on shift and couriers delivering in every clock hour."""
+    return courier_time.fleet_hour_coverage(
+        LoadedWarehouse(spark, source_dir).table("delivery"), read_table(spark, source_dir, "courier_shifts")
+    )
+
+
+def courier_shift_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Waiting time between a courier's legs of one day, in total and on shift."""
+    return courier_time.courier_shift_gaps(
+        LoadedWarehouse(spark, source_dir).table("delivery"), read_table(spark, source_dir, "courier_shifts")
+    )
+
+
+def store_hour_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of each store by hour of the day, against its opening hours."""
+    lw = LoadedWarehouse(spark, source_dir)
+    created = store_demand.creation_times(lw.loaded_rows)
+    return store_demand.store_hour_load(created, lw.table("orders"), read_table(spark, source_dir, "store_hours"))
+
+
+def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of each store and day, forecast for the last known week and the coming one."""
+    return store_demand.store_demand_forecast(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of items bought in the same order, and how much more often than by chance."""
+    return _items_bought_together(LoadedWarehouse(spark, source_dir).table("order_to_item"))
+
+
+def buyer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer accounts linked to persons by shared phone numbers."""
+    lw = LoadedWarehouse(spark, source_dir)
+    return _buyer_identities(lw.loaded_rows.select("user_id", "user_phone"), lw.table("users"), lw.table("orders"))
+
+
+def repricing_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue by month at the latest prices and at those in force when ordered."""
+    lw = LoadedWarehouse(spark, source_dir)
+    return price_history.repricing_effect(lw.loaded_rows, lw.table("orders"), lw.table("items"))
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each store-day's orders and revenue moved after its first daily build."""
+    lw = LoadedWarehouse(spark, source_dir)
+    return price_history.revenue_restatement(lw.loaded_rows, lw.inputs.catalog, lw.table("orders"), lw.order_money)

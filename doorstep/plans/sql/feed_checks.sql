@@ -68,7 +68,11 @@ FROM f JOIN h USING (order_id)
 -- name: validate_feed
 WITH known AS (
     SELECT item_id, min(k) AS known_from FROM (
-        SELECT item_id, source_file AS k FROM order_feed WHERE item_id IS NOT NULL
+        SELECT item_id, source_file AS k FROM order_feed
+        WHERE item_id IS NOT NULL
+          AND source_file IN (SELECT path FROM landing_files
+                              WHERE NOT contains(path, '/') AND ends_with(path, '.parquet')
+                                AND path NOT IN (SELECT file_name FROM file_ledger WHERE file_name IS NOT NULL))
         UNION ALL SELECT item_id, '' FROM item_catalog) GROUP BY item_id
 ),
 rules AS (
@@ -104,7 +108,10 @@ rules AS (
     SELECT f.source_file, f.order_id, f.item_id, f.driver_id, 'replacement_unknown'
     FROM order_feed f LEFT JOIN known k ON k.item_id = f.item_replaced_id
     WHERE f.item_replaced_id IS NOT NULL
-      AND (f.item_replaced_id = 0 OR k.known_from IS NULL OR k.known_from > f.source_file)
+      AND (f.item_replaced_id = 0
+           OR (k.known_from IS NULL OR k.known_from > f.source_file)
+              AND NOT EXISTS (SELECT 1 FROM order_feed o
+                              WHERE o.source_file = f.source_file AND o.item_id = f.item_replaced_id))
 )
 SELECT DISTINCT source_file, order_id, item_id, driver_id, rule FROM rules
 -- name: check_not_null

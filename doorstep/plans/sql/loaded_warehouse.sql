@@ -13,7 +13,8 @@ candidates AS (
 known_items AS (
     SELECT item_id, min(known_from) AS known_from
     FROM (
-        SELECT item_id, source_file AS known_from FROM order_feed WHERE item_id IS NOT NULL
+        SELECT item_id, source_file AS known_from FROM order_feed
+        WHERE item_id IS NOT NULL AND source_file IN (SELECT file_name FROM candidates)
         UNION ALL
         SELECT item_id, '' AS known_from FROM item_catalog
     )

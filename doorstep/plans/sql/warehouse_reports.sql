@@ -293,3 +293,74 @@ FROM (VALUES ('users'), ('driver'), ('store'), ('orders'), ('items'), ('order_to
 LEFT JOIN per_key t ON t.table_name = names.table_name
 LEFT JOIN per_file f ON f.table_name = t.table_name AND f.k = t.k
 GROUP BY names.table_name
+-- name: items_bought_together
+, bought AS (
+    SELECT order_id, item_id FROM w_order_to_item
+    WHERE item_quantity > item_canceled_quantity AND coalesce(item_replaced_id, 0) = 0
+),
+bought_orders AS (
+    SELECT item_id, count(*) AS n FROM bought GROUP BY item_id
+)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders_together, any_value(x.n) AS orders_a,
+       any_value(y.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM bought) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM bought a
+JOIN bought b ON b.order_id = a.order_id AND b.item_id > a.item_id
+JOIN bought_orders x ON x.item_id = a.item_id
+JOIN bought_orders y ON y.item_id = b.item_id
+GROUP BY 1, 2
+-- name: repricing_effect
+, order_time_prices AS (
+    SELECT order_id, item_id, item_price FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id, item_id
+            ORDER BY source_file DESC, item_quantity DESC NULLS LAST, item_canceled_quantity DESC NULLS LAST,
+                     item_replaced_id DESC NULLS LAST, item_discount DESC NULLS LAST,
+                     item_price DESC NULLS LAST) AS rn
+        FROM lrows) WHERE rn = 1
+),
+repriced AS (
+    SELECT month, item_id, sum(units * latest) AS a, sum(units * ordered) AS b FROM (
+        SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, l.item_id,
+               CAST(greatest(coalesce(l.item_quantity, 0) - coalesce(l.item_canceled_quantity, 0), 0) * 1000 AS HUGEINT)
+                 * CAST(10000 - coalesce(l.item_discount, 0) * 100 AS HUGEINT)
+                 * CAST(10000 - coalesce(o.order_discount, 0) * 100 AS HUGEINT) AS units,
+               CAST(i.item_price * 100 AS HUGEINT) AS latest, CAST(p.item_price * 100 AS HUGEINT) AS ordered
+        FROM w_order_to_item l
+        JOIN w_orders o ON o.order_id = l.order_id
+        JOIN w_items i ON i.item_id = l.item_id
+        JOIN order_time_prices p ON p.order_id = l.order_id AND p.item_id = l.item_id)
+    GROUP BY 1, 2
+)
+SELECT month, item_id,
+       CAST(CAST(sign(a) * ((abs(a) + 50000000000) // 100000000000) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(15,2))
+         AS revenue_latest,
+       CAST(CAST(sign(b) * ((abs(b) + 50000000000) // 100000000000) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(15,2))
+         AS revenue_at_order,
+       CAST(CAST(sign(a - b) * ((abs(a - b) + 50000000000) // 100000000000) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(15,2))
+         AS effect
+FROM repriced
+-- name: store_hour_load
+, created AS (
+    SELECT order_id, max(created_at) AS created_at FROM lrows r
+    WHERE source_file = (SELECT max(source_file) FROM lrows l WHERE l.order_id = r.order_id)
+    GROUP BY order_id
+),
+counted AS (
+    SELECT o.store_id, hour(c.created_at) AS hour, CAST(c.created_at AS DATE) AS day, count(*) AS n
+    FROM w_orders o JOIN created c ON c.order_id = o.order_id GROUP BY 1, 2, 3
+),
+by_hour AS (
+    SELECT store_id, hour, sum(n) AS n, max(n) AS busiest FROM counted GROUP BY 1, 2
+),
+hours AS (
+    SELECT s.store_id, h.hour, h.hour >= t.opens_hour AND h.hour < t.closes_hour AS is_open
+    FROM (SELECT DISTINCT store_id FROM counted) s
+    CROSS JOIN (SELECT unnest(range(24)) AS hour) h
+    LEFT JOIN store_hours t ON t.store_id = s.store_id
+)
+SELECT g.store_id, CAST(g.hour AS INTEGER) AS hour, g.is_open, CAST(coalesce(b.n, 0) AS BIGINT) AS orders,
+       CAST(coalesce(b.busiest, 0) AS BIGINT) AS busiest_day_orders,
+       coalesce(b.n, 0) / (SELECT date_diff('day', min(day), max(day)) + 1 FROM counted) AS orders_per_day
+FROM hours g LEFT JOIN by_hour b ON b.store_id = g.store_id AND b.hour = g.hour
+WHERE b.n IS NOT NULL OR g.is_open

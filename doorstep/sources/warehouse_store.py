@@ -108,13 +108,14 @@ class WarehouseStore:
         tables: dict[str, str] | None = None,
         partitions: dict[str, dict[str, str]] | None = None,
         info: dict | None = None,
-        blocks: dict[str, dict[str, str]] | None = None,
+        blocks: dict[str, dict[str, str | None]] | None = None,
         marks: dict[str, int] | None = None,
     ) -> Manifest:
         """Publish new table folders on top of the current manifest, in one step.
 
         ``partitions`` maps a mart to its complete new month -> folder map;
-        ``blocks`` maps a block-partitioned table to its rewritten blocks only.
+        ``blocks`` maps a block-partitioned table to its rewritten blocks only,
+        with None for a block that lost all its rows.
         """
         current = self.manifest()
         if commit <= current.commit:
@@ -123,7 +124,7 @@ class WarehouseStore:
         merged_parts.update({mart: dict(parts) for mart, parts in (partitions or {}).items()})
         merged_blocks = {k: dict(v) for k, v in current.blocks.items()}
         for name, written in (blocks or {}).items():
-            merged_blocks.setdefault(name, {}).update(written)
+            merged_blocks[name] = {b: f for b, f in {**merged_blocks.get(name, {}), **written}.items() if f}
         new = Manifest(
             commit,
             {**current.tables, **(tables or {})},
@@ -149,6 +150,16 @@ class WarehouseStore:
         self._manifest = new
         return new
 
+    def branch(self, root: str) -> WarehouseStore:
+        """A store under ``root`` that starts with this one's tables, without copying them.
+
+        Written folders never change, so both stores can go on independently.
+        """
+        now = self.manifest()
+        other = WarehouseStore(self.spark, root, now.order_block)
+        other.commit(max(now.commit, 1), now.tables, now.partitions, {"kind": "branch"}, now.blocks, now.marks)
+        return other
+
     # ---- tables ------------------------------------------------------------
 
     def table_path(self, name: str, commit: int) -> str:

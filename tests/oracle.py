@@ -15,6 +15,8 @@ INPUT_TABLES = (
     "payment_type_dim",
     "item_category_dim",
     "item_catalog",
+    "courier_shifts",
+    "store_hours",
 )
 
 

@@ -1,4 +1,4 @@
-"""An item counts as known from the first file that carried it, however files are read; marts catch up after a stop."""
+"""Which items a replacement may name, however files are read; marts catch up after a stop."""
 
 import datetime as dt
 import os
@@ -6,10 +6,12 @@ import os
 import pytest
 
 from doorstep.operators.items_mart import item_line_enrichment
+from doorstep.operators.quality import validate_feed
 from doorstep.plans.load_job import committed_warehouse, run_load
 from doorstep.plans.mart_job import load_then_refresh
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.plans.views import WarehouseViews
+from doorstep.sources.landing import discover_new_files
 from doorstep.sources.warehouse_store import WarehouseStore
 from doorstep.streaming.stream_load import run_stream_load
 from tests.feedrows import ITEMS, build_inputs, feed_rows, golden_rows, t
@@ -18,19 +20,42 @@ from tests.test_streaming import _write_landing_file
 ORDER = {6: (9, 2, t(9, 10), t(9, 10, 5), None, None, 0.0, 9.0, "Kazan, Street 9", "card")}
 
 
-@pytest.mark.parametrize("files_per_trigger", [1, 2])
-def test_a_recorded_file_makes_its_items_known_to_the_stream(spark, scratch, files_per_trigger):
+def _recorded_and_new(spark):
+    """Item 13 comes only in a file that an earlier system recorded; the next file names it as a replacement."""
     items = {**ITEMS, 13: ("Apple", "fruit", 10.0)}
     a = feed_rows(ORDER, [(6, 13, 1.0, 0.0, 0.0, None)], [(6, 5, None, None)], "a.parquet", items=items)
     b = feed_rows(ORDER, [(6, 12, 2.0, 0.0, 0.0, 13)], [(6, 5, None, None)], "b.parquet")
-    start = build_inputs(spark, [], files=[], ledger=[("a.parquet", dt.datetime(2025, 1, 1))])
+    return a, b, [("a.parquet", dt.datetime(2025, 1, 1))]
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2])
+def test_items_of_recorded_files_are_unknown_to_the_stream(spark, scratch, files_per_trigger):
+    a, b, ledger = _recorded_and_new(spark)
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     _write_landing_file(spark, a, landing, "a.parquet", 1_700_000_000)
     _write_landing_file(spark, b, landing, "b.parquet", 1_700_000_001)
     store = WarehouseStore(spark, f"{scratch}/stream")
+    start = build_inputs(spark, [], files=[], ledger=ledger)
     state = run_stream_load(spark, landing, store, start, f"{scratch}/chk", max_files_per_trigger=files_per_trigger)
-    assert state.loaded == ["b.parquet"] and state.failed_file is None
+    assert state.loaded == [] and state.failed_file == "b.parquet"
+
+
+def test_items_of_recorded_files_are_unknown_to_later_files(spark, scratch):
+    a, b, ledger = _recorded_and_new(spark)
+    own = feed_rows(ORDER, [(6, 10, 1.0, 0.0, 0.0, 12), (6, 12, 1.0, 0.0, 0.0, None)], [(6, 5, None, None)], "a.parquet")
+    inputs = build_inputs(spark, a + own + b, ledger=ledger)
+    listed = discover_new_files(inputs.landing, inputs.ledger)
+    found = validate_feed(inputs.feed, inputs.catalog, listed).collect()
+    assert [(r["source_file"], r["item_id"], r["rule"]) for r in found] == [("b.parquet", 12, "replacement_unknown")]
+    assert run_load(spark, inputs, WarehouseStore(spark, f"{scratch}/wh")).statuses == [("b.parquet", "failed", 1)]
+
+
+def test_items_of_loaded_files_are_known_to_later_loads(spark, scratch):
+    a, b, _ = _recorded_and_new(spark)
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    run_load(spark, build_inputs(spark, a), store)
+    assert run_load(spark, build_inputs(spark, b), store).loaded_files == ["b.parquet"]
 
 
 @pytest.mark.parametrize("mart", ["orders_mart", "items_mart"])
