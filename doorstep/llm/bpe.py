@@ -56,6 +56,11 @@ class Remembered(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        """Drop all entries, so that an idle worker leaves its memory to others."""
+        self.clear()
+        self.older = {}
+
 
 class BoundaryEncoder:
     """Encodes and decodes with the byte-level BPE tokenizer of a ``tokenizers`` JSON definition.
@@ -84,6 +89,11 @@ class BoundaryEncoder:
         self.pieces = Remembered(self._piece)
         self.fragments = Remembered(self._fragment)
 
+    def forget(self) -> None:
+        """Drop what was remembered of the texts so far."""
+        for memory in (self.words, self.pieces, self.fragments):
+            memory.forget()
+
     def _fragment(self, key: tuple[str, bool]) -> bytes:
         text, ends_word = key
         tokens = (self.last if ends_word else self.inner).tokenize(text)
@@ -129,7 +139,7 @@ class BoundaryEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> BoundaryEncoder:
-    """The worker's own encoder for a definition; it keeps its caches from task to task."""
+    """The worker's own encoder for a definition, read once and used by all its tasks."""
     return BoundaryEncoder(definition)
 
 
@@ -156,5 +166,6 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
                 ids = own.encode(value)
                 rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        own.forget()
 
     return docs.withColumn("bpe", digests(F.col(text)))

@@ -51,6 +51,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(sizes), lists], names=["doc_id", "n_tokens", "tokens"])
+        own.forget()
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, "doc_id long, n_tokens long, tokens array<int>").write.options(**FILE_OPTIONS).parquet(path)
