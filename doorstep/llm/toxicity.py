@@ -210,24 +210,23 @@ def _thresholds(docs: DataFrame, marked: DataFrame, model: ToxicityModel, learne
     A language without labels of both kinds gets the threshold of all languages
     together.  Texts are scored where they are; only scores meet the labels.
     """
-    key = F.xxhash64(F.col("doc_id").cast("long"))
-    shared = docs.sparkSession.sparkContext.broadcast((model, learned, KeyFilter(marked.select(key.alias("key")), "key")))
-
-    @F.pandas_udf("boolean")
-    def may_be_marked(keys: pd.Series) -> pd.Series:
-        return pd.Series(shared.value[2].may_hold(keys.to_numpy(np.int64).view(np.uint64)))
-
-    @F.pandas_udf("language long, step long, fresh boolean")
-    def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        model, learned, _ = shared.value
-        for ids, texts in batches:
-            parts = [features(part) for _, part in chunks(texts.tolist())]
-            language = np.concatenate([model.language(*p) for p in parts] or [np.zeros(0, int)])
-            steps = np.concatenate([np.floor(model.network.logits(*p) * STEPS) for p in parts] or [np.zeros(0)])
-            yield pd.DataFrame({"language": language, "step": steps.astype(np.int64), "fresh": ~np.isin(ids, learned)})
-
-    scored = docs.where("doc_id is not null").where(may_be_marked(key)).select("doc_id", judged("doc_id", "text").alias("judged")).join(marked, "doc_id")
-    rows = scored.groupBy("judged.language", "judged.step", "judged.fresh", "toxic").count().toArrow().to_pandas()
+    key = F.xxhash64(F.col("doc_id").cast("long")).alias("key")
+    shared = docs.sparkSession.sparkContext.broadcast((model, learned, KeyFilter(marked.select(key), "key")))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, learned, known = shared.value
+        for batch in batches:
+            batch = batch.filter(pa.array(known.may_hold(np.asarray(batch.column(1)).view(np.uint64))))
+            for first, part in chunks(texts_of(batch.column(2))):
+                words = features(part)
+                ids = np.asarray(batch.column(0).slice(first, len(part)))
+                steps = np.floor(model.network.logits(*words) * STEPS).astype(np.int64)
+                columns = [ids, model.language(*words), steps, ~np.isin(ids, learned)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "language", "step", "fresh"])
+
+    judged = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), key, "text")
+    scored = judged.mapInArrow(judge, "doc_id long, language long, step long, fresh boolean").join(marked, "doc_id")
+    rows = scored.groupBy("language", "step", "fresh", "toxic").count().toArrow().to_pandas()
 
     def first_of_both_kinds(*choices: pd.DataFrame) -> pd.DataFrame:
         return next(c for c in choices if c["toxic"].nunique() == 2)
