@@ -4,7 +4,8 @@ The pieces of an existing vocabulary span a lattice over every word.  A piece's
 weight joins its vocabulary score with how often the vocabulary's own splitting
 uses it in the training texts.  The forward recursion adds up the probabilities
 of all paths in log space, so a text's score doesn't hang on one segmentation.
-A word seen in training has one more path: the whole word, weighted by its count.
+A second score adds one more path to each word seen in training: the whole word,
+weighted by its count.
 
 Each distinct word of the corpus is counted and scored once.  Texts get the
 results back by a join; the most frequent words, which would crowd a few tasks
@@ -120,9 +121,9 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
     """Scores of all texts by a model that learns from those not ``held_out``.
 
     One row per distinct ``doc_id`` and text: ``held_out``, ``n_tokens`` (words and
-    one end), ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (log10 probability by smoothed word counts) and ``score`` (log10 probability
-    by the lattice).  Null and empty texts consist of their end alone.
+    one end), ``n_known`` (tokens seen in training), ``train_tokens``, and three log10
+    probabilities: ``base_score`` by smoothed word counts, ``score`` by the lattice,
+    and ``mixed_score`` by the lattice with whole words as further paths.  Null and empty texts consist of their end alone.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     words = checkpointed(count_words(rows, ~F.col("held_out")))
@@ -131,13 +132,13 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
     train_tokens, distinct = seen.tokens + texts, seen.distinct + (texts > 0)
     shared = docs.sparkSession.sparkContext.broadcast(fit_lattice(words, texts, vocabulary_file))
 
-    def path_sum(count: int, pieces: float) -> float:
-        """Log10 probability of a word by its own count and by its pieces, which get the share of new words among all."""
+    def path_sums(count: int, pieces: float) -> tuple[float, float]:
+        """Log10 probability of a word by its pieces, and with its own count, where pieces get the share of new words among all."""
         whole = math.log(count) if count else -math.inf
         spelled = math.log(distinct + 1) + pieces
         top = max(whole, spelled)
         total = top + math.log(math.exp(whole - top) + math.exp(spelled - top))
-        return (total - math.log(train_tokens + distinct + 1)) / math.log(10)
+        return pieces / math.log(10), (total - math.log(train_tokens + distinct + 1)) / math.log(10)
 
     def base(count: int) -> float:
         return math.log10((count + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
@@ -145,13 +146,14 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = shared.value
         for batch in batches:
-            logs = [path_sum(n, lattice.word(w)) for w, n in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs, pa.float64())], names=["word", "count", "model"])
+            logs = [path_sums(n, lattice.word(w)) for w, n in zip(*(c.to_pylist() for c in batch.columns))]
+            sums = [pa.array([s[k] for s in logs], pa.float64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *sums], names=["word", "count", "model", "mixed"])
 
-    lexicon = checkpointed(words.mapInArrow(score, "word string, count long, model double"))
+    lexicon = checkpointed(words.mapInArrow(score, "word string, count long, model double, mixed double"))
     short = lexicon.where((F.octet_length("word") <= FREQUENT_BYTES) & (F.col("count") > FREQUENT_SHARE * train_tokens)).collect()
-    frequent = docs.sparkSession.sparkContext.broadcast({r.word.encode(): (base(r["count"]), r.model, r["count"] > 0) for r in short})
-    end = (base(texts), path_sum(texts, shared.value.end), int(texts > 0))
+    frequent = docs.sparkSession.sparkContext.broadcast({r.word.encode(): (base(r["count"]), r.model, r.mixed, r["count"] > 0) for r in short})
+    end = (base(texts), *path_sums(texts, shared.value.end), int(texts > 0))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text a row with the sums of its frequent words, and one for each other word."""
@@ -165,18 +167,18 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
                 keys.append(i)
                 found.append(f" {i} {len(tokens)}")
                 times.append(len(tokens) + 1)
-                sums.append((end[0] + math.fsum(b * n for b, _, _, n in known), end[1] + math.fsum(m * n for _, m, _, n in known), end[2] + sum(k * n for _, _, k, n in known)))
+                sums.append([end[k] + math.fsum(values[k] * values[-1] for values in known) for k in range(4)])
                 rest = [(w.decode(), n) for w, n in counts.items() if w not in table]
                 keys += [i] * len(rest)
                 found += [w for w, _ in rest]
                 times += [n for _, n in rest]
-                sums += [(None, None, None)] * len(rest)
+                sums += [[None] * 4] * len(rest)
             at = pa.array(keys, pa.int64())
             columns = [batch.column(0).take(at), batch.column(1).take(at), batch.column(3).take(at), pa.array(found, pa.string()), pa.array(times, pa.int64())]
-            columns += [pa.array([s[k] for s in sums], kind) for k, kind in enumerate((pa.float64(), pa.float64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "held_out", "word", "times", "base_sum", "model_sum", "known_sum"])
+            columns += [pa.array([s[k] for s in sums], pa.float64()) for k in range(4)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "held_out", "word", "times", "base_sum", "model_sum", "mixed_sum", "known_sum"])
 
-    schema = "doc_id long, text_hash long, held_out boolean, word string, times long, base_sum double, model_sum double, known_sum long"
+    schema = "doc_id long, text_hash long, held_out boolean, word string, times long, base_sum double, model_sum double, mixed_sum double, known_sum double"
     tokens = rows.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", "held_out").mapInArrow(split, schema)
     count = F.coalesce("count", F.lit(0))
     smoothed = F.log10((count + 0.1) / F.lit(train_tokens + 0.1 * (distinct + 1)))
@@ -191,7 +193,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
             (F.sum(F.when(total, F.col("known_sum")).when(count > 0, F.col("times")).otherwise(0)) / copies).cast("long").alias("n_known"),
             F.lit(train_tokens).cast("long").alias("train_tokens"),
             (F.sum(F.when(total, F.col("base_sum")).otherwise(smoothed * F.col("times"))) / copies).alias("base_score"),
-            (F.sum(F.when(total, F.col("model_sum")).otherwise(F.col("model") * F.col("times"))) / copies).alias("score"),
+            *((F.sum(F.when(total, F.col(f"{c}_sum")).otherwise(F.col(c) * F.col("times"))) / copies).alias(name) for c, name in (("model", "score"), ("mixed", "mixed_score"))),
         )
         .drop("text_hash")
     )

@@ -110,7 +110,24 @@ def test_document_probability(spark):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
         assert rows[i].base_score == pytest.approx(base)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
-        assert rows[i].score < 0
+        assert rows[i].score < 0 and rows[i].mixed_score < 0
+
+
+def _all_splits(word, pieces):
+    """The probability of every way to write ``word`` in pieces, added up."""
+    return 1.0 if not word else sum(math.exp(pieces[word[:n]]) * _all_splits(word[n:], pieces) for n in range(1, len(word) + 1) if word[:n] in pieces)
+
+
+def test_document_score_is_the_sum_over_all_segmentations(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(1, "the cats sat"), (2, "the newest mats"), (3, "cats")], SCHEMA)
+    held = F.col("doc_id") == 2
+    words = lattice_lm.count_words(docs, ~held)
+    lattice = lattice_lm.fit_lattice(words, 2, vocabulary)
+    rows = {r.doc_id: r.score for r in lattice_lm.score_documents(docs, held, vocabulary).collect()}
+    for i, text in ((1, "the cats sat"), (2, "the newest mats")):
+        expected = sum(math.log(_all_splits("\u2581" + w, lattice.pieces)) for w in text.split()) + lattice.end
+        assert rows[i] == pytest.approx(expected / math.log(10))
 
 
 def test_lattice_sums_over_all_segmentations():
