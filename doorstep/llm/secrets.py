@@ -28,8 +28,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Characters of the shortest key worth parsing.
 SHORTEST = 40
-#: Base64 of either alphabet, also wrapped over lines, up to a boundary line of PEM.
-BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*={{0,2}}")
+#: A line break inside a key: real or written as an escape, with blanks before it and an indent or quote marks after it.
+LINE_BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\++r)?\\++n)[ \t>]*+")
+#: Base64 of either alphabet, also wrapped over lines, up to a boundary line of PEM.  The letter of an escape begins none.
+BASE64 = re.compile(rf"(?<!\\(?=[nrt]))[A-Za-z0-9+/_-]{{{SHORTEST},}}(?:{LINE_BREAK.pattern}(?!-----)[A-Za-z0-9+/_-]+)*={{0,2}}")
 ANY_HEX = re.compile(r"[0-9a-fA-F]{64,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 
@@ -127,11 +129,12 @@ def _key_at(symbols: str, at: int) -> tuple[str, int] | None:
 def _base64_keys(text: str) -> Iterator[Span]:
     """Private keys in base64; lines of other text may stand before and after them."""
     for run in BASE64.finditer(text):
-        lines, count = [], 0
-        for line in re.finditer(r"\S+", run[0]):
-            lines.append((count, run.start() + line.start()))
-            count += len(line[0])
-        symbols, done = "".join(run[0].split()), 0
+        lines, parts, count, begin = [], [], 0, 0
+        for end, after in [*(b.span() for b in LINE_BREAK.finditer(run[0])), (len(run[0]), 0)]:
+            lines.append((count, run.start() + begin))
+            parts.append(run[0][begin:end])
+            count, begin = count + end - begin, after
+        symbols, done = "".join(parts), 0
         for at, start in lines:
             if at >= done and (key := _key_at(symbols, at)):
                 kind, done = key

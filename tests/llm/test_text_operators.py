@@ -116,6 +116,19 @@ def test_unpadded_keys_end_by_their_own_length(kind, key):
     assert secrets.structured_spans(key.hex() + "ab") == [(kind, 0, 2 * len(key))]
 
 
+# The ways in which keys stand in settings, logs and mails; the key itself is made up.
+@pytest.mark.parametrize(
+    ("line_break", "begin"),
+    [("\\n", "-----BEGIN PRIVATE KEY-----\\n"), ("\\\\n", ""), ("\\r\\n", "\\r\\n"), ("\n    ", "key: |\n    "), ("\n> ", "> "), (" \n", ""), ("\r\n\t", "\t")],
+)
+def test_keys_are_found_however_their_lines_are_joined(line_break, begin):
+    encoded = base64.b64encode(b"\x30\x81\x96\x02\x01\x00\x30\x01\x00\x04\x81\x8d" + b"\x07" * 141).decode()
+    wrapped = line_break.join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+    for end in ("", f"{line_break}-----END PRIVATE KEY-----", " and text"):
+        assert secrets.structured_spans(begin + wrapped + end) == [("der_key", len(begin), len(begin) + len(wrapped))]
+        assert secrets.redact(begin + wrapped + end) == f"{begin}[secret]{end}"
+
+
 def test_scan_covers_every_row(docs):
     rows = secrets.scan_secrets(docs).select("doc_id", "secrets.*").collect()
     assert len(rows) == len(TEXTS) + 2
