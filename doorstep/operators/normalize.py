@@ -135,17 +135,27 @@ def _merge(current: DataFrame | None, new: DataFrame) -> DataFrame:
     return new if current is None else current.select(*new.columns).unionByName(new)
 
 
+def upsert_labels(current: Warehouse, batch: DataFrame) -> dict[str, DataFrame]:
+    """The payment types and item categories with those first seen in ``batch``."""
+    return {
+        name: assign_surrogate_keys(first_seen_labels(batch, name), current.versioned[name], name, f"{name}_id")
+        for name in ("payment_type", "item_category")
+    }
+
+
 def upsert_warehouse(
     current: Warehouse,
     batch: DataFrame,
     catalog: DataFrame | None = None,
+    labels: dict[str, DataFrame] | None = None,
 ) -> Warehouse:
     """Upsert typed feed rows (``batch``, with ``source_file``) into ``current``.
 
     ``current`` must hold at least ``payment_type`` and ``item_category``;
-    other tables may be missing (empty).  ``catalog`` seeds ``items`` when the
-    warehouse has no items table yet.  Labels first seen in the batch get new
-    ids after the current maximum; nothing is ever deleted.
+    other tables may be missing (empty).  Items of ``catalog`` that the
+    warehouse lacks join its items.  Labels first seen in the batch get new
+    ids after the current maximum; nothing is ever deleted.  ``labels`` are the
+    tables of `upsert_labels` where they are already written.
     """
     cur = current.versioned
     out: dict[str, DataFrame] = {}
@@ -167,12 +177,7 @@ def upsert_warehouse(
         VERSION_FILE,
     )
 
-    out["payment_type"] = assign_surrogate_keys(
-        first_seen_labels(batch, "payment_type"), cur["payment_type"], "payment_type", "payment_type_id"
-    )
-    out["item_category"] = assign_surrogate_keys(
-        first_seen_labels(batch, "item_category"), cur["item_category"], "item_category", "item_category_id"
-    )
+    out.update(labels or upsert_labels(current, batch))
 
     order_cols = ["order_id", *ORDER_VERSION, VERSION_FILE]
     orders = latest_per_key(
@@ -182,10 +187,11 @@ def upsert_warehouse(
     out["orders"] = orders.select(*ORDERS.columns, "payment_type", "canceled_at_full", VERSION_FILE)
 
     item_cols = ["item_id", *ITEM_VERSION, VERSION_FILE]
-    seed = cur.get("items")
-    if seed is None and catalog is not None:
+    stored = _strip(cur.get("items"), item_cols)
+    if catalog is not None:
         seed = catalog_versions(catalog)
-    items = latest_per_key(_merge(_strip(seed, item_cols), item_versions(batch)), ["item_id"], ITEM_VERSION)
+        stored = seed if stored is None else _merge(stored, seed.join(stored, "item_id", "left_anti"))
+    items = latest_per_key(_merge(stored, item_versions(batch)), ["item_id"], ITEM_VERSION)
     items = lookup_join(
         items.withColumnRenamed("item_category_id", "carried_category_id"),
         out["item_category"],

@@ -8,8 +8,8 @@ One run:
    anything is written;
 3. decides the files to load: in file mode, every file before the first
    failing one; in all-or-nothing mode, all files or none;
-4. upserts users, driver, store, payment_type, item_category, orders,
-   items, order_to_item and delivery in that order, each into a new folder;
+4. upserts payment_type and item_category, then users, driver, store, orders,
+   items, order_to_item and delivery, each into a new folder;
 5. writes the ledger with each loaded file stamped with the run time, after
    the tables;
 6. publishes tables, ledger and the run report in one commit.
@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions import wall_clock
-from doorstep.operators.normalize import Warehouse, initial_warehouse, upsert_warehouse
+from doorstep.operators.dims import counted_dimension
+from doorstep.operators.normalize import Warehouse, initial_warehouse, upsert_labels, upsert_warehouse
 from doorstep.operators.quality import validate_feed
 from doorstep.plans.load_plan import LOADED, batch_statuses, file_statuses, rows_of_files
 from doorstep.plans.setup import BLOCKED_TABLES, stored_schemas
@@ -41,7 +42,6 @@ from doorstep.sources.inputs import LoadInputs
 from doorstep.sources.landing import discover_new_files, is_loadable_name
 from doorstep.sources.warehouse_store import WarehouseStore
 
-# Items with the first file that carried them, so that a check needs no earlier file again.
 LEDGER = PROCESSED_FILES.name
 RUN_REPORT = "load_run"
 RUN_STATS = "load_stats"
@@ -59,22 +59,20 @@ class LoadResult:
         return [f for f, s, _ in self.statuses if s == LOADED]
 
 
-def stored_warehouse(
-    store: WarehouseStore, inputs: LoadInputs, blocks: list[int] | None = None
-) -> tuple[Warehouse, DataFrame | None]:
-    """The committed warehouse (order-keyed tables only in ``blocks``), or the starting dimensions."""
+def stored_warehouse(store: WarehouseStore, inputs: LoadInputs, blocks: dict[str, list[int]]) -> Warehouse:
+    """The committed warehouse, or the starting dimensions; tables in blocks only in those listed for their key."""
     if not store.has("payment_type"):
-        return initial_warehouse(inputs.payment_types, inputs.categories), inputs.catalog
+        return initial_warehouse(inputs.payment_types, inputs.categories)
     schemas = stored_schemas()
     versioned = {}
     for t in WAREHOUSE_TABLES:
         if not store.has(t.name):
             continue
         if t.name in BLOCKED_TABLES:
-            versioned[t.name] = store.read_blocks(t.name, blocks, schemas[t.name])
+            versioned[t.name] = store.read_blocks(t.name, blocks[BLOCKED_TABLES[t.name]], schemas[t.name])
         else:
             versioned[t.name] = store.read(t.name, schemas[t.name])
-    return Warehouse(versioned), None
+    return Warehouse(versioned)
 
 
 def stored_ledger(store: WarehouseStore, inputs: LoadInputs) -> DataFrame:
@@ -127,17 +125,25 @@ def run_load(
     # Not cached: each table's upsert scans only its own columns of the Parquet
     # feed, which at scale costs less than holding every column of the batch.
     batch = type_feed(rows_of_files(candidate_rows, loaded_df))
-    touched = [int(r["b"]) for r in batch.select(store.block_of("order_id").alias("b")).distinct().collect()]
-    current, catalog = stored_warehouse(store, inputs, touched)
-    updated = upsert_warehouse(current, batch, catalog)
-    paths, blocks = {}, {}
+    touched = store.touched_blocks(batch, *dict.fromkeys(BLOCKED_TABLES.values()))
+    current = stored_warehouse(store, inputs, touched)
+    paths, blocks, labels = {}, {}, {}
+    # Labels come first, so that the other tables look ids up in stored tables of known size.
+    for name, table in upsert_labels(current, batch).items():
+        paths[name] = store.write_table(name, table, commit)
+        labels[name] = counted_dimension(spark.read.schema(table.schema).parquet(paths[name]))
+        if on_table_written:
+            on_table_written(name)
+    updated = upsert_warehouse(current, batch, inputs.catalog, labels)
     for spec in WAREHOUSE_TABLES:
-        # sorted by key inside each file: tight Parquet min/max statistics for key lookups
-        table = updated.versioned[spec.name].sortWithinPartitions(*spec.key)
+        if spec.name in labels:
+            continue
+        table = updated.versioned[spec.name]
         if spec.name in BLOCKED_TABLES:
-            blocks[spec.name] = store.write_blocks(spec.name, table, commit)
+            blocks[spec.name] = store.write_blocks(spec.name, table, commit, BLOCKED_TABLES[spec.name], spec.key)
         else:
-            paths[spec.name] = store.write_table(spec.name, table, commit)
+            # sorted by key inside each file: tight Parquet min/max statistics for key lookups
+            paths[spec.name] = store.write_table(spec.name, table.sortWithinPartitions(*spec.key), commit)
         if on_table_written:
             on_table_written(spec.name)
     stamp = wall_clock(load_time)

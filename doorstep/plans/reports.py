@@ -24,7 +24,7 @@ from doorstep.operators import quality
 from doorstep.operators.baskets import items_bought_together as _items_bought_together
 from doorstep.operators.buyer_identity import buyer_identities as _buyer_identities
 from doorstep.operators.components import substitution_groups as _substitution_groups
-from doorstep.operators import courier_time, price_history, store_demand
+from doorstep.operators import courier_time, order_flow, price_history, store_demand
 from doorstep.operators.normalize import Warehouse
 from doorstep.plans.load_job import RUN_REPORT, RUN_STATS, committed_warehouse, run_load, run_report, stats_report
 from doorstep.plans.load_plan import LOADED, plan_incremental_load, rows_of_files
@@ -364,6 +364,17 @@ def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_demand.store_demand_forecast(LoadedWarehouse(spark, source_dir).table("orders"))
 
 
+def active_buyer_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active, new, returned and lapsed buyers of each store by day."""
+    return order_flow.active_buyer_balance(LoadedWarehouse(spark, source_dir).table("orders"))
+
+
+def order_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In which order payment, delivery and cancellation happen at each store, how often and how fast."""
+    lw = LoadedWarehouse(spark, source_dir)
+    return order_flow.order_paths(lw.table("orders"), lw.loaded_rows, lw.table("delivery"))
+
+
 def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of items bought in the same order, and how much more often than by chance."""
     return _items_bought_together(LoadedWarehouse(spark, source_dir).table("order_to_item"))

@@ -11,8 +11,14 @@ from doorstep.schemas import PROCESSED_FILES, TS, WAREHOUSE_TABLES, TableSpec
 from doorstep.sources.inputs import LoadInputs
 from doorstep.sources.warehouse_store import WarehouseStore
 
-# Order-keyed tables, stored in blocks of order ids.
-BLOCKED_TABLES = ("orders", "order_to_item", "delivery")
+# Tables stored in blocks of consecutive ids, with the column that holds the id.
+BLOCKED_TABLES = {
+    "users": "user_id",
+    "driver": "driver_id",
+    "orders": "order_id",
+    "order_to_item": "order_id",
+    "delivery": "order_id",
+}
 
 # Columns stored next to the public ones so later upserts can apply the version rule.
 HIDDEN_COLUMNS = {

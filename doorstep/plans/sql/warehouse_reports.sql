@@ -364,3 +364,51 @@ SELECT g.store_id, CAST(g.hour AS INTEGER) AS hour, g.is_open, CAST(coalesce(b.n
        coalesce(b.n, 0) / (SELECT date_diff('day', min(day), max(day)) + 1 FROM counted) AS orders_per_day
 FROM hours g LEFT JOIN by_hour b ON b.store_id = g.store_id AND b.hour = g.hour
 WHERE b.n IS NOT NULL OR g.is_open
+-- name: active_buyer_balance
+, visits AS (
+    SELECT DISTINCT store_id, user_id, CAST(created_at AS DATE) AS day FROM w_orders WHERE created_at IS NOT NULL
+),
+calendar AS (
+    SELECT store_id, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM visits), INTERVAL 1 DAY)) AS DATE) AS dt
+    FROM visits GROUP BY store_id
+),
+active AS (
+    SELECT DISTINCT store_id, user_id, CAST(day + CAST(i AS INTEGER) AS DATE) AS dt
+    FROM visits, range(28) r(i) WHERE user_id IS NOT NULL
+),
+firsts AS (SELECT store_id, user_id, min(day) AS first_day FROM visits GROUP BY 1, 2),
+arrivals AS (
+    SELECT a.store_id, a.dt, count(*) AS active, count(*) FILTER (WHERE f.first_day = a.dt) AS new,
+           count(*) FILTER (WHERE f.first_day < a.dt AND y.dt IS NULL) AS returned
+    FROM active a JOIN firsts f ON f.store_id = a.store_id AND f.user_id = a.user_id
+    LEFT JOIN active y ON y.store_id = a.store_id AND y.user_id = a.user_id AND y.dt = a.dt - 1
+    GROUP BY 1, 2
+),
+departures AS (
+    SELECT y.store_id, y.dt + 1 AS dt, count(*) AS lapsed
+    FROM active y ANTI JOIN active a ON a.store_id = y.store_id AND a.user_id = y.user_id AND a.dt = y.dt + 1
+    GROUP BY 1, 2
+)
+SELECT c.store_id, c.dt, CAST(coalesce(a.active, 0) AS BIGINT) AS active_buyers, CAST(coalesce(a.new, 0) AS BIGINT) AS new_buyers,
+       CAST(coalesce(a.returned, 0) AS BIGINT) AS returned_buyers, CAST(coalesce(d.lapsed, 0) AS BIGINT) AS lapsed_buyers
+FROM calendar c LEFT JOIN arrivals a ON a.store_id = c.store_id AND a.dt = c.dt
+LEFT JOIN departures d ON d.store_id = c.store_id AND d.dt = c.dt
+-- name: order_paths
+, last_file AS (SELECT order_id, max(source_file) AS source_file FROM lrows GROUP BY order_id),
+headers AS (
+    SELECT r.order_id, max(r.created_at) AS created, max(r.paid_at) AS paid, max(r.canceled_at) AS canceled
+    FROM lrows r JOIN last_file l ON l.order_id = r.order_id AND l.source_file = r.source_file GROUP BY 1
+),
+steps AS (
+    SELECT order_id, created AS moment, 1 AS place, 'created' AS step FROM headers
+    UNION ALL SELECT order_id, paid, 2, 'paid' FROM headers
+    UNION ALL SELECT order_id, min(delivery_started_at), 3, 'started' FROM w_delivery GROUP BY order_id
+    UNION ALL SELECT order_id, max(delivered_at), 4, 'delivered' FROM w_delivery GROUP BY order_id
+    UNION ALL SELECT order_id, canceled, 5, 'canceled' FROM headers
+),
+paths AS (
+    SELECT order_id, string_agg(step, '>' ORDER BY moment, place) AS path, (epoch_us(max(moment)) - epoch_us(min(moment))) / 1e6 AS seconds
+    FROM steps WHERE moment IS NOT NULL GROUP BY order_id
+)
+SELECT o.store_id, coalesce(p.path, '') AS path, CAST(count(*) AS BIGINT) AS orders, median(coalesce(p.seconds, 0)) AS median_seconds
+FROM w_orders o LEFT JOIN paths p ON p.order_id = o.order_id GROUP BY 1, 2

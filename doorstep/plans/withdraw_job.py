@@ -63,9 +63,10 @@ def withdraw_file(store: WarehouseStore, inputs: LoadInputs, file_name: str) ->
         if spec is ORDER_TO_ITEM:
             remaining_lines = stored.where(kept).unionByName(fresh)
         if spec.name in BLOCKED_TABLES:
-            touched = [int(r["b"]) for r in lost.select(store.block_of("order_id").alias("b")).distinct().collect()]
+            key = BLOCKED_TABLES[spec.name]
+            touched = store.touched_blocks(lost, key)[key]
             rest = store.read_blocks(spec.name, touched, stored.schema).where(kept)
-            written = store.write_blocks(spec.name, rest.unionByName(fresh).sortWithinPartitions(*spec.key), commit)
+            written = store.write_blocks(spec.name, rest.unionByName(fresh), commit, key, spec.key)
             blocks[spec.name] = {str(b): written.get(str(b)) for b in touched}
         else:
             paths[spec.name] = store.write_table(spec.name, stored.where(kept).unionByName(fresh).sortWithinPartitions(*spec.key), commit)

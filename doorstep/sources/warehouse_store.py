@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     tables/<table>/<commit>-<attempt>/part-*.parquet  one folder per written version
-    tables/<fact>/<commit>-<attempt>/order_block=K/   order-keyed tables, in blocks of order ids
+    tables/<large>/<commit>-<attempt>/id_block=K/     large tables, in blocks of consecutive ids
     marts/<mart>/<commit>-<attempt>/year=Y/month=M/part-*.parquet
     _commits/<commit>/part-*.json                     manifest: every visible path
 
@@ -11,9 +11,9 @@ A job writes each new table version into a fresh folder, then writes one
 manifest naming every table's current folder (unchanged tables keep their
 earlier folder).  Readers only follow the latest complete manifest, so a job
 that stops half-way leaves no partly written table visible, and a table is
-never overwritten while being read.  The order-keyed tables (orders, lines,
-courier legs) are kept in blocks of consecutive order ids, so a load reads
-and rewrites only the blocks its files touch; an order id never changes, so
+never overwritten while being read.  The tables that grow (buyers, couriers,
+orders, lines, courier legs) are kept in blocks of consecutive ids, so a load
+reads and rewrites only the blocks its files touch; an id never changes, so
 a key never moves between blocks.  Manifests are small JSON tables written
 with Spark, so the same code runs on a shared cluster filesystem.  One writer
 at a time is assumed: a store object reads the latest manifest once and then
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ COMMIT_WIDTH = 10
 
 
 DEFAULT_ORDER_BLOCK = 1 << 20
+#: Files that a block is written in at most.
+BLOCK_SLICES = 8
 
 
 @dataclass
@@ -187,16 +190,19 @@ class WarehouseStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    # ---- tables stored in blocks of order ids -------------------------------
+    # ---- tables stored in blocks of ids --------------------------------------
 
     @property
     def order_block(self) -> int:
         return self.manifest().order_block
 
-    def block_of(self, order_id) -> F.Column:
-        """The storage block of an order id: ids [k*B, (k+1)*B) share block k."""
-        col = F.col(order_id) if isinstance(order_id, str) else order_id
-        return F.floor(col / F.lit(self.order_block)).cast("bigint")
+    def block_of(self, key: str) -> F.Column:
+        """The storage block of an id: ids [k*B, (k+1)*B) share block k."""
+        return F.floor(F.col(key) / F.lit(self.order_block)).cast("bigint")
+
+    def touched_blocks(self, rows: DataFrame, *keys: str) -> dict[str, list[int]]:
+        """For every key column, the blocks that hold its ids in ``rows`` (short lists of numbers)."""
+        return rows.agg(*[F.collect_set(self.block_of(k)).alias(k) for k in keys]).first().asDict()
 
     def in_blocks(self, blocks: list[int], order_id: str = "order_id") -> F.Column:
         """``order_id`` lies in one of ``blocks``, as id ranges a Parquet scan can push down.
@@ -231,22 +237,26 @@ class WarehouseStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def write_blocks(self, name: str, df: DataFrame, commit: int, order_id: str = "order_id") -> dict[str, str]:
-        """Write ``df`` split into order-id blocks; returns {block: folder} of the blocks written."""
+    def write_blocks(self, name: str, df: DataFrame, commit: int, key: str, order: Sequence[str]) -> dict[str, str]:
+        """Write ``df`` split into blocks of ``key``, sorted by ``order``; returns {block: folder} of the blocks written.
+
+        A slice of a block goes to one task, so a block has at most `BLOCK_SLICES`
+        files however many tasks there are.
+        """
         path = self.table_path(name, commit)
-        df.withColumn("order_block", self.block_of(order_id)).write.mode("errorifexists").partitionBy(
-            "order_block"
-        ).parquet(path)
+        part = F.floor(F.col(key) * F.lit(BLOCK_SLICES) / F.lit(self.order_block))
+        placed = df.withColumn("id_block", self.block_of(key)).repartition("id_block", part)
+        placed.sortWithinPartitions("id_block", *order).write.mode("errorifexists").partitionBy("id_block").parquet(path)
         listed = (
             self.spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .load(path)
-            .select(F.regexp_extract("path", r"/order_block=(-?\d+)/", 1).alias("b"))
+            .select(F.regexp_extract("path", r"/id_block=(-?\d+)/", 1).alias("b"))
             .distinct()
             .collect()
         )
-        return {r["b"]: f"{path}/order_block={r['b']}" for r in listed if r["b"] != ""}
+        return {r["b"]: f"{path}/id_block={r['b']}" for r in listed if r["b"] != ""}
 
     # ---- marts partitioned by month -----------------------------------------
 

@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
+from doorstep.operators.dims import counted_dimension, lookup_join
 from doorstep.plans.load_job import committed_warehouse, public_table, run_load
 from doorstep.plans.reports import WarehouseViews
 from doorstep.sources.warehouse_store import WarehouseStore
@@ -169,3 +171,28 @@ def test_one_batch_equals_file_after_file(spark, scratch):
         a = sorted(map(tuple, public_table(together, name).collect()), key=str)
         b = sorted(map(tuple, public_table(apart, name).collect()), key=str)
         assert a == b, name
+
+
+def test_a_load_rewrites_only_touched_blocks_of_buyers_and_couriers(spark, scratch):
+    store = _store(spark, scratch)
+    a = golden_rows("a.parquet")
+    run_load(spark, build_inputs(spark, a), store)
+    before = {name: store.blocks_of(name) for name in ("users", "driver")}
+    b = feed_rows({6: (9, 2, t(9, 10), None, None, None, 0.0, 0.0, "Kazan, Street 9", "card")},
+                  [(6, 12, 1.0, 0.0, 0.0, None)], [(6, 4, None, None)], "b.parquet")
+    run_load(spark, build_inputs(spark, a + b), store)
+    changed = {name: {k for k, v in store.blocks_of(name).items() if before[name].get(k) != v} for name in before}
+    assert changed == {"users": {"4"}, "driver": {"2"}}
+    assert sorted(r["user_id"] for r in public_table(store, "users").collect()) == [1, 2, 3, 4, 9]
+
+
+def test_orders_are_not_shuffled_by_payment_label(spark):
+    labels = counted_dimension(spark.createDataFrame([(1, "card"), (2, "cash")], "payment_type_id int, payment_type string"))
+    orders = spark.range(10).select("id", F.when(F.col("id") < 9, "card").otherwise("cash").alias("payment_type"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(orders, labels, "payment_type", "payment_type_id")
+        assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+        assert {r["payment_type_id"] for r in joined.collect()} == {1, 2}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

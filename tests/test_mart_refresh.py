@@ -1,10 +1,12 @@
 """Refreshing the store mart after a load equals a full rebuild and leaves untouched months alone."""
 
+import pytest
+
 from doorstep.plans.load_job import committed_warehouse
 from doorstep.plans.mart_job import load_then_refresh
 from doorstep.plans.views import WarehouseViews
 from doorstep.sources.warehouse_store import WarehouseStore
-from tests.feedrows import GOLDEN_LEGS, GOLDEN_LINES, GOLDEN_ORDERS, build_inputs, feed_rows, t
+from tests.feedrows import GOLDEN_LEGS, GOLDEN_LINES, GOLDEN_ORDERS, ITEMS, build_inputs, feed_rows, t
 
 
 def _rows(df):
@@ -36,6 +38,23 @@ def test_refresh_rewrites_only_changed_months_and_equals_a_rebuild(spark, scratc
     assert str(revenue[1]) == "515.00"
 
 
+@pytest.mark.parametrize("mart", ["orders_mart", "items_mart"])
+def test_refresh_after_new_prices_stores_and_items_equals_a_rebuild(spark, scratch, mart):
+    store = WarehouseStore(spark, f"{scratch}/wh", order_block=4)
+    a = feed_rows(GOLDEN_ORDERS, GOLDEN_LINES, GOLDEN_LEGS, "a.parquet")
+    load_then_refresh(spark, build_inputs(spark, a), store, mart=mart)
+    # One order brings a new item, a new price of another and a moved store.
+    order = {9: (6, 2, t(9, 10), t(9, 10, 5), None, None, 0.0, 7.0, "Kazan, Street 9", "card")}
+    items = {**ITEMS, 10: ("Milk", "dairy", 130.0), 13: ("Cheese", "dairy", 300.0)}
+    lines = [(9, 10, 1.0, 0.0, 0.0, None), (9, 13, 2.0, 0.0, 0.0, 12)]
+    legs = [(9, 3, "2025-01-09 10:20:00", "2025-01-09 11:00:00")]
+    b = feed_rows(order, lines, legs, "b.parquet", items, {2: "Beta, Perm, Main st 2"})
+    refreshed = load_then_refresh(spark, build_inputs(spark, a + b), store, mart=mart)
+    views = WarehouseViews(committed_warehouse(store))
+    rebuilt = views.orders_mart() if mart == "orders_mart" else views.items_mart()
+    assert _rows(refreshed) == _rows(rebuilt)
+
+
 def test_block_ranges_reach_the_parquet_scan(spark, scratch):
     store = WarehouseStore(spark, f"{scratch}/wh", order_block=4)
     df = spark.createDataFrame([(i,) for i in range(20)], "order_id int")
