@@ -1,7 +1,7 @@
 """Benchmark questions inside documents, also when numbers, names or units were replaced.
 
-Words are reduced to a template first: numbers, units after a number, and
-capitalised words become typed placeholders.  A capitalised word that opens a
+Words are reduced to a template first: numbers, also with a unit written to them,
+units after a number, and capitalised words become typed placeholders.  A capitalised word that opens a
 sentence may be a name or not, so windows with one are taken both ways.  Windows
 of the template are joined by hash.  Windows with the item's own values always
 count.  Others count if each of their item values stands for one value of the
@@ -78,8 +78,14 @@ def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     starts = np.cumsum(words.counts) - words.counts
     opens[starts[words.counts > 0]] = True
     number = (inside(NUMERIC) == last - first) & (inside(DIGITS) > 0)
+    units = word_hashes([UNITS.encode()])[0]
+    # "35km": a number that ends in a unit.
+    joined = np.flatnonzero(DIGITS[data[first]] & ~number)
+    split = first[joined] + inside(NUMERIC)[joined]
+    measure = NUMERIC[data[split - 1]] & np.isin(words.hashes(split, last[joined]), units)
     unit = np.concatenate(([False], number[:-1])) & ~opens
-    unit[unit] = np.isin(hashes[unit], word_hashes([UNITS.encode()])[0])
+    unit[unit] = np.isin(hashes[unit], units)
+    number[joined[measure]] = True
     capitalised = UPPER[data[first]] & (inside(UPPER) == 1) & (last - first > 1) & ~number & ~unit
     name = capitalised & ~opens
     slot = number | unit | name

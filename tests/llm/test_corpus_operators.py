@@ -54,6 +54,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_unit_written_to_its_number_is_part_of_the_value(spark):
+    item = "a cyclist rides 35km before lunch and 12km after it, how far does the cyclist ride in all?"
+    texts = {1: item, 2: item.replace("35km", "41km").replace("12km", "9.5km"), 3: item.replace("35km", "far").replace("12km", "farther")}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: (r["coverage"], r["reparameterised"]) for r in found if r["doc_id"] < 3} == {1: (1.0, False), 2: (1.0, True)}
+    assert all(r["coverage"] < 1 for r in found if r["doc_id"] == 3)
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A train leaves with 120 people and Maria counts 35 km before it stops near the old harbour where 120 people wait."
     changed = item.replace("120", "77").replace("Maria", "Peter").replace("35", "9")
