@@ -74,12 +74,15 @@ class WarehouseStore:
 
     def _read_latest(self) -> Manifest:
         try:
-            commits = (
-                self.spark.read.schema("commit long, body string")
+            # Only names are listed; commit folders sort by number.
+            files = (
+                self.spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
-                .json(self.commits_dir)
+                .option("pathGlobFilter", "*.json")
+                .load(self.commits_dir)
             )
-            latest = commits.orderBy(F.col("commit").desc()).limit(1).collect()
+            newest = files.agg(F.max("path")).first()[0]
+            latest = self.spark.read.schema("commit long, body string").json(newest).collect() if newest else []
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return Manifest(order_block=self._order_block or DEFAULT_ORDER_BLOCK)
