@@ -1,4 +1,4 @@
-"""When orders reach each store: by hour of the day, and forecast by day."""
+"""When orders reach each store, by hour of the day and forecast by day, and how soon they are delivered."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from doorstep.functions import to_day
 
 #: Days of history that a forecast rests on, and days that it covers.
 HISTORY_DAYS, FORECAST_DAYS = 28, 7
+#: Share of orders that a promised delivery time should keep, and days at the end that test it.
+KEPT_SHARE, TEST_DAYS = 0.9, 7
+#: Orders by which a store's own time, or an hour's own factor, counts as much as the general one.
+STEADY_STORE, STEADY_HOUR = 5, 200
 
 
 def creation_times(loaded: DataFrame) -> DataFrame:
@@ -70,3 +74,40 @@ def _week(daily: DataFrame, first: dt.date, until: dt.date) -> DataFrame:
     missing = F.lit(0.0 if days >= 7 else 1.0)
     forecast = F.coalesce("level", F.lit(0.0)) * F.coalesce("share", missing)
     return grid.join(level, "store_id", "left").join(weekdays, "weekday", "left").select("store_id", "dt", forecast.alias("forecast_orders"))
+
+
+def delivery_time_promise(created: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Seconds that `KEPT_SHARE` of a store's orders don't exceed, by hour of creation, tested on the last days.
+
+    ``deliveries`` has ``last_delivered_at`` of each order.  A promise is the store's
+    own time times a factor for the hour, which all stores share.  Both lean to the
+    general value where they rest on few orders.  The last `TEST_DAYS` days are only
+    tested against, never learned from.
+    """
+    times = orders.select("order_id", "store_id").join(created, "order_id").join(deliveries.select("order_id", "last_delivered_at"), "order_id")
+    micros = F.expr("timestampdiff(MICROSECOND, created_at, last_delivered_at)")
+    waits = times.where("last_delivered_at > created_at").select(
+        F.col("store_id").cast("int"), F.hour("created_at").alias("hour"), to_day("created_at").alias("day"), (micros / 1e6).alias("wait")
+    )
+    last = waits.agg(F.max("day")).scalar()
+    marked = waits.withColumn("is_test", F.col("day") > F.date_sub(last, TEST_DAYS))
+    earlier = marked.where("not is_test")
+
+    def reached(column: str):
+        return F.percentile_approx(column, F.lit(KEPT_SHARE), F.lit(10_000))
+
+    overall = earlier.agg(reached("wait")).scalar()
+    own = F.count(F.lit(1)) / (F.count(F.lit(1)) + STEADY_STORE)
+    stores = earlier.groupBy("store_id").agg((own * reached("wait") + (1 - own) * overall).alias("usual"))
+    relative = earlier.join(stores, "store_id").select("hour", (F.col("wait") / F.col("usual")).alias("ratio"))
+    own = F.count(F.lit(1)) / (F.count(F.lit(1)) + STEADY_HOUR)
+    hours = relative.groupBy("hour").agg((own * reached("ratio") + (1 - own)).alias("factor"))
+
+    grid = marked.select("store_id").distinct().select("store_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    promise = F.ceil(F.coalesce("usual", overall) * F.coalesce("factor", F.lit(1.0))).cast("long")
+    promised = grid.join(stores, "store_id", "left").join(hours, "hour", "left").select("store_id", "hour", promise.alias("promised_seconds"))
+    tested = marked.where("is_test").join(promised, ["store_id", "hour"]).groupBy("store_id", "hour").agg(
+        F.count(F.lit(1)).alias("tested_orders"), F.count_if(F.col("wait") <= F.col("promised_seconds")).alias("kept_orders")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tested_orders", "kept_orders")]
+    return promised.join(tested, ["store_id", "hour"], "left").select("store_id", "hour", "promised_seconds", *counts)

@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators import quality
+from doorstep.operators.dimension_history import dimension_history as _dimension_history
 from doorstep.plans import load_job, mart_job, withdraw_job
 from doorstep.plans.load_job import committed_warehouse, latest_statuses, public_table, run_load
 from doorstep.plans.load_plan import LOADED
-from doorstep.plans.reports import loaded_store
+from doorstep.plans.reports import LoadedWarehouse, loaded_store
 from doorstep.plans.setup import ensure_warehouse
 from doorstep.schemas import PROCESSED_FILES, WAREHOUSE_TABLES
 from doorstep.session import work_dir
 from doorstep.sources.inputs import read_inputs
 from doorstep.sources.warehouse_store import WarehouseStore
 
+#: Stored table with the versions that `dimension_history` finds.
+DIMENSION_HISTORY = "dimension_history"
+
 
 def _loaded_store(spark: SparkSession, source_dir: str, purpose: str, **kwargs):
     store = WarehouseStore(spark, work_dir(spark, purpose))
@@ -142,3 +146,12 @@ def withdraw_loaded_file(spark: SparkSession, source_dir: str) -> DataFrame:
         if loaded:
             return withdraw_job.withdraw_file(store, read_inputs(spark, source_dir), loaded["file_name"])
     return withdraw_job.unchanged(store)
+
+
+def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history of buyers, couriers, stores and items beside the loaded warehouse; the stored history."""
+    lw = LoadedWarehouse(spark, source_dir)
+    history = _dimension_history(lw.loaded_rows, lw.inputs.catalog, lw.table("item_category"))
+    commit = lw.store.next_commit()
+    lw.store.commit(commit, {DIMENSION_HISTORY: lw.store.write_table(DIMENSION_HISTORY, history, commit)})
+    return lw.store.read(DIMENSION_HISTORY)

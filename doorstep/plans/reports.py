@@ -364,6 +364,12 @@ def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_demand.store_demand_forecast(LoadedWarehouse(spark, source_dir).table("orders"))
 
 
+def delivery_time_promise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery time to promise at each store and hour, and how many orders of the last week kept it."""
+    lw = LoadedWarehouse(spark, source_dir)
+    return store_demand.delivery_time_promise(store_demand.creation_times(lw.loaded_rows), lw.table("orders"), lw.delivery_summary)
+
+
 def active_buyer_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active, new, returned and lapsed buyers of each store by day."""
     return order_flow.active_buyer_balance(LoadedWarehouse(spark, source_dir).table("orders"))
