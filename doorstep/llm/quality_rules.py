@@ -1,9 +1,11 @@
 """Text quality by weak supervision: rules vote, and their accuracies are learned from how they agree.
 
 Every rule votes for good, for bad, or abstains.  Expectation maximisation
-estimates how often each rule is right, and a document is kept by its posterior
-probability of being good instead of having to pass every rule.  No labels are
-needed.
+estimates how often each rule is right about good texts and about bad ones, and a
+document is kept by its posterior probability of being good instead of having to
+pass every rule.  One rule alone is outvoted by the others unless it has proved
+reliable, so every kind of junk should show in the properties of two rules or more.
+No labels are needed.
 
 Everything is DataFrame expressions.  Only vote patterns (at most 3 to the power
 of the number of rules) enter the estimation, whatever the number of documents.
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +26,10 @@ from doorstep.session import checkpointed
 GOOD, ABSTAIN, BAD = 1, 0, -1
 #: Rounds of expectation maximisation; estimates of a few rules settle well before.
 ROUNDS = 20
-#: Right and wrong votes that every rule starts with.
-PRIOR_VOTES = (9.0, 1.0)
+#: Shares of good and of bad texts that a rule judges right before anything is learned: junk of one kind passes the rules for others.
+RIGHT_AT_START = (0.98, 0.5)
+#: Weight of these shares against all documents.
+START_WEIGHT = 0.01
 #: A document is kept from this posterior probability on.
 KEEP_FROM = 0.5
 
@@ -39,7 +44,7 @@ def measured(docs: DataFrame) -> DataFrame:
     marked = docs.select(
         "doc_id",
         text.alias("text"),
-        F.regexp_replace(text, r"[^#*$%&|<>!\p{Lu}]+", "").alias("marks"),
+        F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}\s]+", "").alias("marks"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"),
     )
     split = marked.select(
@@ -48,6 +53,7 @@ def measured(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("marks", r"[^#*$%&|<>]+", "")).alias("n_symbols"),
         F.length(F.regexp_replace("marks", r"[^\p{Lu}]+", "")).alias("n_capitals"),
         F.length(F.regexp_replace("marks", r"[^!]+", "")).alias("n_shouts"),
+        F.length("marks").alias("n_marks"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
     )
@@ -67,77 +73,107 @@ def measured(docs: DataFrame) -> DataFrame:
     places = ordered.withColumn("places", F.sort_array(F.transform(again, lambda item: item["place"]))).drop("placed")
     covered = F.transform("places", lambda place, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - place, F.lit(3))))
     total = F.aggregate(covered, F.lit(0), lambda total, words: total + words)
-    return places.withColumn("n_repeat_words", F.coalesce(total, F.lit(0))).drop("places")
+    others = F.col("n_marks") - F.col("n_capitals")
+    return places.withColumns({"n_repeat_words": F.coalesce(total, F.lit(0)), "n_others": others}).drop("places", "n_marks")
 
 
 def votes() -> dict[str, Column]:
-    """The rules over the columns of `measured`: one sign of junk each, and one for varied prose."""
+    """The rules over the columns of `measured`.
+
+    Each looks at one property of its own and votes both ways: for bad where the
+    property is typical of junk, for good where it is usual in prose.  Between the
+    two, and where a text is too short to tell, it abstains.
+    """
     words, letters = F.nullif("n_words", F.lit(0)), F.nullif("word_chars", F.lit(0))
-    against = {
-        "symbols": F.col("n_symbols") / words >= 0.1,
-        "capitals": F.col("n_capitals") / letters >= 0.3,
-        "shouts": F.col("n_shouts") / words >= 0.2,
-        "repeated_words": F.col("n_repeat_words") / words >= 0.4,
-        "repeated_lines": (F.col("n_dup_lines") >= 2) & (F.col("n_dup_lines") >= 0.3 * F.col("n_lines")),
-        "word_length": ~(letters / words).between(2, 15),
+
+    def share(part: str, whole: Column, good_below: float, bad_from: float) -> Column:
+        ratio = F.col(part) / whole
+        return F.when(ratio >= bad_from, BAD).when(ratio < good_below, GOOD).otherwise(ABSTAIN)
+
+    length = letters / words
+    return {
+        "symbols": share("n_symbols", words, 0.02, 0.1),
+        "capitals": share("n_capitals", letters, 0.15, 0.3),
+        "shouts": share("n_shouts", words, 0.05, 0.2),
+        "repeated_words": share("n_repeat_words", words, 0.1, 0.4),
+        "repeated_lines": F.when(F.col("n_lines") < 3, ABSTAIN).otherwise(share("n_dup_lines", F.col("n_lines"), 0.1, 0.3)),
+        "word_length": F.when(length.between(3, 12), GOOD).when(~length.between(2, 15), BAD).otherwise(ABSTAIN),
+        "other_characters": share("n_others", letters, 0.08, 0.12),
     }
-    prose = (
-        (F.col("n_symbols") + F.col("n_shouts") < 0.05 * words)
-        & (F.col("n_capitals") < 0.15 * letters)
-        & (F.col("n_repeat_words") < 0.2 * words)
-        & (letters / words).between(3, 12)
-    )
-    rules = {name: F.when(sign, BAD).otherwise(ABSTAIN) for name, sign in against.items()}
-    return {**rules, "prose": F.when(prose, GOOD).otherwise(ABSTAIN)}
 
 
-def quality(rules: list[str], accuracies: list[float]) -> Column:
-    """Posterior probability of being good: each vote weighs by its rule's log odds of being right."""
-    weights = [math.log(a / (1 - a)) for a in accuracies]
-    return _probability(reduce(add, (F.col(r) * F.lit(w) for r, w in zip(rules, weights))))
+class Learned(NamedTuple):
+    """The share of good documents, and of the good and the bad ones those that each rule judges right when it votes."""
+
+    share: float
+    good: list[float]
+    bad: list[float]
+
+
+def _evidence(vote: Column, good: Column, bad: Column) -> Column:
+    """Log odds for a good document by one vote; an abstention says nothing."""
+    return F.when(vote == GOOD, F.log(good / (1 - bad))).when(vote == BAD, F.log((1 - good) / bad)).otherwise(0.0)
 
 
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def learn_accuracies(voted: DataFrame, rules: list[str], rounds: int = ROUNDS) -> list[float]:
+def quality(rules: list[str], learned: Learned) -> Column:
+    """Posterior probability of being good, by the rules' votes."""
+    evidence = [_evidence(F.col(r), F.lit(g), F.lit(b)) for r, g, b in zip(rules, learned.good, learned.bad)]
+    return _probability(reduce(add, evidence, F.lit(math.log(learned.share / (1 - learned.share)))))
+
+
+def learn_accuracies(voted: DataFrame, rules: list[str], rounds: int = ROUNDS) -> Learned:
     """How often each rule's votes are right, by expectation maximisation over all documents.
 
-    Good and bad count as equally likely before any vote.  `PRIOR_VOTES` right
-    and wrong votes are added to each rule's own, so a rule that never votes, or
-    an empty table, leaves that prior accuracy.
+    Documents count by their share in the table, so its size changes nothing.  A rule
+    that never votes, or an empty table, leaves `RIGHT_AT_START`.
     """
-    patterns = voted.groupBy(F.array(*rules).alias("votes")).agg(F.count(F.lit(1)).cast("double").alias("documents"))
-    gathered = patterns.agg(F.collect_list(F.struct("votes", "documents")).alias("patterns"))
-    right, wrong = PRIOR_VOTES
+    patterns = voted.groupBy(F.array(*rules).alias("votes")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    gathered = patterns.agg(F.collect_list(F.struct("votes", "n")).alias("patterns"), F.sum("n").alias("total"))
 
     def total(items: Column, value) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda sum_, item: sum_ + value(item))
 
-    def one_round(accuracies: Column, _: Column) -> Column:
-        weights = F.transform(accuracies, lambda a: F.log(a / (1 - a)))
-        expected = F.transform(
+    def right(expected: Column, rule: Column, vote: int, weight: str, start: float) -> Column:
+        """Share of right votes among the rule's votes on documents of one kind."""
+        votes = lambda p: F.get(p["votes"], rule)
+        hits = total(expected, lambda p: F.when(votes(p) == vote, p[weight]).otherwise(0.0))
+        cast = total(expected, lambda p: F.when(votes(p) != ABSTAIN, p[weight]).otherwise(0.0))
+        return (hits + START_WEIGHT * start) / (cast + START_WEIGHT)
+
+    def one_round(state: Column, _: Column) -> Column:
+        # The state is [share], the rules' accuracies on good documents, and those on bad ones.
+        share, good, bad = F.get(F.get(state, F.lit(0)), F.lit(0)), F.get(state, F.lit(1)), F.get(state, F.lit(2))
+        evidence = lambda votes: F.transform(votes, lambda vote, rule: _evidence(vote, F.get(good, rule), F.get(bad, rule)))
+        judged = F.transform(
             "patterns",
             lambda p: F.struct(
                 p["votes"].alias("votes"),
-                p["documents"].alias("documents"),
-                _probability(total(F.zip_with(p["votes"], weights, lambda v, w: v * w), lambda x: x)).alias("good"),
+                (p["n"] / F.col("total")).alias("n"),
+                _probability(F.log(share / (1 - share)) + total(evidence(p["votes"]), lambda x: x)).alias("p"),
             ),
         )
-        return F.transform(
-            accuracies,
-            lambda _, rule: (right + total(expected, lambda p: p["documents"] * _agreement(F.get(p["votes"], rule), p["good"])))
-            / (right + wrong + total(expected, lambda p: p["documents"] * F.abs(F.get(p["votes"], rule)))),
+        expected = F.transform(judged, lambda p: F.struct(p["votes"].alias("votes"), (p["n"] * p["p"]).alias("good"), (p["n"] * (1 - p["p"])).alias("bad")))
+        every = F.sequence(F.lit(0), F.lit(len(rules) - 1))
+        # `all_` is bound to the one element of an array, so that it is computed once and not for each sum over it.
+        return F.get(
+            F.transform(
+                F.array(expected),
+                lambda all_: F.array(
+                    F.array((total(all_, lambda p: p["good"]) + START_WEIGHT / 2) / (total(all_, lambda p: p["good"] + p["bad"]) + START_WEIGHT)),
+                    F.transform(every, lambda rule: right(all_, rule, GOOD, "good", RIGHT_AT_START[0])),
+                    F.transform(every, lambda rule: right(all_, rule, BAD, "bad", RIGHT_AT_START[1])),
+                ),
+            ),
+            F.lit(0),
         )
 
-    start = F.array(*[F.lit(right / (right + wrong))] * len(rules))
-    return gathered.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, one_round)).first()[0]
-
-
-def _agreement(vote: Column, good: Column) -> Column:
-    """Probability that a vote is right; 0 for an abstention."""
-    return F.when(vote == GOOD, good).when(vote == BAD, 1 - good).otherwise(0.0)
+    start = F.array(F.array(F.lit(0.5)), *(F.array(*[F.lit(a)] * len(rules)) for a in RIGHT_AT_START))
+    (share,), good, bad = gathered.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, one_round)).first()[0]
+    return Learned(share, good, bad)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -149,8 +185,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     rules = votes()
     voted = checkpointed(measured(docs).withColumns(rules))
-    accuracies = learn_accuracies(voted, list(rules))
+    learned = learn_accuracies(voted, list(rules))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = [F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    judged = voted.withColumn("base_failed", failed).withColumn("quality", quality(list(rules), accuracies))
+    judged = voted.withColumn("base_failed", failed).withColumn("quality", quality(list(rules), learned))
     return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & (F.col("quality") >= KEEP_FROM)).alias("kept"), "quality", *rules)

@@ -4,6 +4,7 @@ import base64
 import collections
 import hashlib
 import json
+import random
 import os
 import re
 import struct
@@ -80,6 +81,36 @@ def test_rules_outvote_junk_without_labels(spark):
     assert quality_rules.judge_quality(judged.select("doc_id", judged.doc_id.cast("string").alias("text")).limit(0)).count() == 0
 
 
+def test_accuracies_of_simulated_rules_are_recovered(spark):
+    # Made-up votes: a fifth of the documents are bad, and every rule errs and abstains on its own.
+    right_on_good, right_on_bad = [0.95, 0.9, 0.97, 0.8, 0.92], [0.8, 0.7, 0.6, 0.75, 0.9]
+    dice, rows = random.Random(5), []
+    for i in range(20_000):
+        good = dice.random() < 0.8
+        votes = [0 if dice.random() < 0.2 else (1 if good else -1) * (1 if dice.random() < a else -1) for a in (right_on_good if good else right_on_bad)]
+        rows.append((good, *votes))
+    rules = [f"r{i}" for i in range(5)]
+    voted = spark.createDataFrame(rows, ["good", *rules])
+    learned = quality_rules.learn_accuracies(voted, rules)
+    assert learned.share == pytest.approx(0.8, abs=0.03)
+    assert learned.good == pytest.approx(right_on_good, abs=0.03)
+    assert learned.bad == pytest.approx(right_on_bad, abs=0.06)
+    judged = voted.withColumn("kept", quality_rules.quality(rules, learned) >= 0.5)
+    assert judged.where("kept = good").count() > 0.95 * len(rows)
+    assert judged.where("good and kept and least(r0, r1, r2, r3, r4) = -1").count() > 2_000
+    assert quality_rules.learn_accuracies(voted.limit(0), rules) == (0.5, pytest.approx([0.98] * 5), pytest.approx([0.5] * 5))
+
+
+def test_one_weak_rule_is_outvoted(spark):
+    prose = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)} reads well." for i in range(40)) for k in range(20)]
+    junk = " ".join(f"word{i}### reads%%% well" for i in range(40))
+    refrain = "\n".join(f"first{i} second{i} third{i}.\nagain" for i in range(40))
+    rows = [*enumerate(prose), (100, junk), (101, refrain)]
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert judged[101].repeated_lines == -1 and judged[101].repeated_words == 1 and judged[101].kept
+    assert not judged[100].kept and not judged[100].base_failed
+
+
 def test_structure_confirms_encoded_secrets():
     # Made-up credentials: a DER frame of small integers, and an unsigned token.
     numbers = b"".join(b"\x02\x01" + bytes([n]) for n in range(9))
