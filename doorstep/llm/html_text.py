@@ -5,8 +5,10 @@ an open paragraph, an item ends the item before it, a cell ends its neighbour,
 and whatever can't stand in the page's head ends it.  Text between the cells of a
 table comes before the table.
 Parts that a browser doesn't show are skipped: scripts, styles, the page's head,
-and elements hidden by an attribute, an inline style or a simple rule of the
-page's own style sheet.  Paragraphs keep their distance, lists their markers and
+and elements hidden by an attribute, an inline style or the page's own style sheets.
+Of several rules the one that a browser prefers decides, and a visible part of an
+invisible element is shown.  Rules that depend on more than the element's own name,
+id and classes are left out.  Paragraphs keep their distance, lists their markers and
 depth, and table cells line up in columns.
 """
 
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-CONCEALING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.IGNORECASE)
-CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+#: A selector of one element by name, id and classes, and what a rule says about its visibility.
+SELECTOR = re.compile(r"(\*|[a-z][\w-]*)?((?:[.#][\w-]+)*)")
+SHOWING = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?")
+CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+STYLE_SHEET = re.compile(r"<style\b([^>]*)>(.*?)(?:</style|\Z)", re.DOTALL | re.IGNORECASE)
 MEDIA_BLOCK = re.compile(r"@media\b([^{};]*)\{", re.IGNORECASE)
 BRACE = re.compile(r"[{}]")
 #: Media queries that hold on every screen.
@@ -98,10 +102,15 @@ class Flow:
 
 @dataclass
 class Element:
-    """An open element; items, cells and quotes collect their content in a flow of their own."""
+    """An open element; items, cells and quotes collect their content in a flow of their own.
+
+    A hidden element has no place on the page, nor have its parts.  An invisible one
+    keeps its place, and its parts may be visible.
+    """
 
     tag: str
     hidden: bool
+    invisible: bool
     verbatim: bool
     flow: Flow
     count: int = 0
@@ -128,8 +137,8 @@ class Page:
 
     def __init__(self, html: str):
         self.flow = Flow()
-        self.stack = [Element("", False, False, self.flow)]
-        self.concealed = {s.strip().lower() for rule in CONCEALING_RULE.findall(_style_sheets(html)) for s in rule.split(",")}
+        self.stack = [Element("", False, False, False, self.flow)]
+        self.rules = _visibility_rules(_style_sheets(html))
         self._read(html)
         while len(self.stack) > 1:
             self._close()
@@ -175,7 +184,7 @@ class Page:
         if self.stack[-1].tag == "head" and text.strip():
             self._close()
         top = self.stack[-1]
-        if not text or top.hidden:
+        if not text or top.hidden or top.invisible:
             return
         if top.tag in TABLE_PARTS:
             if not text.strip():
@@ -183,14 +192,16 @@ class Page:
             next((e for e in reversed(self.stack) if e.tag == "table"), top).loose = True
         top.flow.text(unescape(text), top.verbatim)
 
-    def _is_hidden(self, tag: str, attributes: str) -> bool:
-        if tag in UNSEEN:
-            return True
-        if not attributes.strip() and not self.concealed:
-            return False
+    def _showing(self, tag: str, attributes: str) -> dict[str, str]:
+        """The element's ``display`` and ``visibility``, where anything sets them."""
+        if not attributes.strip() and not self.rules:
+            return {}
         values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
-        names = {tag, *(f".{c.lower()}" for c in values.get("class", "").split()), f"#{values.get('id', '').lower()}"}
-        return "hidden" in values or bool(CONCEALED.search(values.get("style", ""))) or not names.isdisjoint(self.concealed)
+        names = {"*", tag, *(f".{c}" for c in values.get("class", "").lower().split()), f"#{values.get('id', '').lower()}"}
+        found = [(rank, name, value) for key in names for needed, rank, name, value in self.rules.get(key, ()) if needed <= names]
+        found += [((bool(urgent), 1, 0, 0, 0, (0, i)), name, value) for i, (name, value, urgent) in enumerate(SHOWING.findall(values.get("style", "").lower()))]
+        start = {"display": "none"} if "hidden" in values else {}
+        return start | {name: value for _, name, value in sorted(found)}
 
     def _start(self, tag: str, attributes: str) -> None:
         if self.stack[-1].tag == "head" and tag not in HEAD_PARTS:
@@ -211,9 +222,12 @@ class Page:
             parent.flow.space() if tag in SPACED and parent.tag != "li" else parent.flow.end_line()
         if tag in VOID:
             return
-        hidden = parent.hidden or self._is_hidden(tag, attributes)
+        showing = {} if parent.hidden else self._showing(tag, attributes)
+        hidden = parent.hidden or tag in UNSEEN or showing.get("display") == "none"
+        visibility = showing.get("visibility", "inherit")
+        invisible = visibility in ("hidden", "collapse") or visibility == "inherit" and parent.invisible
         own = tag in ("li", "td", "th", "blockquote", "dd")
-        self.stack.append(Element(tag, hidden, parent.verbatim or tag in ("pre", "textarea"), Flow() if own else parent.flow))
+        self.stack.append(Element(tag, hidden, invisible, parent.verbatim or tag in ("pre", "textarea"), Flow() if own else parent.flow))
 
     def _end(self, tag: str) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
@@ -242,7 +256,7 @@ class Page:
                 row.count += 1
                 table.rows[-1].append(element.flow.lines)
         elif element.tag == "table":
-            if lines := _table(element.rows):
+            if any(cell for row in element.rows for cell in row) and (lines := _table(element.rows)):
                 parent.flow.gap |= element.loose
                 parent.flow.add(lines)
         elif element.flow is not parent.flow and element.flow.lines:
@@ -276,13 +290,34 @@ def _unconditional(sheet: str) -> str:
 def _style_sheets(html: str) -> str:
     """The rules of the page's own style sheets that apply on any screen."""
     sheets = []
-    for attributes, sheet in re.findall(r"<style([^>]*)>([^<]*)", html, re.IGNORECASE):
+    for attributes, sheet in STYLE_SHEET.findall(html):
         values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
         if _on_any_screen(values.get("media", "")):
             sheets.append(_unconditional(sheet))
     return "\n".join(sheets)
 
 
+def _visibility_rules(sheet: str) -> dict[str, list[tuple]]:
+    """Rules about visibility under one of the names that they need: (names, rank, property, value).
+
+    The highest rank wins: urgent before others, then inline styles, ids, classes, names and the later rule.
+    """
+    rules: dict[str, list[tuple]] = {}
+    for order, block in enumerate(sheet.lower().split("}")):
+        *_, selectors, body = ["", *block.split("{")]
+        for i, (name, value, urgent) in enumerate(SHOWING.findall(body) if selectors else ()):
+            for selector in selectors.rpartition(";")[2].split(","):
+                parts = SELECTOR.fullmatch(selector.strip())
+                if not parts or not parts[0]:
+                    continue
+                marks = re.findall(r"[.#][^.#]+", parts[2])
+                ids = sum(m[0] == "#" for m in marks)
+                rank = (bool(urgent), 0, ids, len(marks) - ids, parts[1] not in (None, "*"), (order, i))
+                needed = frozenset(marks + ([parts[1]] if parts[1] else []))
+                rules.setdefault(marks[0] if marks else parts[1], []).append((needed, rank, name, value))
+    return rules
+
+
 def visible_text(html: str | None) -> str:
     """The page's visible text; empty for null and for pages that show none."""
     return "\n".join(Page(html).flow.lines) if html else ""

@@ -4,8 +4,8 @@ import base64
 import collections
 import hashlib
 import json
-import random
 import os
+import random
 import re
 import struct
 
@@ -71,6 +71,26 @@ def test_word_statistics_equal_a_plain_count(docs):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
 
 
+@pytest.mark.parametrize(
+    ("style", "body", "shown"),
+    [
+        (".tab{display:none}.tab.active{display:block}", '<div class="tab">a</div><div class="tab active">b</div>', "b"),
+        (".tab.active{display:block}.tab{display:none}", '<div class="tab">a</div><div class="active tab">b</div>', "b"),
+        (".x{display:none}", '<p class=x style="display:block">a</p><p class=x>b</p>', "a"),
+        (".x{display:none !important}", '<p class=x style="display:block">a</p><p>b</p>', "b"),
+        (".x{visibility:hidden}.y{visibility:visible}", "<div class=x>a<p class=y>b</p><p>c</p></div>", "b"),
+        (".x{display:none}.y{display:block;visibility:visible}", "<div class=x>a<p class=y>b</p></div>c", "c"),
+        ("<!-- div.off,#gone{color:red;display:none} -->", "<div class=off>a</div><p class=off>b</p><p id=gone>c</p>", "b"),
+        (".x{display:none}.x{display:flex}", "<div class=x>a</div><div hidden>b</div>", "a"),
+        ("nav .x{display:none}.x:hover{display:none}", "<div class=x>a</div>", "a"),
+        ("@import 'a';.x{visibility:hidden}", "<table class=x><tr><td>a<td>b</table>c", "c"),
+        ("}}{{display:none", "a", "a"),
+    ],
+)
+def test_the_rule_that_a_browser_prefers_decides_what_shows(style, body, shown):
+    assert html_text.visible_text(f"<style>{style}</style>{body}") == shown
+
+
 def test_rules_outvote_junk_without_labels(spark):
     prose = " ".join(f"word{i} reads well." for i in range(40))
     junk = " ".join(f"word{i}### reads%%% well" for i in range(40))
