@@ -25,14 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id.
 
-    Rows without an id can't be told apart and stay; of rows that repeat an id one stays.
+    Rows without an id can't be told apart and stay.  Of rows that repeat an id, the one
+    with the first text in binary order stays, and one without a text only if none has any.
     """
     found = checkpointed(jaccard_join.near_duplicates(docs).where("doc_id is not null"))
     kept = docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
     repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("text").isNull(), "text"))
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("row")).select("row.*")
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
