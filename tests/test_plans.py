@@ -3,6 +3,7 @@
 import pytest
 
 from doorstep.plans import reports as R
+from doorstep.plans.load_plan import rows_of_named_files
 
 
 def _plan(df):
@@ -34,3 +35,11 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark, source):
     assert "PushedFilters" in plan
     users = R.users_table(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:int,user_phone:string" in users
+
+
+def test_feed_is_not_shuffled_to_pick_the_rows_of_listed_files(spark):
+    feed = spark.range(100).selectExpr("id", "concat('f', id % 5, '.parquet') source_file")
+    picked = rows_of_named_files(feed, ["f1.parquet", "f3.parquet"])
+    assert "Exchange hashpartitioning" not in _plan(picked)
+    assert {r["id"] % 5 for r in picked.collect()} == {1, 3} and picked.count() == 40
+    assert rows_of_named_files(feed, []).count() == 0
