@@ -2,6 +2,7 @@
 
 import pytest
 
+from doorstep.operators.quality import duplicate_feed_rows
 from doorstep.plans import reports as R
 from doorstep.plans.load_plan import rows_of_named_files
 
@@ -43,3 +44,12 @@ def test_feed_is_not_shuffled_to_pick_the_rows_of_listed_files(spark):
     assert "Exchange hashpartitioning" not in _plan(picked)
     assert {r["id"] % 5 for r in picked.collect()} == {1, 3} and picked.count() == 40
     assert rows_of_named_files(feed, []).count() == 0
+
+
+def test_repeats_are_counted_after_rows_are_spread(spark):
+    # Both zeros and both missing amounts are equal, and meet in one task.
+    rows = [("a", 0.0, None), ("a", -0.0, None), ("a", float("nan"), 1), ("a", float("nan"), 1), ("b", 0.0, None)]
+    counted = duplicate_feed_rows(spark.createDataFrame(rows, "source_file string, amount double, item_id long"))
+    scanned = _plan(counted).split("Exchange hashpartitioning(source_file")[-1]
+    assert "HashAggregate" not in scanned
+    assert sorted(map(tuple, counted.collect())) == [("a", 4, 2, 2), ("b", 1, 1, 0)]
