@@ -1,5 +1,7 @@
 """Physical plan checks: no Python UDFs, no Cartesian products, no row-multiplying Expand in the store mart."""
 
+import re
+
 import pytest
 
 from doorstep.operators.quality import duplicate_feed_rows
@@ -53,3 +55,9 @@ def test_repeats_are_counted_after_rows_are_spread(spark):
     scanned = _plan(counted).split("Exchange hashpartitioning(source_file")[-1]
     assert "HashAggregate" not in scanned
     assert sorted(map(tuple, counted.collect())) == [("a", 4, 2, 2), ("b", 1, 1, 0)]
+
+
+def test_item_revenue_is_summed_without_a_row_per_order(spark, source):
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _plan(R.item_day_revenue_waterfall(spark, source)))
+    by_day = [k for k in keys if "created_date" in k]
+    assert by_day and not any("order_id" in k for k in by_day)
