@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal as D
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +197,17 @@ def test_orders_are_not_shuffled_by_payment_label(spark):
         assert {r["payment_type_id"] for r in joined.collect()} == {1, 2}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tables_are_written_at_the_same_time(spark, scratch):
+    both = Barrier(2, timeout=60)
+
+    class Store(WarehouseStore):
+        def write_blocks(self, name, *args):
+            if name in ("users", "driver"):
+                both.wait()
+            return super().write_blocks(name, *args)
+
+    store = Store(spark, f"{scratch}/wh")
+    assert run_load(spark, build_inputs(spark, golden_rows("a.parquet")), store).loaded_files == ["a.parquet"]
+    assert public_table(store, "users").count() and public_table(store, "driver").count()
