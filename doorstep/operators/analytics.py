@@ -7,6 +7,9 @@ reduced to the distinct grain so the final aggregate uses plain counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -378,16 +381,22 @@ def conflicting_versions(loaded: DataFrame) -> DataFrame:
     """Per table: keys, keys with two or more versions, and keys with two versions in one file.
 
     A version is a distinct tuple of the table's non-key columns; exact
-    repeats are one version.  A key has several where its least and greatest
-    differ, so one aggregate per file and one over the files will do.
+    repeats are one version.  Versions are told apart by two 64-bit hashes: a
+    key has several where the least and the greatest of either differ, so one
+    aggregate per file and one over the files will do.  Numbers are grouped
+    without sorting the feed, which tuples with text would need.
     """
     parts = []
     for name, key, values in TABLE_VERSIONS:
-        version = F.struct(*values)
-        per_file = loaded.groupBy(*key, "source_file").agg(F.min(version).alias("low"), F.max(version).alias("high"))
-        per_key = per_file.where(" and ".join(f"{k} is not null" for k in key)).groupBy(*key).agg(
-            (F.min("low") != F.max("high")).alias("conflicting"),
-            F.max(F.col("low") != F.col("high")).alias("in_one_file"),
+        # Hashes pass over missing values, so which ones are missing is hashed too.
+        version = [*[F.col(v).isNull() for v in values], *values]
+        hashes = {"a": F.xxhash64(*version), "b": F.xxhash64(F.lit(1), *version)}
+        per_file = loaded.where(" and ".join(f"{k} is not null" for k in key)).groupBy(*key, "source_file").agg(
+            *[f(h).alias(f"{end}_{n}") for n, h in hashes.items() for end, f in (("low", F.min), ("high", F.max))]
+        )
+        per_key = per_file.groupBy(*key).agg(
+            reduce(or_, [F.min(f"low_{n}") != F.max(f"high_{n}") for n in hashes]).alias("conflicting"),
+            F.max(reduce(or_, [F.col(f"low_{n}") != F.col(f"high_{n}") for n in hashes])).alias("in_one_file"),
         )
         parts.append(
             per_key.agg(

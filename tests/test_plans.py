@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from doorstep.operators.analytics import conflicting_versions
 from doorstep.operators.quality import duplicate_feed_rows
 from doorstep.plans import reports as R
 from doorstep.plans.load_plan import rows_of_named_files
+from doorstep.sources.feed import type_feed
+from tests.feedrows import GOLDEN_LEGS, GOLDEN_LINES, GOLDEN_ORDERS, build_inputs, feed_rows, t
 
 
 def _plan(df):
@@ -61,3 +64,17 @@ def test_item_revenue_is_summed_without_a_row_per_order(spark, source):
     keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _plan(R.item_day_revenue_waterfall(spark, source)))
     by_day = [k for k in keys if "created_date" in k]
     assert by_day and not any("order_id" in k for k in by_day)
+
+
+def test_versions_are_compared_without_sorting_the_feed(spark):
+    # The order's one time is its payment in one file and its cancellation in the next.
+    paid = {1: (*GOLDEN_ORDERS[1][:3], t(7, 11), None, *GOLDEN_ORDERS[1][5:])}
+    canceled = {1: (*GOLDEN_ORDERS[1][:3], None, t(7, 11), *GOLDEN_ORDERS[1][5:])}
+    rows = [r for o, f in ((paid, "a.parquet"), (canceled, "b.parquet")) for r in feed_rows(o, GOLDEN_LINES, GOLDEN_LEGS, f)]
+    counted = conflicting_versions(type_feed(build_inputs(spark, rows).feed))
+    assert "SortAggregate" not in _plan(counted)
+    found = {r["table_name"]: tuple(r)[1:] for r in counted.collect()}
+    assert found == {
+        "users": (1, 0, 0), "driver": (2, 0, 0), "store": (1, 0, 0), "orders": (1, 1, 0),
+        "items": (2, 0, 0), "order_to_item": (2, 0, 0), "delivery": (2, 0, 0),
+    }
