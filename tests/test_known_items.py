@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from doorstep.operators.items_mart import item_line_enrichment
+from doorstep.operators.items_mart import item_day_order_counts, item_line_enrichment
 from doorstep.operators.quality import validate_feed
 from doorstep.plans.load_job import committed_warehouse, run_load
 from doorstep.plans.mart_job import load_then_refresh
@@ -87,3 +87,16 @@ def test_all_tables_start_empty(spark, scratch):
     store = WarehouseStore(spark, f"{scratch}/wh")
     assert len(ensure_warehouse(store)) == 12
     assert ensure_warehouse(store) == []
+
+
+def test_orders_are_counted_once_for_unknown_items_and_without_a_row_per_order_for_known_ones(spark):
+    lines = spark.sql("""
+        select o order_id, date'2025-01-07' created_date, '' city, 1 store_id, i item_id, c has_cancellation, 1.0 gross_quantity,
+            1.0 canceled_quantity, 1.0 net_quantity, 1.0 before, 1.0 after_item, 1.0 after_order
+        from values (1, 10, false), (1, null, true), (1, null, true), (2, null, false), (2, 10, true) t(o, i, c)""")
+    counts = item_day_order_counts(lines)
+    found = {r["item_id"]: (r["orders_with_item"], r["orders_with_item_cancellation"]) for r in counts.collect()}
+    assert found == {10: (2, 1), None: (2, 1)}
+    # One aggregation of known items' lines, two of the others.
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 3
