@@ -2,6 +2,7 @@
 
 import pytest
 
+from doorstep.plans import mart_job
 from doorstep.plans.load_job import committed_warehouse
 from doorstep.plans.mart_job import load_then_refresh
 from doorstep.plans.views import WarehouseViews
@@ -63,3 +64,16 @@ def test_block_ranges_reach_the_parquet_scan(spark, scratch):
     assert sorted(r[0] for r in scan.collect()) == [4, 5, 6, 7, 12, 13, 14, 15]
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_id,4),LessThan(order_id,8))" in plan
+
+
+@pytest.mark.parametrize("mart", ["orders_mart", "items_mart"])
+def test_refresh_of_most_store_days_joins_no_lines_to_pick_them(spark, scratch, monkeypatch, mart):
+    store = WarehouseStore(spark, f"{scratch}/wh", order_block=4)
+    a = feed_rows(GOLDEN_ORDERS, GOLDEN_LINES, GOLDEN_LEGS, "a.parquet")
+    load_then_refresh(spark, build_inputs(spark, a), store, mart=mart)
+    monkeypatch.setattr(mart_job, "_scoped", None)
+    dearer = {**ITEMS, 10: ("Milk", "dairy", 130.0), 12: ("Bread", "bakery", 70.0)}
+    b = feed_rows(GOLDEN_ORDERS, GOLDEN_LINES, GOLDEN_LEGS, "b.parquet", dearer)
+    refreshed = load_then_refresh(spark, build_inputs(spark, a + b), store, mart=mart)
+    views = WarehouseViews(committed_warehouse(store))
+    assert _rows(refreshed) == _rows(views.orders_mart() if mart == "orders_mart" else views.items_mart())
